@@ -70,7 +70,9 @@ def equal_width_bins(df: DataFrame, column: str, labels: Sequence[str] = VINTAGE
     if lo is None:
         return df.withColumn(out or column, F.lit(None).cast("string")), edges
     b = equal_width_bin(value, F.lit(lo), F.lit(hi), len(labels), closed)
-    label = F.element_at(F.array(*[F.lit(x) for x in labels]), b)
+    label = None
+    for i, name in enumerate(labels, start=1):
+        label = F.when(b == i, F.lit(name)) if label is None else label.when(b == i, F.lit(name))
     return df.withColumn(out or column, label), edges
 
 
