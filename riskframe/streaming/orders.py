@@ -91,11 +91,12 @@ def _numberer(start: int):
 
 
 def order_events(spark: SparkSession, data_dir: str, source: str | None,
-                 max_files_per_trigger: int | None, start: int = 0) -> DataFrame:
-    """Numbered Place rows and cancel-all markers of the streamed log, per account in seq order."""
+                 max_files_per_trigger: int | None, start: int = 0,
+                 types: tuple[str, ...] = (PLACE, CANCEL_ALL)) -> DataFrame:
+    """Numbered Place rows (and cancel-all markers) of the streamed log, per account in seq order."""
     ship_package(spark)
     log = read_stream(spark, data_dir, "order_log", source, max_files_per_trigger)
-    log = log.filter(F.col("type_name").isin(PLACE, CANCEL_ALL)) \
+    log = log.filter(F.col("type_name").isin(*types)) \
         .select("seq", "account", "type_name", *TICKET_FIELDS)
     return log.groupBy("account").applyInPandasWithState(
         _numberer(start), EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
@@ -110,8 +111,7 @@ def stream_order_tickets(spark: SparkSession, data_dir: str, out_dir: str | None
     ticket table, ``late`` rows the side output.
     """
     out = job_folder(spark, "stream_order_tickets", out_dir)
-    events = order_events(spark, data_dir, source, max_files_per_trigger, start)
-    events = events.filter((F.col("kind") == "order") | F.col("late"))
+    events = order_events(spark, data_dir, source, max_files_per_trigger, start, types=(PLACE,))
     rows = ticket_checks(events).withColumn(
         "output", F.when(F.col("late"), F.lit("late")).otherwise(F.lit("ticket")))
     sink = f"{out}/events"

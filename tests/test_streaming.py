@@ -81,7 +81,7 @@ def test_redelivered_parts_become_late_rows(spark, sf0001, out_dir):
     assert_same_rows(rows(got), rows(orders.order_tickets(spark, sf0001)))
     late = stream_orders.late_rows(spark, out_dir)
     places = pq.read_table(copy).to_pandas()
-    assert late.count() == int((places["type_name"] == "Place").sum())
+    assert late.count() == places.loc[places["type_name"] == "Place", "seq"].nunique()
 
 
 def test_open_orders_survive_restart(spark, sf0001, out_dir):
