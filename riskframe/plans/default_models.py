@@ -17,10 +17,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,23 +125,25 @@ def penalty_grid(design: DataFrame, names: Sequence[str], count: int = PENALTIES
     """Log-spaced penalties from the smallest one that zeroes every slope down to ``ratio`` of it.
 
     lambda_max = max_j |sum_i z_ij (y_i - mean y)| / n, with z the
-    standardised regressors, from one aggregate of sums and squares.
+    standardised regressors. One ``Summarizer`` pass per label class gives
+    counts, means and variances of the feature vector; only those vectors
+    reach the driver.
     """
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum("label").alias("sy")]
-    for i, c in enumerate(names):
-        aggs += [F.sum(c).alias(f"s{i}"), F.sum(F.col(c) * F.col(c)).alias(f"q{i}"),
-                 F.sum(F.col(c) * F.col("label")).alias(f"p{i}")]
-    r = design.agg(*aggs).first()
-    n = r["n"]
-    ybar = r["sy"] / n
-    best = 0.0
-    for i in range(len(names)):
-        mean = r[f"s{i}"] / n
-        var = max(r[f"q{i}"] / n - mean * mean, 0.0) * n / max(n - 1, 1)
-        if var <= 0:
-            continue
-        cov = r[f"p{i}"] - ybar * r[f"s{i}"]
-        best = max(best, abs(cov) / math.sqrt(var) / n)
+    stats = design.groupBy("label").agg(
+        Summarizer.metrics("count", "mean", "variance").summary(F.col("features")).alias("s")).collect()
+    per_class = {r["label"]: (r["s"]["count"], np.array(r["s"]["mean"].toArray()),
+                              np.array(r["s"]["variance"].toArray())) for r in stats}
+    n = sum(c for c, _, _ in per_class.values())
+    if n < 2:
+        return [0.0] * count
+    mean = sum(c * m for c, m, _ in per_class.values()) / n
+    # Pooled sample variance from the class moments.
+    ss = sum((c - 1) * v + c * (m - mean) ** 2 for c, m, v in per_class.values())
+    var = ss / (n - 1)
+    n1, mean1 = (per_class[1.0][0], per_class[1.0][1]) if 1.0 in per_class else (0, mean)
+    cov = n1 * (mean1 - mean)
+    ok = var > 0
+    best = float(np.max(np.abs(cov[ok]) / np.sqrt(var[ok]) / n)) if ok.any() else 0.0
     if count == 1:
         return [best]
     return [best * ratio ** (k / (count - 1)) for k in range(count)]
@@ -180,7 +185,7 @@ def _cross_validate(design: DataFrame, penalties: Sequence[float]) -> list[tuple
     grid = ParamGridBuilder().addGrid(lr.regParam, list(penalties)).build()
     evaluator = MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss")
     cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, evaluator=evaluator,
-                        foldCol="fold", numFolds=FOLDS, parallelism=4, seed=FOLD_SEED)
+                        foldCol="fold", numFolds=FOLDS, parallelism=len(grid), seed=FOLD_SEED)
     model = cv.fit(design)
     order = [m[lr.regParam] for m in grid]
     # Deviance is twice the mean log loss; stdMetrics is a population sd over folds.
