@@ -91,7 +91,11 @@ def redundancy_profile(df: DataFrame) -> DataFrame:
         for i, a in enumerate(names[:j]):
             if a not in comparable or b not in comparable or fam[a] != fam[b]:
                 continue
-            if stats[f"n{i}"] != stats[f"n{j}"] or stats[f"n{i}"] == 0:
+            if stats[f"n{i}"] != stats[f"n{j}"]:
+                continue
+            if stats[f"n{i}"] == 0:
+                # Both entirely NULL: equal in every row, NULL matching NULL.
+                findings.append((b, "copy", a, None))
                 continue
             same_range = stats[f"lo{i}"] == stats[f"lo{j}"] and stats[f"hi{i}"] == stats[f"hi{j}"]
             if same_range:
