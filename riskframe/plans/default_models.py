@@ -156,12 +156,11 @@ def _lasso(reg: float | None = None) -> LogisticRegression:
 
 
 def _path(spark: SparkSession, design: DataFrame, names: Sequence[str], penalties: Sequence[float]):
-    lr = _lasso()
-    maps = [{lr.regParam: reg} for reg in penalties]
-    models = [None] * len(maps)
-    for idx, model in lr.fitMultiple(design, maps):
-        models[idx] = model
-    return models
+    """One L1 fit per penalty, submitted concurrently over the persisted design."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, len(penalties))) as pool:
+        return list(pool.map(lambda reg: _lasso(reg).fit(design), penalties))
 
 
 def lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:

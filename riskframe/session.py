@@ -56,24 +56,32 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors (for the few Python UDFs).
 
-    Zips the installed package once per application and adds it with
-    ``addPyFile``; Spark distributes it to every executor.
+    Zips the package once per application and adds it with ``addPyFile``.
+    On a cluster the archive is first copied into the shared checkpoint
+    folder, so executors fetch it from shared storage.
     """
     import os
     import zipfile
 
-    app = spark.sparkContext.applicationId
+    sc = spark.sparkContext
+    app = sc.applicationId
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out_dir = tempfile.mkdtemp(prefix="riskframe-code-")
-    archive = os.path.join(out_dir, "riskframe.zip")
+    build_dir = tempfile.mkdtemp(prefix="riskframe-code-")
+    archive = os.path.join(build_dir, "riskframe.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, files in os.walk(pkg_dir):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith(".py"):
                     full = os.path.join(base, name)
-                    rel = os.path.relpath(full, os.path.dirname(pkg_dir))
-                    zf.write(full, rel)
-    spark.sparkContext.addPyFile(archive)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    target = archive
+    if not sc.master.startswith("local"):
+        jvm = sc._jvm
+        target = f"{run_folder(spark, 'code')}/riskframe.zip"
+        dest = jvm.org.apache.hadoop.fs.Path(target)
+        fs = dest.getFileSystem(sc._jsc.hadoopConfiguration())
+        fs.copyFromLocalFile(jvm.org.apache.hadoop.fs.Path(archive), dest)
+    sc.addPyFile(target)
     _SHIPPED.add(app)
