@@ -145,3 +145,8 @@ def predict_proba(model: PipelineModel, df: DataFrame, out: str = "p_default") -
 def predict_label(p: Column, threshold: float = 0.5) -> Column:
     """1 when the default probability exceeds the threshold, else 0 (NULL stays NULL)."""
     return (p > threshold).cast("int")
+
+
+def selected_terms(terms: DataFrame) -> DataFrame:
+    """Terms with a non-zero coefficient (intercept excluded), ready for an unpenalised refit."""
+    return terms.filter((F.col("term") != "intercept") & (F.abs(F.col("estimate")) > 0))

@@ -271,3 +271,15 @@ def score_profile(df: DataFrame, column: str, score: str, label: str | None = No
     if label is not None:
         aggs.append(F.avg(F.col(label).cast("double")).alias("observed_rate"))
     return df.groupBy(column).agg(*aggs)
+
+
+def returns_by_year(df: DataFrame, date: str, gross: str, signal: str,
+                    by: Sequence[str] = ()) -> DataFrame:
+    """Count, min, mean and max of ``gross - 1`` per group and calendar year, for all rows and signal rows."""
+    cohorts = F.when(F.col(signal), F.array(F.lit("all"), F.lit("signal"))).otherwise(F.array(F.lit("all")))
+    tagged = df.filter(F.col(gross).isNotNull()).select(
+        *by, F.year(date).alias("year"), F.explode(cohorts).alias("cohort"),
+        (F.col(gross) - 1.0).alias("r"))
+    return tagged.groupBy(*by, "year", "cohort").agg(
+        F.count(F.lit(1)).alias("n"), F.min("r").alias("min_r"),
+        F.avg("r").alias("mean_r"), F.max("r").alias("max_r"))

@@ -182,3 +182,10 @@ def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataF
     from pyspark.ml.feature import VectorAssembler
 
     return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="error").transform(df)
+
+
+def with_year(df: DataFrame, column: str, fmt: str | None = None, out: str = "year") -> DataFrame:
+    """Calendar year of a date column, or of date text in ``fmt`` (unreadable text gives NULL)."""
+    from riskframe.functions.scalar import year_of
+
+    return df.withColumn(out, year_of(column, fmt))

@@ -136,3 +136,16 @@ def ntile_of(position: Column, total: Column, buckets: int) -> Column:
     first = F.ceil(position / (q + 1))
     rest = r + F.ceil(F.try_divide(position - big, q))
     return F.when(position <= big, first).otherwise(rest).cast("int")
+
+
+def rank_by_score(df: DataFrame, score: str, key: str, out: str = "rank",
+                  num_sections: int | None = None) -> DataFrame:
+    """Rank 1..n by descending score, ties by ascending key, over the whole table."""
+    ranked = running_totals(df, [F.col(score).desc(), F.col(key).asc()], position=out,
+                            num_sections=num_sections)
+    return ranked.withColumn(out, F.col(out).cast("bigint"))
+
+
+def preview(df: DataFrame, order: Sequence[str | Column], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in ``order`` (a top-n, computed with per-partition top-n first)."""
+    return df.orderBy(*_names(order)).limit(n)

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -28,6 +28,8 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.models.forest import fit_forest
+from riskframe.models.logit import predict_proba, selected_terms
 from riskframe.models.newton import SeparationError, newton_logit_fit, single_level_separation
 from riskframe.operators import features as feat
 from riskframe.operators.sets import stack_tagged
@@ -226,7 +228,10 @@ def lasso_selected_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     design, names, _, model = chosen_lasso(spark, data_dir)
     try:
-        kept = [t for t, v in zip(names, model.coefficients) if abs(v) > 0]
+        terms = spark.createDataFrame([(t, float(v)) for t, v in zip(names, model.coefficients)],
+                                      "term string, estimate double")
+        kept = [r.term for r in selected_terms(terms).collect()]
+        kept.sort(key=names.index)
         for c in PREPARED_CATEGORICALS:
             group = [t for t in names if t.startswith(f"{c}_")]
             if group and all(t in kept for t in group):
@@ -247,17 +252,12 @@ def forest_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
     levels = [r[0] for r in rows.select("sub_grade").filter(F.col("sub_grade").isNotNull())
               .distinct().orderBy("sub_grade").collect()]
     dummies = feat.one_hot_exprs({"sub_grade": levels})
-    design = rows.withColumns(dummies).withColumn("label", F.col("bad").cast("double"))
-    design = VectorAssembler(inputCols=list(dummies), outputCol="features").transform(design) \
-        .select("loan_id", "sub_grade", "bad", "label", "features").persist()
+    design = rows.select("loan_id", "sub_grade", "bad", *[e.alias(n) for n, e in dummies.items()]).persist()
     try:
-        forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=10,
-                                        maxDepth=5, seed=0, featureSubsetStrategy="sqrt").fit(design)
+        model = fit_forest(design, "bad", list(dummies), max_depth=5, seed=0, trees=10)
     finally:
         design.unpersist()
-    scored = forest.transform(design)
-    return scored.select("loan_id", "sub_grade", "bad",
-                         vector_to_array("probability")[1].alias("p_default"))
+    return predict_proba(model, design).select("loan_id", "sub_grade", "bad", "p_default")
 
 
 def compare_default_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskframe.models.logit import binomial_loglik, group_logit_terms, group_rates, wald_columns
 from riskframe.operators import aggregates as agg
-from riskframe.operators.ordering import running_totals
+from riskframe.operators.ordering import rank_by_score
 from riskframe.operators.windows import lift_table, roc_curve
 from riskframe.plans.tape import prepared
 
@@ -96,6 +96,4 @@ def grade_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_risk_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prepared loan ranked from riskiest to safest (ties by loan id)."""
     scores = grade_scores(prepared(spark, data_dir)).select("loan_id", "p_default")
-    ranked = running_totals(scores, [F.col("p_default").desc(), F.col("loan_id").asc()],
-                            position="rank")
-    return ranked.select("loan_id", "p_default", F.col("rank").cast("bigint").alias("rank"))
+    return rank_by_score(scores, "p_default", "loan_id").select("loan_id", "p_default", "rank")

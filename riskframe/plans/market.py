@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.scalar import nan_to_null, year_of
+from riskframe.functions.scalar import nan_to_null
 from riskframe.operators import aggregates as agg
 from riskframe.operators.filters import drop_sentinel
 from riskframe.operators.windows import (
@@ -97,13 +97,9 @@ def volatility_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def returns_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, year and cohort: count, min, mean and max forward return minus one."""
     rows = signal_table(load(spark, data_dir, "market_daily"))
-    rows = rows.filter(F.col("score").isNotNull() & F.col("fwd").isNotNull())
-    cohorts = F.when(F.col("signal"), F.array(F.lit("all"), F.lit("signal"))).otherwise(F.array(F.lit("all")))
-    tagged = rows.select("series_id", year_of("trade_date").alias("year"),
-                         F.explode(cohorts).alias("cohort"), (F.col("fwd") - 1.0).alias("r"))
-    return tagged.groupBy("series_id", "year", "cohort").agg(
-        F.count(F.lit(1)).alias("n"), F.min("r").alias("min_r"),
-        F.avg("r").alias("mean_r"), F.max("r").alias("max_r"))
+    rows = rows.filter(F.col("score").isNotNull())
+    out = agg.returns_by_year(rows, "trade_date", "fwd", "signal", BY)
+    return out.select("series_id", "year", "cohort", "n", "min_r", "mean_r", "max_r")
 
 
 def series_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,13 +36,18 @@ def ticket_checks(df: DataFrame) -> DataFrame:
                            "reject_reason": F.when(~ok, F.lit(REJECT_UNSUPPORTED))})
 
 
+def assign_order_ids(requests: DataFrame, account: str = "account", order: str = "seq",
+                     start: int = 0, out: str = "order_id") -> DataFrame:
+    """Consecutive ids per account in ``order``, from ``start + 1``, over range sections."""
+    numbered = running_totals(requests, [order], by=[account], position="_n")
+    return numbered.withColumn(out, (F.col("_n") + F.lit(start)).cast("bigint")).drop("_n")
+
+
 def build_tickets(log: DataFrame, start: int = 0) -> DataFrame:
     """Tickets for every distinct Place request, numbered per account from start + 1."""
     places = distinct_requests(log).filter(F.col("type_name") == PLACE) \
         .select("seq", "account", *TICKET_FIELDS)
-    numbered = running_totals(places, ["seq"], by=["account"], position="_n")
-    numbered = numbered.withColumn("order_id", (F.col("_n") + F.lit(start)).cast("bigint"))
-    return ticket_checks(numbered).select(*TICKET_COLUMNS)
+    return ticket_checks(assign_order_ids(places, start=start)).select(*TICKET_COLUMNS)
 
 
 def order_tickets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
