@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.operators import aggregates as agg
@@ -58,3 +58,52 @@ def loan_status_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None
     hist = load(spark, data_dir, "loan_history")
     merge_latest(spark, latest_records(hist), table)
     return read_snapshot(spark, table)
+
+
+def status_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-to-month status transitions: counts and shares per starting status.
+
+    Pairs each loan's record at period p with its record at p + 1 (repeated
+    rows count once; gaps in the periods give no pair; NULL statuses are
+    left out). share = transitions from a status to another / all
+    transitions from that status. The table behind the roll rates.
+    """
+    rows = load(spark, data_dir, "loan_history").select("loan_id", "period", "period_end_lstat") \
+        .filter(F.col("period_end_lstat").isNotNull()).dropDuplicates(["loan_id", "period"])
+    nxt = rows.select("loan_id", (F.col("period") - 1).alias("period"),
+                      F.col("period_end_lstat").alias("to_status"))
+    pairs = rows.join(nxt, ["loan_id", "period"], "inner") \
+        .select(F.col("period_end_lstat").alias("from_status"), "to_status")
+    counts = pairs.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("n_transitions"))
+    totals = counts.groupBy("from_status").agg(F.sum("n_transitions").alias("_from_total"))
+    return counts.join(totals, "from_status").select(
+        "from_status", "to_status", "n_transitions",
+        (F.col("n_transitions") / F.col("_from_total")).alias("share"))
+
+
+def vintage_charge_off_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative charge-off rate by issue month and months on book.
+
+    Loans of the tape grouped by issue month; a loan is charged off at the
+    first history period whose status is Charged Off. For each cohort and
+    month m from 1 to the cohort's longest term: n_charged_off = loans
+    charged off at a period <= m, cum_rate = n_charged_off / n_loans.
+    """
+    from riskframe.operators.labels import CHARGED_OFF
+
+    tape = load(spark, data_dir, "loan_tape").select("loan_id", "issue_d", "term_months")
+    first = load(spark, data_dir, "loan_history").filter(F.col("period_end_lstat") == CHARGED_OFF) \
+        .groupBy("loan_id").agg(F.min("period").alias("m"))
+    loans = tape.join(first, "loan_id", "left")
+    cohorts = tape.groupBy("issue_d").agg(F.count(F.lit(1)).alias("n_loans"),
+                                          F.max("term_months").alias("_months"))
+    per_month = loans.filter(F.col("m").isNotNull()).groupBy("issue_d", "m") \
+        .agg(F.count(F.lit(1)).alias("_new"))
+    grid = cohorts.filter(F.col("_months") >= 1).select(
+        "issue_d", "n_loans", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_months"))).alias("m"))
+    joined = grid.join(per_month, ["issue_d", "m"], "left")
+    upto = Window.partitionBy("issue_d").orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
+    cum = F.sum(F.coalesce(F.col("_new"), F.lit(0))).over(upto)
+    return joined.select(F.col("issue_d").alias("issue_month"), F.col("m").alias("months_on_book"),
+                         "n_loans", cum.cast("bigint").alias("n_charged_off")) \
+        .withColumn("cum_rate", F.col("n_charged_off") / F.col("n_loans"))

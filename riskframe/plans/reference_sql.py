@@ -470,6 +470,35 @@ SELECT n, tp, tn, fp, fn, (tp + tn) / nullif(n, 0) AS accuracy, tp / nullif(tp +
 FROM c"""
 
 
+STATUS_TRANSITION_MATRIX = """
+WITH r AS (
+  SELECT DISTINCT loan_id, period, period_end_lstat FROM loan_history WHERE period_end_lstat IS NOT NULL
+), pairs AS (
+  SELECT a.period_end_lstat AS from_status, b.period_end_lstat AS to_status
+  FROM r a JOIN r b ON a.loan_id = b.loan_id AND b.period = a.period + 1
+), c AS (
+  SELECT from_status, to_status, CAST(count(*) AS BIGINT) AS n_transitions FROM pairs GROUP BY ALL
+)
+SELECT from_status, to_status, n_transitions,
+  n_transitions / sum(n_transitions) OVER (PARTITION BY from_status) AS share
+FROM c"""
+
+VINTAGE_CHARGE_OFF_CURVES = """
+WITH first AS (
+  SELECT loan_id, min(period) AS m FROM loan_history WHERE period_end_lstat = 'Charged Off' GROUP BY loan_id
+), loans AS (
+  SELECT t.loan_id, t.issue_d, t.term_months, f.m FROM loan_tape t LEFT JOIN first f USING (loan_id)
+), cohorts AS (
+  SELECT issue_d, CAST(count(*) AS BIGINT) AS n_loans, max(term_months) AS months FROM loans GROUP BY issue_d
+), grid AS (
+  SELECT issue_d, n_loans, unnest(range(1, months + 1)) AS m FROM cohorts WHERE months >= 1
+)
+SELECT g.issue_d AS issue_month, g.m AS months_on_book, g.n_loans,
+  CAST((SELECT count(*) FROM loans l WHERE l.issue_d = g.issue_d AND l.m <= g.m) AS BIGINT) AS n_charged_off,
+  (SELECT count(*) FROM loans l WHERE l.issue_d = g.issue_d AND l.m <= g.m) / g.n_loans AS cum_rate
+FROM grid g"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL, for every query that has one."""
     return {name.lower(): value for name, value in globals().items()

@@ -41,6 +41,8 @@ JOBS = {
     "history_with_latest": history.history_with_latest,
     "roll_rate_report": history.roll_rate_report,
     "roll_rates_by_loan": history.roll_rates_by_loan,
+    "status_transition_matrix": history.status_transition_matrix,
+    "vintage_charge_off_curves": history.vintage_charge_off_curves,
     "loan_status_snapshot": history.loan_status_snapshot,
     "stream_history_snapshot": stream_history.stream_history_snapshot,
     "ingest_loan_history": ingest.ingest_loan_history,
