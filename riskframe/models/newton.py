@@ -18,6 +18,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
@@ -89,16 +91,18 @@ def newton_logit_fit(df: DataFrame, label: str, features: Sequence[str], l2: flo
         pen[0] = 0.0
         w = np.zeros(d)
         for _ in range(max_iter):
-            parts = data.mapInPandas(_partials(w.copy(), k), _PARTIAL).collect()
-            g = np.zeros(d)
-            h = np.zeros((d, d))
-            eta_max = 0.0
-            rows = 0
-            for r in parts:
-                g += np.array(r["g"])
-                h += np.array(r["h"]).reshape(d, d)
-                eta_max = max(eta_max, r["eta_max"])
-                rows += int(r["rows"])
+            parts = data.mapInPandas(_partials(w.copy(), k), _PARTIAL)
+            # Partials are summed in Spark (a tree aggregate of one vector per
+            # task), so the driver receives one vector whatever the task count.
+            packed = parts.select(
+                array_to_vector(F.concat("g", "h", F.array(F.col("rows")))).alias("v"), "eta_max")
+            total = packed.agg(Summarizer.sum(F.col("v")).alias("s"),
+                               F.max("eta_max").alias("eta_max")).first()
+            flat = np.array(total["s"].toArray()) if total["s"] is not None else np.zeros(d + d * d + 1)
+            g = flat[:d].copy()
+            h = flat[d:d + d * d].reshape(d, d).copy()
+            rows = int(round(flat[-1]))
+            eta_max = total["eta_max"] or 0.0
             if rows == 0:
                 raise ValueError("no rows to fit")
             if l2 == 0 and eta_max > 2 * max_abs_eta:
