@@ -24,7 +24,6 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -182,21 +181,34 @@ def lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cross_validate(design: DataFrame, penalties: Sequence[float]) -> list[tuple]:
-    lr = _lasso()
-    grid = ParamGridBuilder().addGrid(lr.regParam, list(penalties)).build()
+    """Held-out deviance of every (fold, penalty) fit, then the one-standard-error choice.
+
+    All fold-penalty fits are submitted at once from a thread pool, so the
+    cluster schedules them side by side instead of fold after fold. Deviance
+    is twice the mean log loss on the held-out fold; the standard error of a
+    penalty's mean is the population sd over folds divided by sqrt(folds - 1).
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     evaluator = MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss")
-    cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, evaluator=evaluator,
-                        foldCol="fold", numFolds=FOLDS, parallelism=len(grid), seed=FOLD_SEED)
-    model = cv.fit(design)
-    order = [m[lr.regParam] for m in grid]
-    # Deviance is twice the mean log loss; stdMetrics is a population sd over folds.
-    means = [2.0 * float(v) for v in model.avgMetrics]
-    ses = [2.0 * float(s) / math.sqrt(FOLDS - 1) for s in model.stdMetrics]
-    ranked = sorted(zip(order, means, ses), key=lambda t: -t[0])
+
+    def held_out(task):
+        fold, reg = task
+        model = _lasso(reg).fit(design.filter(F.col("fold") != fold))
+        return 2.0 * float(evaluator.evaluate(model.transform(design.filter(F.col("fold") == fold))))
+
+    tasks = [(fold, reg) for reg in penalties for fold in range(FOLDS)]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        scores = list(pool.map(held_out, tasks))
+    by_penalty = {}
+    for (fold, reg), dev in zip(tasks, scores):
+        by_penalty.setdefault(reg, []).append(dev)
+    ranked = sorted(((reg, float(np.mean(v)), float(np.std(v)) / math.sqrt(FOLDS - 1))
+                     for reg, v in by_penalty.items()), key=lambda t: -t[0])
     best = min(range(len(ranked)), key=lambda i: ranked[i][1])
     limit = ranked[best][1] + ranked[best][2]
     chosen = min(i for i in range(len(ranked)) if ranked[i][1] <= limit)
-    return [(i, float(reg), m, s, i == best, i == chosen) for i, (reg, m, s) in enumerate(ranked)]
+    return [(i, float(reg), m, se, i == best, i == chosen) for i, (reg, m, se) in enumerate(ranked)]
 
 
 def cv_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
