@@ -71,4 +71,4 @@ def year_of(c: ColumnOrName, fmt: str | None = None) -> Column:
     c = col(c)
     if fmt is None:
         return F.year(c)
-    return F.year(F.try_to_date(c, F.lit(fmt)) if hasattr(F, "try_to_date") else F.to_date(c, fmt))
+    return F.year(F.try_to_date(c, F.lit(fmt)))

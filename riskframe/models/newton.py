@@ -31,13 +31,12 @@ class SeparationError(RuntimeError):
 
 _PARTIAL = StructType([StructField("g", ArrayType(DoubleType())),
                        StructField("h", ArrayType(DoubleType())),
-                       StructField("ll", DoubleType()),
                        StructField("eta_max", DoubleType()),
                        StructField("rows", DoubleType())])
 
 
 def _partials(w: np.ndarray, k: int):
-    """Per-partition gradient, Hessian, log-likelihood and row count at ``w``."""
+    """Per-partition gradient, Hessian, largest |eta| and row count at ``w``."""
 
     def run(batches):
         import numpy as np
@@ -46,7 +45,6 @@ def _partials(w: np.ndarray, k: int):
         d = k + 1
         g = np.zeros(d)
         h = np.zeros((d, d))
-        ll = 0.0
         eta_max = 0.0
         rows = 0
         for b in batches:
@@ -58,11 +56,9 @@ def _partials(w: np.ndarray, k: int):
             p = 1.0 / (1.0 + np.exp(-eta))
             g += x.T @ (p - y)
             h += x.T @ (x * (p * (1.0 - p))[:, None])
-            ll += float(np.sum(y * eta - np.logaddexp(0.0, eta)))
             eta_max = max(eta_max, float(np.max(np.abs(eta))))
             rows += len(b)
-        yield pd.DataFrame({"g": [g.tolist()], "h": [h.ravel().tolist()], "ll": [ll],
-                            "eta_max": [eta_max], "rows": [float(rows)]})
+        yield pd.DataFrame({"g": [g.tolist()], "h": [h.ravel().tolist()], "eta_max": [eta_max], "rows": [float(rows)]})
 
     return run
 
@@ -90,6 +86,7 @@ def newton_logit_fit(df: DataFrame, label: str, features: Sequence[str], l2: flo
         pen = np.full(d, float(l2))
         pen[0] = 0.0
         w = np.zeros(d)
+        extreme_steps = 0
         for _ in range(max_iter):
             parts = data.mapInPandas(_partials(w.copy(), k), _PARTIAL)
             # Partials are summed in Spark (a tree aggregate of one vector per
@@ -105,7 +102,9 @@ def newton_logit_fit(df: DataFrame, label: str, features: Sequence[str], l2: flo
             eta_max = total["eta_max"] or 0.0
             if rows == 0:
                 raise ValueError("no rows to fit")
-            if l2 == 0 and eta_max > 2 * max_abs_eta:
+            # Diverging iterates: fitted values stay extreme step after step.
+            extreme_steps = extreme_steps + 1 if eta_max > 2 * max_abs_eta else 0
+            if l2 == 0 and extreme_steps >= 5:
                 raise SeparationError("fitted probabilities reach 0 or 1")
             g += pen * w
             h += np.diag(pen)
