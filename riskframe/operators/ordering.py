@@ -50,31 +50,41 @@ def running_totals(
     sums: Mapping[str, Column] | None = None,
     position: str = "position",
     num_sections: int | None = None,
+    totals: bool = False,
 ) -> DataFrame:
     """Add a 1-based position and running sums in ``order`` within each ``by`` group.
 
     ``order`` must be unique within a group (add a key as the last column) so
     the result does not depend on partitioning. ``sums`` maps an output name
     to a numeric column; each output is the sum over the rows up to and
-    including the current one.
+    including the current one. ``totals=True`` also adds the group's row
+    count (``<position>_total``) and each sum's group total
+    (``<name>_total``), taken from the section totals without another pass
+    over the rows.
     """
     sums = dict(sums or {})
     values = {f"_v{i}": c for i, c in enumerate(sums.values())}
     base = df.withColumns(values) if values else df
     ranged = range_sections(base, order, by, num_sections)
 
-    totals = ranged.groupBy(SECTION, *by).agg(
+    section_totals = ranged.groupBy(SECTION, *by).agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.sum(v).alias(f"_t{v}") for v in values],
     )
     before = Window.partitionBy(*by).orderBy(SECTION).rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = totals.select(
+    whole = Window.partitionBy(*by)
+    grand = []
+    if totals:
+        grand = [F.sum("_n").over(whole).alias(f"{position}_total"),
+                 *[F.sum(f"_t{v}").over(whole).alias(f"{name}_total") for name, v in zip(sums, values)]]
+    offsets = section_totals.select(
         SECTION,
         *by,
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
         *[F.coalesce(F.sum(f"_t{v}").over(before), F.lit(0)).alias(f"_off{v}")
           for v in values],
+        *grand,
     )
     if not by:
         # One row per section: bounded by the section count, not the data.

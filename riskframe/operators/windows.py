@@ -95,22 +95,23 @@ def roc_curve(df: DataFrame, label: str, score: str, ties: str = "group",
         keep = [key, "position", score]
     else:
         raise ValueError(f"ties must be 'group' or 'row', not {ties!r}")
-    totals = df.agg(F.sum(y).alias("p"), F.sum(1 - y).alias("q")).first()
     run = running_totals(base, order, sums={"_cp": F.col("_pos"), "_cn": F.col("_neg")},
-                         num_sections=num_sections)
+                         num_sections=num_sections, totals=True)
     return run.select(*keep,
-                      safe_div(F.col("_cp"), F.lit(totals["p"] or 0)).alias("tpr"),
-                      safe_div(F.col("_cn"), F.lit(totals["q"] or 0)).alias("fpr"))
+                      safe_div(F.col("_cp"), F.col("_cp_total")).alias("tpr"),
+                      safe_div(F.col("_cn"), F.col("_cn_total")).alias("fpr"))
 
 
 def lift_table(df: DataFrame, label: str, score: str, key: str, n: int = 10,
                num_sections: int | None = None) -> DataFrame:
     """Equal-count buckets by ascending (score, key): size, bad count, rate and lift."""
-    stats = df.agg(F.count(F.lit(1)).alias("rows"), F.avg(F.col(label).cast("double")).alias("rate")).first()
-    ranked = running_totals(df.select(key, score, label), [F.col(score).asc(), F.col(key).asc()],
-                            num_sections=num_sections)
-    bucketed = ranked.withColumn("bucket", ntile_of(F.col("position"), F.lit(stats["rows"]), n))
-    out = bucketed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"),
-                                         F.sum(label).cast("bigint").alias("n_bad"))
+    ranked = running_totals(df.select(key, score, F.col(label).cast("long").alias("_y")),
+                            [F.col(score).asc(), F.col(key).asc()], sums={"_cy": F.col("_y")},
+                            num_sections=num_sections, totals=True)
+    bucketed = ranked.withColumn("bucket", ntile_of(F.col("position"), F.col("position_total"), n))
+    out = bucketed.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("_y").cast("bigint").alias("n_bad"),
+        F.first("position_total").alias("_rows"), F.first("_cy_total").alias("_bad"))
     out = out.withColumn("default_rate", safe_div("n_bad", "n"))
-    return out.withColumn("lift", safe_div(F.col("default_rate"), F.lit(stats["rate"])))
+    rate = safe_div("_bad", "_rows")
+    return out.withColumn("lift", safe_div(F.col("default_rate"), rate)).drop("_rows", "_bad")
