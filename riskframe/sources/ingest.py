@@ -90,7 +90,9 @@ def ingest_market_series(spark: SparkSession, data_dir: str, out_dir: str | None
     kept and the others go to a rejects table.
     """
     out = job_folder(spark, "ingest_market_series", out_dir)
-    raw = read_table(spark, data_dir, "market_daily")
+    # One shuffle by series serves the key check, the write and the report:
+    # grouping by (series_id, trade_date) is already satisfied by it.
+    raw = read_table(spark, data_dir, "market_daily").repartition("series_id")
     counted = raw.groupBy("series_id", "trade_date").agg(
         F.count(F.lit(1)).alias("_copies"),
         F.count_if(F.col("vol") == 0).alias("_zero"),
@@ -105,7 +107,7 @@ def ingest_market_series(spark: SparkSession, data_dir: str, out_dir: str | None
     keyed = keyed.persist()
     try:
         keyed.select("series_id", "trade_date", "vol", "price", "volume") \
-            .repartition("series_id").sortWithinPartitions("trade_date") \
+            .sortWithinPartitions("series_id", "trade_date") \
             .write.partitionBy("series_id").parquet(f"{out}/series")
         keyed.filter(F.col("_extra") > 0).select("series_id", "trade_date", F.col("_extra").alias("copies")) \
             .write.parquet(f"{out}/rejected")
