@@ -27,19 +27,21 @@ def _names(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def default_sections(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def range_sections(
     df: DataFrame,
     order: Sequence[str | Column],
     by: Sequence[str] = (),
     num_sections: int | None = None,
 ) -> DataFrame:
-    """Range-partition on (by, order) and tag each row with its section number."""
-    n = num_sections or default_sections(df)
-    ranged = df.repartitionByRange(n, *_names(by), *_names(order))
+    """Range-partition on (by, order) and tag each row with its section number.
+
+    Without ``num_sections`` the shuffle uses the session's partition count
+    and adaptive execution merges neighbouring small ranges, so section
+    sizes follow the data volume; merged sections stay contiguous and in
+    order.
+    """
+    keys = [*_names(by), *_names(order)]
+    ranged = df.repartitionByRange(num_sections, *keys) if num_sections else df.repartitionByRange(*keys)
     return cut_lineage(ranged.withColumn(SECTION, F.spark_partition_id()))
 
 
