@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.scalar import col, parse_percent, safe_div, to_double
+from riskframe.functions.scalar import parse_percent, safe_div, to_double
 
 # Labels of the three equal-width credit-history ranges, oldest first.
 VINTAGE_LABELS = ("Early", "Middle", "Recent")
