@@ -105,13 +105,19 @@ def rescale(df: DataFrame, column: str, lo: float = 1.0, hi: float = 50.0,
 
     The source range defaults to the observed one (per ``by`` group,
     NULL and NaN skipped), computed with a window on the group so no join
-    is needed; NULL when the range is empty or constant.
+    is needed, or with one aggregate when there are no groups; NULL when
+    the range is empty or constant.
     """
     from riskframe.operators.windows import rescale_expr
 
     x = F.when(~F.isnan(column), F.col(column))
+    if source is None and not by:
+        # One range for the whole column: a one-row aggregate, not a window
+        # over every row in a single partition.
+        row = df.agg(F.min(x).alias("lo"), F.max(x).alias("hi")).first()
+        source = (row["lo"], row["hi"])
     if source is not None:
-        s_lo, s_hi = F.lit(source[0]), F.lit(source[1])
+        s_lo, s_hi = F.lit(source[0]).cast("double"), F.lit(source[1]).cast("double")
     else:
         w = Window.partitionBy(*by)
         s_lo, s_hi = F.min(x).over(w), F.max(x).over(w)

@@ -159,3 +159,14 @@ def test_special_functions_accept_nulls(spark):
     r = spark.range(1).select(log_gamma(F.lit(None).cast("double")).alias("a"),
                               log_gamma(F.lit(5.0)).alias("b")).first()
     assert r.a is None and r.b == pytest.approx(math.lgamma(5.0), rel=1e-14)
+
+
+def test_rescale_whole_column_and_by_group(spark):
+    from riskframe.operators.features import rescale
+
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 10.0), ("b", 20.0), ("b", float("nan"))],
+                               "g string, v double")
+    whole = sorted((r.v for r in rescale(df, "v", 1.0, 50.0).collect()), key=lambda v: (v is None, v))
+    assert whole[:4] == pytest.approx([1.0, 1.0 + 2 / 19 * 49, 1.0 + 9 / 19 * 49, 50.0]) and whole[4] is None
+    grouped = {(r.g, r.v) for r in rescale(df, "v", 1.0, 50.0, by=["g"]).collect() if r.v is not None}
+    assert grouped == {("a", 1.0), ("a", 50.0), ("b", 1.0), ("b", 50.0)}
