@@ -20,6 +20,10 @@ from riskframe.operators.ordering import ntile_of, running_totals
 
 
 def series_window(by: Sequence[str], order: Sequence[str]):
+    """Rows of one series in order. A series key is required: without one
+    every row of the table would be ordered in a single task."""
+    if not by:
+        raise ValueError("series operators need a series key (by)")
     return Window.partitionBy(*by).orderBy(*order)
 
 
