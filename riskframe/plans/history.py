@@ -47,16 +47,25 @@ def latest_records(history: DataFrame) -> DataFrame:
                        F.col("balance").alias("last_balance"))
 
 
-def loan_status_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def loan_status_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         parts: list[str] | None = None) -> DataFrame:
     """Upsert each loan's latest history record into the snapshot table and return it.
 
-    The history is merged part by part; a loan's row is replaced only by a
-    larger period, so merging again (a rerun) leaves the same table.
+    The history (or each of ``parts``, Parquet paths of history parts, in
+    the order given) is merged into the table; a loan's row is replaced only
+    by a larger period, so merging again (a rerun) or in another order
+    leaves the same table. Reusing ``out_dir`` merges into the existing table.
     """
+    from riskframe.sources.tables import SCHEMAS
+
     out = job_folder(spark, "loan_status_snapshot", out_dir)
     table = f"{out}/snapshot"
-    hist = load(spark, data_dir, "loan_history")
-    merge_latest(spark, latest_records(hist), table)
+    if parts is None:
+        sources = [load(spark, data_dir, "loan_history")]
+    else:
+        sources = [spark.read.schema(SCHEMAS["loan_history"]).parquet(p) for p in parts]
+    for hist in sources:
+        merge_latest(spark, latest_records(hist), table)
     return read_snapshot(spark, table)
 
 

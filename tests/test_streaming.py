@@ -98,3 +98,17 @@ def test_message_routing_writes_each_row_once_per_channel(spark, sf0001, out_dir
     add_rest()
     got = stream_messages.stream_message_routing(spark, sf0001, out_dir, source=src)
     assert_same_rows(rows(got), rows(orders.route_messages(spark, sf0001)))
+
+
+def test_snapshot_merge_is_idempotent_and_order_free(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="hist-parts-")
+    paths = split_parts(f"{sf0001}/loan_history.parquet", folder, 4)
+    want = rows(history.loan_status_snapshot(spark, sf0001))
+    forward = tempfile.mkdtemp(prefix="snap-")
+    history.loan_status_snapshot(spark, sf0001, forward, parts=paths)
+    # Merging the same parts again, backwards, into the same table changes nothing.
+    again = history.loan_status_snapshot(spark, sf0001, forward, parts=list(reversed(paths)))
+    assert_same_rows(rows(again), want)
+    backward = history.loan_status_snapshot(spark, sf0001, tempfile.mkdtemp(prefix="snap-"),
+                                            parts=list(reversed(paths)))
+    assert_same_rows(rows(backward), want)
