@@ -177,19 +177,21 @@ def roll_rates(history: DataFrame, key: str = "loan_id", order: str = "period",
     ``weight="loan"`` counts distinct loans. The loan's last status is its
     status on the row with the largest ``order``. Every state gets a row.
     """
+    if weight not in ("period", "loan"):
+        raise ValueError(f"weight must be 'period' or 'loan', not {weight!r}")
     spark = history.sparkSession
     last = latest_per_key(history.select(key, order, status), key, order) \
         .select(key, F.col(status).alias("_last_status"))
-    in_state = history.filter(F.col(status).isin(list(states))).select(key, F.col(status).alias("state"))
-    if weight == "loan":
-        in_state = in_state.dropDuplicates([key, "state"])
-    elif weight != "period":
-        raise ValueError(f"weight must be 'period' or 'loan', not {weight!r}")
+    # Rows per (loan, state) before the join: repeated rows of one loan
+    # collapse on the map side instead of meeting the join as one hot key.
+    in_state = history.filter(F.col(status).isin(list(states))) \
+        .groupBy(key, F.col(status).alias("state")).agg(F.count(F.lit(1)).alias("_rows"))
+    weight_col = F.col("_rows") if weight == "period" else F.lit(1)
     moved = in_state.join(last, key, "inner").filter(
         F.col("_last_status").isNotNull() & (F.col("_last_status") != F.col("state")))
     counts = moved.groupBy("state").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("_last_status") == target).alias("n_charged_off"))
+        F.sum(weight_col).alias("n"),
+        F.sum(F.when(F.col("_last_status") == target, weight_col).otherwise(0)).alias("n_charged_off"))
     all_states = spark.createDataFrame([(s,) for s in states], "state string")
     n_name = "n_rows" if weight == "period" else "n_loans"
     return (all_states.join(counts, "state", "left")

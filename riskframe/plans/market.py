@@ -6,8 +6,10 @@ volatility change is ranked within its trailing 252-row range; days at the
 top of the range are spike signals, and their 252-row forward equity returns
 are compared with those of all days.
 
-All window steps share one partitioning (series) and one sort, so the plan
-has one exchange; a series is bounded by the trading calendar.
+Every series is cut into blocks of consecutive rows with halo copies from
+the neighbouring blocks (``series_blocks``), so a series holding a large
+share of the table is spread over many tasks. All window steps then share
+one partitioning (series, block) and one sort.
 """
 
 from __future__ import annotations
@@ -19,10 +21,15 @@ from riskframe.functions.scalar import nan_to_null
 from riskframe.operators import aggregates as agg
 from riskframe.operators.filters import drop_sentinel
 from riskframe.operators.windows import (
+    BLOCK,
+    BLOCK_ROWS,
+    HOME,
     difference,
     forward_return,
+    home_rows,
     rescale_expr,
     rolling_extrema,
+    series_blocks,
     series_window,
     trailing_return,
 )
@@ -43,13 +50,21 @@ def clean_series(market: DataFrame) -> DataFrame:
 
 
 def signal_table(market: DataFrame, delta: int = DELTA, lookback: int = LOOKBACK,
-                 horizon: int = HORIZON) -> DataFrame:
-    """Per row: d21, the forward return, the rolling range of d21 and its 1-50 score."""
-    w = series_window(BY, ORDER)
+                 horizon: int = HORIZON, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Per row: d21, the forward return, the rolling range of d21 and its 1-50 score.
+
+    The rolling range looks ``lookback - 1`` rows behind at changes that
+    themselves look ``delta`` rows behind, so blocks carry that many rows of
+    history and ``horizon`` rows of future.
+    """
     rows = clean_series(market).select("series_id", "trade_date", "vol", "price")
+    rows = series_blocks(rows, BY, ORDER, back=delta + lookback - 1, ahead=horizon,
+                         block_rows=block_rows)
+    blocks = [*BY, BLOCK]
+    w = series_window(blocks, ORDER)
     rows = rows.withColumns({"d21": difference("vol", delta, w),
                              "fwd": forward_return("price", horizon, w)})
-    rows = rolling_extrema(rows, "d21", lookback, BY, ORDER)
+    rows = home_rows(rolling_extrema(rows, "d21", lookback, blocks, ORDER))
     rows = rows.withColumn("score", rescale_expr(F.col("d21"), F.col("roll_min"), F.col("roll_max")))
     return rows.withColumn("signal", F.coalesce(F.col("score") == 50.0, F.lit(False)))
 
@@ -68,17 +83,18 @@ def volatility_study(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return write_table(study(load(spark, data_dir, "market_daily")), f"{out}/study")
 
 
-def series_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_returns(spark: SparkSession, data_dir: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Trailing and forward gross returns and volatility differences for every day."""
-    w = series_window(BY, ORDER)
     rows = clean_series(load(spark, data_dir, "market_daily"))
-    return rows.select(
-        "series_id", "trade_date",
+    rows = series_blocks(rows, BY, ORDER, back=DELTA, ahead=HORIZON, block_rows=block_rows)
+    w = series_window([*BY, BLOCK], ORDER)
+    return home_rows(rows.select(
+        "series_id", "trade_date", BLOCK, HOME,
         trailing_return("price", 1, w).alias("ret_1"),
         forward_return("price", SHORT_HORIZON, w).alias("fwd_60"),
         forward_return("price", HORIZON, w).alias("fwd_252"),
         difference("vol", 1, w).alias("dvol_1"),
-        difference("vol", DELTA, w).alias("dvol_21"))
+        difference("vol", DELTA, w).alias("dvol_21")))
 
 
 def volatility_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,67 @@
+"""Series windows over halo blocks equal windows over whole series."""
+
+from __future__ import annotations
+
+import os
+import random
+
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
+
+from riskframe.operators.windows import BLOCK, home_rows, series_blocks, series_window
+from riskframe.plans.market import signal_table
+
+
+def _series(spark, seed=5):
+    rnd = random.Random(seed)
+    rows = []
+    # One hot series holds most rows; two short ones sit below a block.
+    for sid, n in (("hot", 900), ("a", 7), ("b", 40)):
+        for t in range(n):
+            v = None if rnd.random() < 0.05 else float(rnd.randint(0, 30))
+            rows.append((sid, t, v))
+    return spark.createDataFrame(rows, "s string, t long, v double"), pd.DataFrame(rows, columns=["s", "t", "v"])
+
+
+@pytest.mark.parametrize("block_rows", [12, 13, 50, 5000])
+def test_blocked_windows_match_pandas(spark, block_rows):
+    df, pdf = _series(spark)
+    blocked = series_blocks(df, ["s"], ["t"], back=11, ahead=7, block_rows=block_rows, num_sections=5)
+    w = series_window(["s", BLOCK], ["t"])
+    frame = w.rowsBetween(-8, 0)
+    out = home_rows(blocked.withColumns({
+        "lag3": F.lag("v", 3).over(w),
+        "lead7": F.lead("v", 7).over(w),
+        "d": F.col("v") - F.lag("v", 3).over(w),
+    }).withColumn("m", F.when(F.count("d").over(frame) == 9, F.max("d").over(frame))))
+    got = out.toPandas().sort_values(["s", "t"]).reset_index(drop=True)
+    ref = pdf.sort_values(["s", "t"]).reset_index(drop=True)
+    g = ref.groupby("s")["v"]
+    ref["lag3"] = g.shift(3)
+    ref["lead7"] = g.shift(-7)
+    ref["d"] = ref["v"] - ref["lag3"]
+    ref["m"] = ref.groupby("s")["d"].transform(lambda x: x.rolling(9, min_periods=9).max())
+    assert len(got) == len(ref)
+    for c in ("lag3", "lead7", "d", "m"):
+        pd.testing.assert_series_equal(got[c].astype(float), ref[c].astype(float), check_names=False)
+
+
+def test_block_rows_must_cover_reach(spark):
+    df, _ = _series(spark)
+    with pytest.raises(ValueError):
+        series_blocks(df, ["s"], ["t"], back=20, ahead=3, block_rows=10)
+
+
+def test_signal_table_same_for_any_block_size(spark):
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    market = spark.read.parquet(os.path.join(root, "sf0.01", "market_daily.parquet"))
+    cols = ["series_id", "trade_date", "d21", "fwd", "roll_max", "roll_min", "score", "signal"]
+    small = signal_table(market, block_rows=300).select(*cols).toPandas()
+    whole = signal_table(market, block_rows=10**9).select(*cols).toPandas()
+    key = ["series_id", "trade_date"]
+    small = small.sort_values(key).reset_index(drop=True)
+    whole = whole.sort_values(key).reset_index(drop=True)
+    pd.testing.assert_frame_equal(small, whole)
