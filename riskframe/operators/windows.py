@@ -47,12 +47,17 @@ def series_blocks(df: DataFrame, by: Sequence[str], order: Sequence[str], back:
     exactly what it would see over the whole series.
 
     Partition windows by ``[*by, BLOCK]`` (see :func:`block_window`) and keep
-    only ``HOME`` rows afterwards (:func:`home_rows`). Costs one range
-    shuffle for the positions and copies ``(back + ahead) / block_rows`` of
-    the rows.
+    only ``HOME`` rows afterwards (:func:`home_rows`). One small aggregate
+    first measures the longest series; when every series fits in one block,
+    each series is its own single block and the windows need no more than
+    one exchange. Otherwise positions cost one range shuffle, and the halo
+    copies ``(back + ahead) / block_rows`` of the rows.
     """
     if block_rows < max(back, ahead, 1):
         raise ValueError("block_rows must be at least the window reach (back and ahead)")
+    longest = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    if longest is None or longest <= block_rows:
+        return df.withColumns({BLOCK: F.lit(0).cast("long"), HOME: F.lit(True)})
     placed = running_totals(df, order, by=by, position="_pos", num_sections=num_sections)
     index = F.col("_pos") - 1
     block = F.floor(index / F.lit(block_rows)).cast("long")
