@@ -3,8 +3,10 @@
 - ``mixed_logit_fit``: unpenalised logit on categorical and numeric terms,
   solved exactly by Newton's method (one aggregate per step).
 - ``lasso_path`` / ``cv_lasso`` / ``lasso_selected_refit``: L1 logits on
-  about sixty standardised regressors with MLlib, a fold column from a hash
-  of the loan id, the one-standard-error rule and an unpenalised refit.
+  about sixty standardised regressors (IRLS with coordinate descent, every
+  fold-penalty fit sharing each data pass, see ``models.lasso``), a fold
+  column from a hash of the loan id, the one-standard-error rule and an
+  unpenalised refit.
 - ``forest_default_model``: MLlib random forest on sub-grade indicators.
 - ``compare_default_models``: ROC curves of the grade logit and the chosen
   LASSO, stacked in one table.
@@ -19,15 +21,13 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.models.forest import fit_forest
+from riskframe.models.lasso import LassoFit, fit_lasso_logits
 from riskframe.models.logit import predict_proba, selected_terms
 from riskframe.models.newton import SeparationError, newton_logit_fit, single_level_separation
 from riskframe.operators import features as feat
@@ -150,18 +150,12 @@ def penalty_grid(design: DataFrame, names: Sequence[str], count: int = PENALTIES
     return [best * ratio ** (k / (count - 1)) for k in range(count)]
 
 
-def _lasso(reg: float | None = None) -> LogisticRegression:
-    lr = LogisticRegression(featuresCol="features", labelCol="label", elasticNetParam=1.0,
-                            standardization=True, maxIter=100, tol=1e-6, family="binomial")
-    return lr.setRegParam(reg) if reg is not None else lr
-
-
-def _path(spark: SparkSession, design: DataFrame, names: Sequence[str], penalties: Sequence[float]):
-    """One L1 fit per penalty, submitted concurrently over the persisted design."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    with ThreadPoolExecutor(max_workers=max(1, len(penalties))) as pool:
-        return list(pool.map(lambda reg: _lasso(reg).fit(design), penalties))
+def _fit_all(design: DataFrame, names: Sequence[str], penalties: Sequence[float],
+             folds: int = 0) -> tuple[list[LassoFit], list[LassoFit]]:
+    """Every fold-penalty fit and every whole-design fit, all sharing each data pass."""
+    tasks = [(fold, reg) for reg in penalties for fold in range(folds)] + [(-1, reg) for reg in penalties]
+    fits = fit_lasso_logits(design, "label", names, tasks, fold="fold" if folds else None)
+    return fits[:len(penalties) * folds], fits[len(penalties) * folds:]
 
 
 def lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +164,7 @@ def lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:
     design = design.persist()
     try:
         penalties = penalty_grid(design, names)
-        models = _path(spark, design, names, penalties)
+        _, models = _fit_all(design, names, penalties)
     finally:
         design.unpersist()
     rows = []
@@ -180,35 +174,26 @@ def lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "penalty_index int, penalty double, term string, estimate double")
 
 
-def _cross_validate(design: DataFrame, penalties: Sequence[float]) -> list[tuple]:
-    """Held-out deviance of every (fold, penalty) fit, then the one-standard-error choice.
+def _cross_validate(design: DataFrame, names: Sequence[str],
+                    penalties: Sequence[float]) -> tuple[list[tuple], list[LassoFit]]:
+    """Held-out deviance per penalty, the one-standard-error choice, and the whole-design fits.
 
-    All fold-penalty fits are submitted at once from a thread pool, so the
-    cluster schedules them side by side instead of fold after fold. Deviance
-    is twice the mean log loss on the held-out fold; the standard error of a
-    penalty's mean is the population sd over folds divided by sqrt(folds - 1).
+    A fold's deviance is twice the mean log loss on its held-out rows; the
+    standard error of a penalty's mean is the population sd over folds
+    divided by sqrt(folds - 1).
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    evaluator = MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss")
-
-    def held_out(task):
-        fold, reg = task
-        model = _lasso(reg).fit(design.filter(F.col("fold") != fold))
-        return 2.0 * float(evaluator.evaluate(model.transform(design.filter(F.col("fold") == fold))))
-
-    tasks = [(fold, reg) for reg in penalties for fold in range(FOLDS)]
-    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
-        scores = list(pool.map(held_out, tasks))
-    by_penalty = {}
-    for (fold, reg), dev in zip(tasks, scores):
-        by_penalty.setdefault(reg, []).append(dev)
-    ranked = sorted(((reg, float(np.mean(v)), float(np.std(v)) / math.sqrt(FOLDS - 1))
+    cv_fits, full = _fit_all(design, names, penalties, FOLDS)
+    by_penalty: dict[float, list[float]] = {}
+    for fit in cv_fits:
+        if fit.held_out_rows > 0:
+            by_penalty.setdefault(fit.penalty, []).append(fit.held_out_deviance / fit.held_out_rows)
+    ranked = sorted(((reg, float(np.mean(v)), float(np.std(v)) / math.sqrt(max(len(v) - 1, 1)))
                      for reg, v in by_penalty.items()), key=lambda t: -t[0])
     best = min(range(len(ranked)), key=lambda i: ranked[i][1])
     limit = ranked[best][1] + ranked[best][2]
     chosen = min(i for i in range(len(ranked)) if ranked[i][1] <= limit)
-    return [(i, float(reg), m, se, i == best, i == chosen) for i, (reg, m, se) in enumerate(ranked)]
+    rows = [(i, float(reg), m, se, i == best, i == chosen) for i, (reg, m, se) in enumerate(ranked)]
+    return rows, full
 
 
 def cv_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,7 +201,7 @@ def cv_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
     design, names = lasso_design(spark, data_dir)
     design = design.persist()
     try:
-        rows = _cross_validate(design, penalty_grid(design, names))
+        rows, _ = _cross_validate(design, names, penalty_grid(design, names))
     finally:
         design.unpersist()
     return spark.createDataFrame(rows, "penalty_index int, penalty double, mean_deviance double, "
@@ -224,12 +209,17 @@ def cv_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chosen_lasso(spark: SparkSession, data_dir: str):
-    """Design, regressor names, the chosen penalty and its model fitted on all rows."""
+    """Design, regressor names, the chosen penalty and its model fitted on all rows.
+
+    The whole-design fits of every penalty are made in the same passes as
+    the cross-validation fits, so choosing costs no further fit.
+    """
     design, names = lasso_design(spark, data_dir)
     design = design.persist()
-    rows = _cross_validate(design, penalty_grid(design, names))
-    reg = next(r[1] for r in rows if r[5])
-    return design, names, reg, _lasso(reg).fit(design)
+    penalties = penalty_grid(design, names)
+    rows, full = _cross_validate(design, names, penalties)
+    index = next(r[0] for r in rows if r[5])
+    return design, names, penalties[index], full[index]
 
 
 def lasso_selected_refit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,11 +264,10 @@ def forest_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_default_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC curves (one point per distinct score) of the grade logit and the chosen LASSO."""
-    design, _, _, model = chosen_lasso(spark, data_dir)
+    design, names, _, model = chosen_lasso(spark, data_dir)
     try:
-        lasso_scores = model.transform(design).select(
-            "loan_id", F.col("label").cast("int").alias("defaulted"),
-            vector_to_array("probability")[1].alias("score"))
+        lasso_scores = design.select(
+            "loan_id", F.col("label").cast("int").alias("defaulted"), model.score(names).alias("score"))
         lasso_roc = roc_curve(lasso_scores, "defaulted", "score", ties="group")
         grade = grade_scores(prepared(spark, data_dir)).withColumnRenamed("p_default", "score")
         grade_roc = roc_curve(grade, "defaulted", "score", ties="group")
