@@ -14,9 +14,8 @@ A cross-validated path of F folds and P penalties is F*P + P fits sharing
 each pass, and takes tens of passes in all; a first-order solver makes about
 a hundred passes per fit.
 
-Partial sums leave each task as one vector cut into chunks; chunks are
-summed in parallel (one aggregate group per chunk), so no single task
-merges the partials of every task.
+Partial sums leave each task as one vector and are merged in parallel
+chunks (:mod:`riskframe.models.partials`).
 """
 
 from __future__ import annotations
@@ -25,13 +24,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-CHUNK = 2048
+from riskframe.models.partials import sum_vectors
+
 MIN_WEIGHT = 1e-5
 _OUT = StructType([StructField("v", ArrayType(DoubleType()))])
 
@@ -94,22 +92,6 @@ def _pass(beta: np.ndarray, held: np.ndarray, k: int):
     return run
 
 
-def _sum_partials(parts: DataFrame, size: int) -> np.ndarray:
-    """Element-wise sum of every task's vector, chunk by chunk in parallel."""
-    chunks = (size + CHUNK - 1) // CHUNK
-    pieces = parts.select(F.posexplode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("_c", "_start"),
-                          "v")
-    pieces = pieces.select("_c", array_to_vector(
-        F.slice("v", F.col("_start") * CHUNK + 1, CHUNK)).alias("_piece"))
-    summed = pieces.groupBy("_c").agg(Summarizer.sum(F.col("_piece")).alias("s")).collect()
-    out = np.zeros(size)
-    for r in summed:
-        start = r["_c"] * CHUNK
-        piece = r["s"].toArray()
-        out[start:start + len(piece)] = piece
-    return out
-
-
 def _coordinate_descent(gram: np.ndarray, c: np.ndarray, pen: np.ndarray, beta: np.ndarray,
                         rows: np.ndarray, sweeps: int = 5000, tol: float = 1e-15) -> np.ndarray:
     """Minimise ``0.5 b'Gb - c'b + pen * sum_{j>=1} |b_j|`` for every fit (rows of the arrays).
@@ -175,7 +157,7 @@ def fit_lasso_logits(df: DataFrame, label: str, names: Sequence[str], fits: Sequ
     last_change = float("inf")
     try:
         for step in range(max_iter + 1):
-            flat = _sum_partials(data.mapInPandas(_pass(beta.copy(), held, k), _OUT), size)
+            flat = sum_vectors(data.mapInPandas(_pass(beta.copy(), held, k), _OUT), size)
             gram = flat[:m * d * d].reshape(m, d, d)
             grad = flat[m * d * d:m * d * d + m * d].reshape(m, d)
             dev_in, dev_out, n_in, n_out = flat[m * d * d + m * d:].reshape(4, m)

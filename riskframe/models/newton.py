@@ -2,11 +2,12 @@
 
 Each step, every task sums its rows' gradient ``X'(p - y)`` and Hessian
 ``X' diag(p(1-p)) X`` with NumPy over Arrow batches and emits one row of
-partial sums; Spark adds the partials (one row per task), and only the
-(d+1)^2 matrix reaches the driver, which adds the penalty ``P`` (``l2`` on
-the slopes, 0 on the intercept) and solves for the step. Newton converges
-quadratically, so the result is the optimum to machine precision in a few
-passes, where first-order solvers stop at their tolerance.
+partial sums; Spark adds the partials (one row per task, merged in parallel
+chunks), and only the (d+1)^2 matrix reaches the driver, which adds the
+penalty ``P`` (``l2`` on the slopes, 0 on the intercept) and solves for the
+step. Newton converges quadratically, so the result is the optimum to
+machine precision in a few passes, where first-order solvers stop at their
+tolerance.
 
 With ``l2 = 0`` the fit is the unpenalised maximum-likelihood logit. When
 that does not exist (complete or quasi-complete separation) the iterates
@@ -18,25 +19,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from riskframe.models.partials import sum_vectors
+
 
 class SeparationError(RuntimeError):
     """The unpenalised maximum-likelihood estimate does not exist."""
 
 
-_PARTIAL = StructType([StructField("g", ArrayType(DoubleType())),
-                       StructField("h", ArrayType(DoubleType())),
-                       StructField("eta_max", DoubleType()),
-                       StructField("rows", DoubleType())])
+_PARTIAL = StructType([StructField("v", ArrayType(DoubleType()))])
+
 
+def _partials(w: np.ndarray, k: int, max_abs_eta: float):
+    """Per-partition gradient, Hessian, row count and counts of rows with extreme ``|eta|``.
 
-def _partials(w: np.ndarray, k: int):
-    """Per-partition gradient, Hessian, largest |eta| and row count at ``w``."""
+    The counts (above ``max_abs_eta`` and above twice that) are sums, so all
+    partials merge by addition.
+    """
 
     def run(batches):
         import numpy as np
@@ -45,7 +47,7 @@ def _partials(w: np.ndarray, k: int):
         d = k + 1
         g = np.zeros(d)
         h = np.zeros((d, d))
-        eta_max = 0.0
+        extreme = np.zeros(2)
         rows = 0
         for b in batches:
             if len(b) == 0:
@@ -56,9 +58,10 @@ def _partials(w: np.ndarray, k: int):
             p = 1.0 / (1.0 + np.exp(-eta))
             g += x.T @ (p - y)
             h += x.T @ (x * (p * (1.0 - p))[:, None])
-            eta_max = max(eta_max, float(np.max(np.abs(eta))))
+            extreme += [np.sum(np.abs(eta) > max_abs_eta), np.sum(np.abs(eta) > 2 * max_abs_eta)]
             rows += len(b)
-        yield pd.DataFrame({"g": [g.tolist()], "h": [h.ravel().tolist()], "eta_max": [eta_max], "rows": [float(rows)]})
+        flat = np.concatenate([g, h.ravel(), extreme, [float(rows)]])
+        yield pd.DataFrame({"v": [flat.tolist()]})
 
     return run
 
@@ -88,22 +91,16 @@ def newton_logit_fit(df: DataFrame, label: str, features: Sequence[str], l2: flo
         w = np.zeros(d)
         extreme_steps = 0
         for _ in range(max_iter):
-            parts = data.mapInPandas(_partials(w.copy(), k), _PARTIAL)
-            # Partials are summed in Spark (a tree aggregate of one vector per
-            # task), so the driver receives one vector whatever the task count.
-            packed = parts.select(
-                array_to_vector(F.concat("g", "h", F.array(F.col("rows")))).alias("v"), "eta_max")
-            total = packed.agg(Summarizer.sum(F.col("v")).alias("s"),
-                               F.max("eta_max").alias("eta_max")).first()
-            flat = np.array(total["s"].toArray()) if total["s"] is not None else np.zeros(d + d * d + 1)
+            parts = data.mapInPandas(_partials(w.copy(), k, max_abs_eta), _PARTIAL)
+            flat = sum_vectors(parts, d + d * d + 3)
             g = flat[:d].copy()
             h = flat[d:d + d * d].reshape(d, d).copy()
+            beyond, far_beyond = flat[d + d * d], flat[d + d * d + 1]
             rows = int(round(flat[-1]))
-            eta_max = total["eta_max"] or 0.0
             if rows == 0:
                 raise ValueError("no rows to fit")
             # Diverging iterates: fitted values stay extreme step after step.
-            extreme_steps = extreme_steps + 1 if eta_max > 2 * max_abs_eta else 0
+            extreme_steps = extreme_steps + 1 if far_beyond > 0 else 0
             if l2 == 0 and extreme_steps >= 5:
                 raise SeparationError("fitted probabilities reach 0 or 1")
             g += pen * w
@@ -114,7 +111,7 @@ def newton_logit_fit(df: DataFrame, label: str, features: Sequence[str], l2: flo
                 raise SeparationError("singular Hessian: the estimate is not identified") from exc
             w = w - step
             if np.max(np.abs(step)) <= tol * (1.0 + np.max(np.abs(w))):
-                if l2 == 0 and eta_max > max_abs_eta:
+                if l2 == 0 and beyond > 0:
                     raise SeparationError("fitted probabilities reach 0 or 1")
                 return dict(zip(["intercept", *names], map(float, w))), np.linalg.inv(h), rows
         raise SeparationError("no convergence: the estimate does not exist")
