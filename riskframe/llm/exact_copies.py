@@ -162,7 +162,8 @@ def with_copies(docs: DataFrame, folder: str) -> DataFrame:
     entries = read_index(build_index(docs, folder))
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
     return (docs.withColumn("text_sha256", digest)
-            .join(entries.withColumnRenamed("sha256", "text_sha256"), "text_sha256"))
+            # The planner can't know the size of the index, so it must not broadcast it.
+            .join(entries.withColumnRenamed("sha256", "text_sha256").hint("merge"), "text_sha256"))
 
 
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,6 +190,6 @@ def drop_copies(docs: DataFrame, folder: str) -> DataFrame:
                .groupBy("doc_id", "text_sha256").agg(F.count(F.lit(1)).alias("n")))
     digest = F.sha2(F.coalesce(F.col("d.text"), F.lit("")), 256)
     found = docs.alias("d").join(
-        keepers.alias("k"), F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (digest == F.col("k.text_sha256")))
+        keepers.alias("k").hint("merge"), F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (digest == F.col("k.text_sha256")))
     single = found.where(F.col("k.n") == 1).select("d.*")
     return single.unionByName(found.where(F.col("k.n") > 1).select("d.*").dropDuplicates(["doc_id", "text"]))
