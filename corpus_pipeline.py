@@ -14,6 +14,7 @@ from riskframe.llm.exact_copies import drop_copies
 from riskframe.llm.mixing import mix_documents
 from riskframe.llm.packing import pack_documents
 from riskframe.llm.quality_rules import judge_documents
+from riskframe.llm.similar_documents import similar_groups
 from riskframe.llm.texts import read_corpus
 from riskframe.llm.tokenizing import vocabulary_file
 from riskframe.plans.base import write_table
@@ -32,6 +33,13 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return drop_copies(docs, run_folder(spark, "pipeline_copies"))
 
 
+def drop_similar_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies, the one with the smallest doc_id."""
+    groups = similar_groups(docs, run_folder(spark, "pipeline_similar"))
+    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(docs.columns)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or thin out documents so that the sources meet their target weights."""
     return mix_documents(docs)
@@ -45,6 +53,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 STAGES = [
     ("quality rules", apply_quality_rules),
     ("exact copies", drop_exact_copies),
+    ("similar documents", drop_similar_documents),
     ("source mix", mix_sources),
     ("packing", pack_sequences),
 ]
