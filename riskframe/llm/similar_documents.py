@@ -93,9 +93,7 @@ def document_sets(docs: DataFrame, width: int) -> DataFrame:
         shingles, counts = Shingles(width), np.zeros(1 << COUNTER_BITS, np.uint32)
         for batch in batches:
             sets = shingles(utf8(batch.column("text")))
-            everything = np.concatenate(sets)
-            counts += np.bincount((everything >> np.uint64(64 - COUNTER_BITS)).astype(np.int64),
-                                  minlength=len(counts)).astype(np.uint32)
+            np.add.at(counts, (np.concatenate(sets) >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), 1)
             n = len(sets)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),

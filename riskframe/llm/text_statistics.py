@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskframe.llm.texts import (SEPARATORS, WordHashes, Windows, hash_words, joined_bytes, map_texts, per_text,
-                                 split_all, sum_bytes, utf8, window_owner)
+from riskframe.llm.texts import (SEPARATORS, WordHashes, Windows, contained, hash_words, joined_bytes, map_texts,
+                                 owned, per_text, split_all, sum_bytes, utf8, window_owner)
 
 REPEAT_WINDOW = 8
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks", "n_digits",
@@ -30,15 +30,13 @@ MARKS = _bytes_of(b"!?.,;:")
 
 def repeated_words(hashes: np.ndarray, starts: np.ndarray, windows: Windows, width: int = REPEAT_WINDOW) -> np.ndarray:
     """Per text, the words in windows of ``width`` words that occur twice or more in that text."""
-    keys = windows(hashes, width)
     owner, inside = window_owner(starts, width)
-    keys = keys ^ (owner.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+    keys = owned(windows(hashes, width), owner)
     ordered = np.sort(keys[inside])
-    again = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    again = ordered[1:][ordered[1:] == ordered[:-1]]
     covered = np.zeros(len(hashes) + 1, np.int64)
     if len(again):
-        place = np.minimum(np.searchsorted(again, keys), len(again) - 1)
-        first = np.flatnonzero(inside & (again[place] == keys))
+        first = np.flatnonzero(inside & contained(keys, np.unique(again)))
         covered[first] += 1
         covered[first + width] -= 1
     return per_text(np.cumsum(covered[:-1]) > 0, starts)

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from riskframe.session import ship_package
 
-SLICE_BYTES = 8 << 20
-REMEMBERED_WORDS = 400_000
+SLICE_BYTES = 2 << 20
+REMEMBERED_WORDS = 150_000
 _BASE = 0x9E3779B97F4A7C15 | 3
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -134,6 +134,19 @@ def window_owner(starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray
     return owner, first + width <= starts[1:][owner]
 
 
+def owned(keys: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Keys that agree only within the same text."""
+    return keys ^ mix(owner.astype(np.uint64) + np.uint64(1))
+
+
+def contained(keys: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Whether each key occurs in ``among``."""
+    if not len(among):
+        return np.zeros(len(keys), bool)
+    among = np.sort(among)
+    return among[np.minimum(np.searchsorted(among, keys), len(among) - 1)] == keys
+
+
 def per_text(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Sum of ``values`` over each text."""
     sums = np.zeros(len(values) + 1, np.int64)

@@ -12,7 +12,7 @@ import os
 
 import numpy as np
 
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 LONGEST_REMEMBERED = 64
 
 
