@@ -14,6 +14,7 @@ around them are compared, by hash, and each one's smallest document keeps it.
 from __future__ import annotations
 
 import hashlib
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.sorted_groups import Leaders, shared_by_several
-from riskframe.llm.texts import WordHashes, Windows, hash_words, map_texts, read_corpus, split_all, utf8, window_owner
+from riskframe.llm.texts import (WordHashes, Windows, contained, hash_words, map_texts, owned, per_text, read_corpus,
+                                 split_all, utf8, window_owner)
 from riskframe.plans.base import write_table
 from riskframe.session import run_folder
 
@@ -30,35 +32,45 @@ PERIOD = 31
 COVER = (1, 5, 11, 24, 25, 27)  # every difference modulo 31 occurs
 
 
-def _anchors(docs: DataFrame, width: int) -> DataFrame:
-    """anchor, doc_id and at (word position) for the covered positions of every document that has a window."""
-    covered, length = np.isin(np.arange(PERIOD), COVER), width - PERIOD + 1
+def _anchor_length(width: int) -> int:
+    return width - PERIOD + 1
+
+
+def _covered(at: np.ndarray) -> np.ndarray:
+    return np.isin(np.arange(PERIOD), COVER)[at % PERIOD]
+
 
+def _rows(keys: np.ndarray, owner: np.ndarray, doc_ids: pa.Array, name: str) -> pa.RecordBatch:
+    """Each key of each document once."""
+    _, once = np.unique(owned(keys, owner), return_index=True)
+    return pa.RecordBatch.from_arrays([pa.array(keys[once].view(np.int64)), doc_ids.take(pa.array(owner[once]))],
+                                      [name, "doc_id"])
+
+
+def _anchors(docs: DataFrame, width: int) -> DataFrame:
+    """anchor and doc_id for the covered positions of every document that has a window."""
     def work(batches):
         memory, windows = WordHashes(), Windows()
         for batch in batches:
             words, starts = split_all(utf8(batch.column("text")))
-            keys = windows(hash_words(words, int(starts[-1]), memory), length)
-            owner, inside = window_owner(starts, length)
+            keys = windows(hash_words(words, int(starts[-1]), memory), _anchor_length(width))
+            owner, inside = window_owner(starts, _anchor_length(width))
             at = np.arange(len(owner)) - starts[owner]
-            rows = np.flatnonzero(inside & covered[at % PERIOD] & (np.diff(starts)[owner] >= width))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[rows].view(np.int64)), batch.column("doc_id").take(pa.array(owner[rows])),
-                 pa.array(at[rows].astype(np.int32))], ["anchor", "doc_id", "at"])
+            rows = np.flatnonzero(inside & _covered(at) & (np.diff(starts)[owner] >= width))
+            yield _rows(keys[rows], owner[rows], batch.column("doc_id"), "anchor")
 
-    return map_texts(docs.where("doc_id IS NOT NULL").select("doc_id", "text"), work,
-                     "anchor bigint, doc_id bigint, at int")
+    return map_texts(docs.where("doc_id IS NOT NULL").select("doc_id", "text"), work, "anchor bigint, doc_id bigint")
 
 
 def _shared_anchors(anchors: DataFrame) -> DataFrame:
-    """Positions of the anchors that several documents have, as one list per document."""
+    """The anchors that several documents have, as one list per document."""
     def work(batches):
-        for _, doc_ids, at in shared_by_several(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(doc_ids), pa.array(at)], ["doc_id", "at"])
+        for keys, doc_ids in shared_by_several(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(doc_ids), pa.array(keys)], ["doc_id", "anchor"])
 
     return (anchors.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
-            .mapInArrow(work, "doc_id bigint, at int")
-            .groupBy("doc_id").agg(F.collect_set("at").alias("at")))
+            .mapInArrow(work, "doc_id bigint, anchor bigint")
+            .groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")))
 
 
 def _digest(words: list[bytes]) -> str:
@@ -69,52 +81,57 @@ def _settle(docs: DataFrame, shared: DataFrame) -> DataFrame:
     """The result of documents without shared anchors; text and anchors of the others."""
     def work(batches):
         for batch in batches:
-            texts, at = utf8(batch.column("text")), batch.column("at")
-            done = at.is_null().to_numpy(zero_copy_only=False)
+            texts, anchors = utf8(batch.column("text")), batch.column("anchors")
+            done = anchors.is_null().to_numpy(zero_copy_only=False)
             words = [t.split() for t in texts]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(w) for w in words], pa.int64()),
                  pa.array([_digest(w) if d else None for w, d in zip(words, done)], pa.string()),
-                 pa.array([None if d else t for t, d in zip(texts, done)], pa.binary()).cast(pa.string()), at],
-                ["doc_id", "n_words", "kept_sha256", "text", "at"])
+                 pa.array([None if d else t for t, d in zip(texts, done)], pa.binary()).cast(pa.string()), anchors],
+                ["doc_id", "n_words", "kept_sha256", "text", "anchors"])
 
     return map_texts(docs.select("doc_id", "text").join(shared.hint("merge"), "doc_id", "left"), work,
-                     "doc_id bigint, n_words bigint, kept_sha256 string, text string, at array<int>")
+                     "doc_id bigint, n_words bigint, kept_sha256 string, text string, anchors array<bigint>")
 
 
-def _windows_to_drop(candidates: DataFrame, width: int) -> DataFrame:
-    """Starts of the windows that a smaller document has too, as one list per document."""
-    reach = PERIOD - 1
+def _listed(lists: pa.ListArray) -> np.ndarray:
+    """Values of all lists, each marked with its row."""
+    rows = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
+    return owned(lists.flatten().to_numpy().view(np.uint64), rows)
+
 
+def _windows_to_drop(candidates: DataFrame, width: int) -> DataFrame:
+    """The windows that a smaller document has too, as one list per document."""
     def near_anchors(batches):
         memory, windows = WordHashes(), Windows()
         for batch in batches:
             words, starts = split_all(utf8(batch.column("text")))
-            keys = windows(hash_words(words, int(starts[-1]), memory), width)
+            hashes = hash_words(words, int(starts[-1]), memory)
+            owner, _ = window_owner(starts, _anchor_length(width))
+            at = np.flatnonzero(_covered(np.arange(len(owner)) - starts[owner]))
+            known = contained(owned(windows(hashes, _anchor_length(width))[at], owner[at]),
+                              _listed(batch.column("anchors")))
+            at = at[known]
+            near = np.zeros(len(hashes) + 2, np.int64)  # an anchor serves the windows that start up to a period before
+            np.add.at(near, np.maximum(at - PERIOD + 1, 0), 1)
+            near[at + 1] -= 1
             owner, inside = window_owner(starts, width)
-            lists = batch.column("at")
-            anchor = lists.flatten().to_numpy() + np.repeat(starts[:-1], lists.value_lengths().to_numpy())
-            near = np.zeros(int(starts[-1]) + 2, np.int64)  # windows that start up to ``reach`` words before
-            np.add.at(near, np.maximum(anchor - reach, 0), 1)
-            np.add.at(near, anchor + 1, -1)
             rows = np.flatnonzero(inside & (np.cumsum(near)[:len(owner)] > 0))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[rows].view(np.int64)), batch.column("doc_id").take(pa.array(owner[rows])),
-                 pa.array((rows - starts[owner[rows]]).astype(np.int32))], ["window", "doc_id", "at"])
+            yield _rows(windows(hashes, width)[rows], owner[rows], batch.column("doc_id"), "window")
 
     def later(batches):
         leaders = Leaders()
         for batch in batches:
             if batch.num_rows:
-                keys, doc_ids, at = (c.to_numpy() for c in batch.columns)
+                keys, doc_ids = (c.to_numpy() for c in batch.columns)
                 (first,) = leaders(keys, doc_ids)
                 drop = doc_ids != first
-                yield pa.RecordBatch.from_arrays([pa.array(doc_ids[drop]), pa.array(at[drop])], ["doc_id", "at"])
+                yield pa.RecordBatch.from_arrays([pa.array(doc_ids[drop]), pa.array(keys[drop])], ["doc_id", "window"])
 
-    windows = map_texts(candidates.select("doc_id", "text", "at"), near_anchors, "window bigint, doc_id bigint, at int")
+    windows = map_texts(candidates.select("doc_id", "text", "anchors"), near_anchors, "window bigint, doc_id bigint")
     return (windows.repartition("window").sortWithinPartitions("window", "doc_id")
-            .mapInArrow(later, "doc_id bigint, at int")
-            .groupBy("doc_id").agg(F.collect_set("at").alias("drop")))
+            .mapInArrow(later, "doc_id bigint, window bigint")
+            .groupBy("doc_id").agg(F.collect_list("window").alias("drop")))
 
 
 def without_repeats(docs: DataFrame, folder: str, width: int = WIDTH) -> DataFrame:
@@ -130,18 +147,19 @@ def without_repeats(docs: DataFrame, folder: str, width: int = WIDTH) -> DataFra
         raise ValueError(f"passages must be longer than {PERIOD} words")
 
     def remove(batches):
+        memory, windows = WordHashes(), Windows()
         for batch in batches:
-            kept, removed = [], []
-            for text, drop in zip(utf8(batch.column("text")), batch.column("drop")):
-                words = text.split()
-                gone = np.zeros(len(words) + 1, np.int64)
-                if drop.is_valid:
-                    at = drop.values.to_numpy()
-                    gone[at] += 1
-                    np.add.at(gone, at + width, -1)
-                gone = np.cumsum(gone[:-1]) > 0
-                kept.append([w for w, g in zip(words, gone.tolist()) if not g])
-                removed.append(int(gone.sum()))
+            words, starts = split_all(utf8(batch.column("text")))
+            owner, inside = window_owner(starts, width)
+            keys = owned(windows(hash_words(words, int(starts[-1]), memory), width), owner)
+            first = np.flatnonzero(inside & contained(keys, _listed(batch.column("drop"))))
+            covered = np.zeros(int(starts[-1]) + 1, np.int64)
+            covered[first] += 1
+            covered[first + width] -= 1
+            gone = np.cumsum(covered[:-1]) > 0
+            removed = per_text(gone, starts)
+            kept = [[w for w, g in zip(text, gone[start:start + len(text)].tolist() if n else repeat(False)) if not g]
+                    for text, start, n in zip(words, starts, removed)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("n_words"), pa.array(removed, pa.int64()),
                  pa.array(map(_digest, kept), pa.string()),
