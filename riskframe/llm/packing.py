@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.texts import map_texts, read_corpus, utf8
-from riskframe.llm.tokenizing import WordIds, vocabulary_file
+from riskframe.llm.tokenizing import vocabulary_file, word_ids
 from riskframe.plans.base import write_table
 from riskframe.session import run_folder, ship_package
 
@@ -166,7 +166,7 @@ def document_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int
     end = np.array([end_id], "<u4").tobytes()
 
     def work(batches):
-        words = WordIds(vocabulary)
+        words = word_ids(vocabulary)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), utf8(batch.column("text"))):

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.files import new_file, read_file
 from riskframe.llm.texts import map_texts, read_corpus, utf8
-from riskframe.llm.tokenizing import WordIds, vocabulary_file
+from riskframe.llm.tokenizing import vocabulary_file, word_ids
 from riskframe.plans.base import write_table
 from riskframe.session import run_folder, ship_package
 
@@ -153,7 +153,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     end = np.array([end_id], "<u4").tobytes()
 
     def work(batches):
-        writer, path, words = None, None, WordIds(vocabulary)
+        writer, path, words = None, None, word_ids(vocabulary)
         for batch in batches:
             if writer is None:
                 out, path = new_file(f"{folder}/tokens", ".planes")
