@@ -30,6 +30,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from riskframe.models.partials import sum_vectors
 
+ZERO_MARGIN = 1e-7
 MIN_WEIGHT = 1e-5
 _OUT = StructType([StructField("v", ArrayType(DoubleType()))])
 
@@ -112,7 +113,8 @@ def _coordinate_descent(gram: np.ndarray, c: np.ndarray, pen: np.ndarray, beta:
         for j in range(d):
             r = c[:, j] - fitted[:, j] + diag[:, j] * beta[:, j]
             if j > 0:
-                r = np.sign(r) * np.maximum(np.abs(r) - pen, 0.0)
+                # Within rounding of the penalty the slope is zero.
+                r = np.where(np.abs(r) <= pen * (1.0 + ZERO_MARGIN), 0.0, r - np.sign(r) * pen)
             new = np.where(diag[:, j] > 0, r / safe[:, j], 0.0)
             delta = new - beta[:, j]
             if np.any(delta != 0.0):
@@ -177,6 +179,8 @@ def fit_lasso_logits(df: DataFrame, label: str, names: Sequence[str], fits: Sequ
             beta = new
     finally:
         data.unpersist()
+    if not converged.all():
+        raise RuntimeError(f"{int((~converged).sum())} of {m} fits did not converge in {max_iter} steps")
     out = []
     for j, (h, pen) in enumerate(fits):
         slopes = beta[j, 1:] / scale

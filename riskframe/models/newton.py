@@ -30,15 +30,16 @@ class SeparationError(RuntimeError):
     """The unpenalised maximum-likelihood estimate does not exist."""
 
 
+SETTLED_STEPS = 8
 _PARTIAL = StructType([StructField("v", ArrayType(DoubleType()))])
 
 
-def _partials(w: np.ndarray, k: int, max_abs_eta: float):
-    """Per-partition gradient, Hessian, row count and counts of rows with extreme ``|eta|``.
+class ConvergenceError(RuntimeError):
+    """The steps ran out before the estimate was reached."""
 
-    The counts (above ``max_abs_eta`` and above twice that) are sums, so all
-    partials merge by addition.
-    """
+
+def _partials(w: np.ndarray, k: int):
+    """Per-partition gradient, Hessian and row count; all merge by addition."""
 
     def run(batches):
         import numpy as np
@@ -47,7 +48,6 @@ def _partials(w: np.ndarray, k: int, max_abs_eta: float):
         d = k + 1
         g = np.zeros(d)
         h = np.zeros((d, d))
-        extreme = np.zeros(2)
         rows = 0
         for b in batches:
             if len(b) == 0:
@@ -55,30 +55,37 @@ def _partials(w: np.ndarray, k: int, max_abs_eta: float):
             x = np.column_stack([np.ones(len(b))] + [b[f"_x{i}"].to_numpy(float) for i in range(k)])
             y = b["_y"].to_numpy(float)
             eta = x @ w
-            p = 1.0 / (1.0 + np.exp(-eta))
+            p = 1.0 / (1.0 + np.exp(-np.clip(eta, -700.0, 700.0)))
             g += x.T @ (p - y)
             h += x.T @ (x * (p * (1.0 - p))[:, None])
-            extreme += [np.sum(np.abs(eta) > max_abs_eta), np.sum(np.abs(eta) > 2 * max_abs_eta)]
             rows += len(b)
-        flat = np.concatenate([g, h.ravel(), extreme, [float(rows)]])
+        flat = np.concatenate([g, h.ravel(), [float(rows)]])
         yield pd.DataFrame({"v": [flat.tolist()]})
 
     return run
 
 
+def _separates(data: DataFrame, direction: np.ndarray) -> bool:
+    """Whether no row lies on the wrong side of ``direction`` (one aggregate)."""
+    margin = F.lit(float(direction[0]))
+    for i, slope in enumerate(direction[1:]):
+        margin += F.col(f"_x{i}") * float(slope)
+    worst, widest = data.agg(F.min(margin * (2 * F.col("_y") - 1)), F.max(F.abs(margin))).first()
+    return worst >= -1e-6 * widest
+
+
 def newton_logit(df: DataFrame, label: str, features: Sequence[str], l2: float = 0.0,
-                 max_iter: int = 60, tol: float = 1e-11, max_abs_eta: float = 30.0) -> dict[str, float]:
+                 max_iter: int = 60, tol: float = 1e-11) -> dict[str, float]:
     """Coefficients (``intercept`` and one per feature) of an L2 or plain logit.
 
     Minimises ``0.5*l2*|w|^2 + sum(log loss)`` (intercept unpenalised, no
     standardisation). Rows must have no NULL feature.
     """
-    return newton_logit_fit(df, label, features, l2, max_iter, tol, max_abs_eta)[0]
+    return newton_logit_fit(df, label, features, l2, max_iter, tol)[0]
 
 
 def newton_logit_fit(df: DataFrame, label: str, features: Sequence[str], l2: float = 0.0,
-                     max_iter: int = 60, tol: float = 1e-11,
-                     max_abs_eta: float = 30.0) -> tuple[dict[str, float], np.ndarray, int]:
+                     max_iter: int = 60, tol: float = 1e-11) -> tuple[dict[str, float], np.ndarray, int]:
     """Coefficients, their covariance (inverse Hessian at the optimum) and the row count."""
     names = list(features)
     k = len(names)
@@ -89,20 +96,14 @@ def newton_logit_fit(df: DataFrame, label: str, features: Sequence[str], l2: flo
         pen = np.full(d, float(l2))
         pen[0] = 0.0
         w = np.zeros(d)
-        extreme_steps = 0
-        for _ in range(max_iter):
-            parts = data.mapInPandas(_partials(w.copy(), k, max_abs_eta), _PARTIAL)
-            flat = sum_vectors(parts, d + d * d + 3)
+        last = np.inf
+        for number in range(max_iter):
+            flat = sum_vectors(data.mapInPandas(_partials(w.copy(), k), _PARTIAL), d + d * d + 1)
             g = flat[:d].copy()
             h = flat[d:d + d * d].reshape(d, d).copy()
-            beyond, far_beyond = flat[d + d * d], flat[d + d * d + 1]
             rows = int(round(flat[-1]))
             if rows == 0:
                 raise ValueError("no rows to fit")
-            # Diverging iterates: fitted values stay extreme step after step.
-            extreme_steps = extreme_steps + 1 if far_beyond > 0 else 0
-            if l2 == 0 and extreme_steps >= 5:
-                raise SeparationError("fitted probabilities reach 0 or 1")
             g += pen * w
             h += np.diag(pen)
             try:
@@ -110,11 +111,14 @@ def newton_logit_fit(df: DataFrame, label: str, features: Sequence[str], l2: flo
             except np.linalg.LinAlgError as exc:
                 raise SeparationError("singular Hessian: the estimate is not identified") from exc
             w = w - step
-            if np.max(np.abs(step)) <= tol * (1.0 + np.max(np.abs(w))):
-                if l2 == 0 and beyond > 0:
-                    raise SeparationError("fitted probabilities reach 0 or 1")
+            size = np.max(np.abs(step))
+            if size <= tol * (1.0 + np.max(np.abs(w))):
                 return dict(zip(["intercept", *names], map(float, w))), np.linalg.inv(h), rows
-        raise SeparationError("no convergence: the estimate does not exist")
+            # Steps of an existing estimate shrink; those along a separating direction do not.
+            if l2 == 0 and number >= SETTLED_STEPS and size > 0.5 * last and _separates(data, -step):
+                raise SeparationError("a combination of the features separates the classes")
+            last = size
+        raise ConvergenceError(f"no convergence in {max_iter} steps")
     finally:
         data.unpersist()
 

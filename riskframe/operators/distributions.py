@@ -12,7 +12,6 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from riskframe.functions.scalar import ColumnOrName, col
 from riskframe.functions.special import (
@@ -34,18 +33,38 @@ def _is_int(c: Column) -> Column:
     return c == F.floor(c)
 
 
+def _stirling_rest(n: Column) -> Column:
+    """ln n! minus Stirling's leading terms; a short series once n is large."""
+    series = (1 / 12 - (1 / 360 - (1 / 1260 - (1 / 1680) / (n * n)) / (n * n)) / (n * n)) / n
+    exact = log_gamma(n + 1) - (n + 0.5) * F.log(n) + n - math.log(SQRT_2PI)
+    return F.when(n > 15, series).otherwise(exact)
+
+
+def _deviance(x: Column, mean: Column) -> Column:
+    """x ln(x / mean) + mean - x, also accurate where x is close to the mean."""
+    v = (x - mean) / (x + mean)
+    odd = F.lit(0.0)
+    for power in range(19, 1, -2):
+        odd = (odd + 1 / power) * v * v
+    return F.when(F.abs(v) < 0.1, (x - mean) * v + 2 * x * v * odd).otherwise(x * F.log(x / mean) + mean - x)
+
+
 def binomial(x: ColumnOrName, n: ColumnOrName, p: ColumnOrName) -> tuple[Column, Column]:
     """Successes in n trials: mass at integer x in 0..n, P(K <= floor x)."""
     x, n, p = col(x).cast("double"), col(n).cast("double"), col(p).cast("double")
     valid = (n >= 0) & _is_int(n) & (p >= 0) & (p <= 1)
     k = F.floor(x).cast("double")
     in_support = _is_int(x) & (x >= 0) & (x <= n)
-    log_mass = (log_gamma(n + 1) - log_gamma(x + 1) - log_gamma(n - x + 1)
-                + x * F.log(p) + (n - x) * F.log1p(-p))
+    # Saddle-point form: no large terms that cancel, so the error does not grow with n.
+    log_mass = (_stirling_rest(n) - _stirling_rest(x) - _stirling_rest(n - x)
+                - _deviance(x, n * p) - _deviance(n - x, n * (1 - p)))
+    inner = F.exp(log_mass) * F.sqrt(n / (2 * math.pi * x * (n - x)))
     mass = (F.when(~in_support, F.lit(0.0))
             .when(p == 0, F.when(x == 0, 1.0).otherwise(0.0))
             .when(p == 1, F.when(x == n, 1.0).otherwise(0.0))
-            .otherwise(F.exp(log_mass)))
+            .when(x == 0, F.exp(n * F.log1p(-p)))
+            .when(x == n, F.exp(n * F.log(p)))
+            .otherwise(inner))
     cum = (F.when(k < 0, F.lit(0.0))
            .when(k >= n, F.lit(1.0))
            .when(p == 0, F.lit(1.0))
@@ -181,99 +200,19 @@ def beta_posterior(df: DataFrame, outcome: str, by: list[str], a0: float = 1.0,
     return out.withColumn("posterior_mean", F.col("a") / (F.col("a") + F.col("b")))
 
 
-# --- Beta quantiles -------------------------------------------------------
-
-def _betacf(a, b, x, iters: int = 300):
-    """Continued fraction of the incomplete beta (modified Lentz), vectorised."""
-    import numpy as np
-
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = np.ones_like(x)
-    d = 1.0 - qab * x / qap
-    d = np.where(np.abs(d) < tiny, tiny, d)
-    d = 1.0 / d
-    h = d.copy()
-    for m in range(1, iters + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < tiny, tiny, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < tiny, tiny, c)
-        d = 1.0 / d
-        h = h * d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < tiny, tiny, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < tiny, tiny, c)
-        d = 1.0 / d
-        delta = d * c
-        h = h * delta
-        if np.all(np.abs(delta - 1.0) < 1e-15):
-            break
-    return h
-
-
-def regularized_beta_np(x, a, b):
-    """I_x(a, b) for arrays, by the continued fraction on the convergent side."""
-    import numpy as np
-
-    lg = np.vectorize(math.lgamma, otypes=[float])
-    x = np.clip(np.asarray(x, dtype=float), 0.0, 1.0)
-    a = np.asarray(a, dtype=float)
-    b = np.asarray(b, dtype=float)
-    out = np.where(x <= 0, 0.0, 1.0)
-    inner = (x > 0) & (x < 1)
-    if not inner.any():
-        return out
-    xi, ai, bi = x[inner], a[inner], b[inner]
-    log_front = (lg(ai + bi) - lg(ai) - lg(bi) + ai * np.log(xi) + bi * np.log1p(-xi))
-    front = np.exp(log_front)
-    direct = xi < (ai + 1.0) / (ai + bi + 2.0)
-    res = np.empty_like(xi)
-    if direct.any():
-        res[direct] = front[direct] * _betacf(ai[direct], bi[direct], xi[direct]) / ai[direct]
-    flip = ~direct
-    if flip.any():
-        res[flip] = 1.0 - front[flip] * _betacf(bi[flip], ai[flip], 1.0 - xi[flip]) / bi[flip]
-    out[inner] = res
-    return out
-
-
-def beta_quantile_np(prob, a, b, steps: int = 80):
-    """x with I_x(a, b) = prob, by vectorised bisection on [0, 1]."""
-    import numpy as np
-
-    prob = np.asarray(prob, dtype=float)
-    lo = np.zeros_like(prob)
-    hi = np.ones_like(prob)
-    for _ in range(steps):
-        mid = 0.5 * (lo + hi)
-        below = regularized_beta_np(mid, a, b) < prob
-        lo = np.where(below, mid, lo)
-        hi = np.where(below, hi, mid)
-    return 0.5 * (lo + hi)
-
-
-def beta_quantile(prob: ColumnOrName, a: ColumnOrName, b: ColumnOrName) -> Column:
-    """Beta quantile as an Arrow-batched pandas UDF (no inverse exists in Spark SQL)."""
-    from pyspark.sql.functions import pandas_udf
-
-    @pandas_udf(DoubleType())
-    def _quantile(p, aa, bb):
-        import numpy as np
-        import pandas as pd
-
-        pv, av, bv = p.to_numpy(float), aa.to_numpy(float), bb.to_numpy(float)
-        ok = (av > 0) & (bv > 0) & (pv >= 0) & (pv <= 1) & ~np.isnan(pv + av + bv)
-        res = np.full(len(pv), np.nan)
-        if ok.any():
-            res[ok] = beta_quantile_np(pv[ok], av[ok], bv[ok])
-        return pd.Series(res).where(ok, None)
-
-    return _quantile(col(prob).cast("double"), col(a).cast("double"), col(b).cast("double"))
+def beta_quantile(prob: ColumnOrName, a: ColumnOrName, b: ColumnOrName, steps: int = 80) -> Column:
+    """x with I_x(a, b) = prob, by halving [0, 1] ``steps`` times; NULL for invalid parameters."""
+    prob, a, b = (col(c).cast("double") for c in (prob, a, b))
+    middle = lambda s: (s["lo"] + s["hi"]) / 2
+
+    def halve(s: Column, _: Column) -> Column:
+        below = beta_i(middle(s), a, b) < prob
+        return F.struct(F.when(below, middle(s)).otherwise(s["lo"]).alias("lo"),
+                        F.when(below, s["hi"]).otherwise(middle(s)).alias("hi"))
+
+    whole = F.struct(F.lit(0.0).alias("lo"), F.lit(1.0).alias("hi"))
+    found = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), whole, halve, middle)
+    return F.when((a > 0) & (b > 0) & (prob >= 0) & (prob <= 1), found)
 
 
 def beta_interval(df: DataFrame, a: str = "a", b: str = "b", lo: float = 0.001,

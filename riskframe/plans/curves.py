@@ -9,7 +9,6 @@ from riskframe.operators import distributions as dist
 from riskframe.operators.labels import CHARGED_OFF
 from riskframe.plans.base import load
 from riskframe.plans.tape import prepared
-from riskframe.session import ship_package
 
 # History statuses that count as a loan turning late.
 LATE_STATUSES = ("Late (16-30 days)", "Late (31-120 days)")
@@ -67,7 +66,6 @@ def beta_posterior_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def beta_interval_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 0.1% and 99.9% quantiles of each grade's posterior default rate."""
-    ship_package(spark)
     post = beta_posterior_by_grade(spark, data_dir)
     return dist.beta_interval(post, "a", "b", 0.001, 0.999).select("grade", "a", "b", "q_lo", "q_hi")
 

@@ -95,17 +95,18 @@ def vintage_charge_off_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Loans of the tape grouped by issue month; a loan is charged off at the
     first history period whose status is Charged Off. For each cohort and
-    month m from 1 to the cohort's longest term: n_charged_off = loans
-    charged off at a period <= m, cum_rate = n_charged_off / n_loans.
+    month m from 1 to the last one that the history holds for the cohort:
+    n_charged_off = loans charged off at a period <= m, cum_rate =
+    n_charged_off / n_loans. Cohorts without history have no rows.
     """
     from riskframe.operators.labels import CHARGED_OFF
 
-    tape = load(spark, data_dir, "loan_tape").select("loan_id", "issue_d", "term_months")
-    first = load(spark, data_dir, "loan_history").filter(F.col("period_end_lstat") == CHARGED_OFF) \
-        .groupBy("loan_id").agg(F.min("period").alias("m"))
-    loans = tape.join(first, "loan_id", "left")
-    cohorts = tape.groupBy("issue_d").agg(F.count(F.lit(1)).alias("n_loans"),
-                                          F.max("term_months").alias("_months"))
+    tape = load(spark, data_dir, "loan_tape").select("loan_id", "issue_d")
+    seen = load(spark, data_dir, "loan_history").groupBy("loan_id").agg(
+        F.min(F.when(F.col("period_end_lstat") == CHARGED_OFF, F.col("period"))).alias("m"),
+        F.max("period").alias("_last"))
+    loans = tape.join(seen, "loan_id", "left")
+    cohorts = loans.groupBy("issue_d").agg(F.count(F.lit(1)).alias("n_loans"), F.max("_last").alias("_months"))
     per_month = loans.filter(F.col("m").isNotNull()).groupBy("issue_d", "m") \
         .agg(F.count(F.lit(1)).alias("_new"))
     grid = cohorts.filter(F.col("_months") >= 1).select(

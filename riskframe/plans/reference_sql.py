@@ -487,9 +487,11 @@ VINTAGE_CHARGE_OFF_CURVES = """
 WITH first AS (
   SELECT loan_id, min(period) AS m FROM loan_history WHERE period_end_lstat = 'Charged Off' GROUP BY loan_id
 ), loans AS (
-  SELECT t.loan_id, t.issue_d, t.term_months, f.m FROM loan_tape t LEFT JOIN first f USING (loan_id)
+  SELECT t.loan_id, t.issue_d, f.m FROM loan_tape t LEFT JOIN first f USING (loan_id)
 ), cohorts AS (
-  SELECT issue_d, CAST(count(*) AS BIGINT) AS n_loans, max(term_months) AS months FROM loans GROUP BY issue_d
+  SELECT issue_d, CAST(count(*) AS BIGINT) AS n_loans,
+    (SELECT max(period) FROM loan_history h JOIN loan_tape t USING (loan_id) WHERE t.issue_d = l.issue_d) AS months
+  FROM loans l GROUP BY issue_d
 ), grid AS (
   SELECT issue_d, n_loans, unnest(range(1, months + 1)) AS m FROM cohorts WHERE months >= 1
 )
