@@ -7,7 +7,7 @@ documents it has not seen, and kept only if it is right often enough there.
 The documents it covers are set aside, and the next rule is grown on the rest.
 The list becomes an ordered Spark ``CASE WHEN``.
 
-Learning uses the statistics of at most ``MOST_LABELLED`` labelled documents,
+Learning uses the statistics of about ``MOST_LABELLED`` labelled documents,
 chosen by a hash of their ids; the rules then judge every document.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.text_statistics import text_statistics
-from riskframe.llm.texts import read_corpus
+from riskframe.llm.texts import hashed_sample, read_corpus
 from riskframe.plans.base import write_table
 from riskframe.session import run_folder
 
@@ -148,9 +148,8 @@ def labelled_rules(statistics: DataFrame, labels: DataFrame, most: int = MOST_LA
     """Rules from the statistics of labelled documents; a document with any label 0 is bad."""
     marks = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(
         F.min("quality").alias("quality"))
-    rows = (with_ratios(statistics).join(marks, "doc_id")
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-            .select("quality", *FEATURES).toPandas())
+    rows = (with_ratios(statistics).join(hashed_sample(marks, "doc_id", most), "doc_id")
+            .select("doc_id", "quality", *FEATURES).toPandas().sort_values(["doc_id", *FEATURES]))
     return learn_rules({f: rows[f].to_numpy(float) for f in FEATURES}, rows["quality"].to_numpy() == 0)
 
 

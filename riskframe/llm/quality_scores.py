@@ -6,7 +6,7 @@ interacts through short factor vectors. The sum over all pairs is taken as
 half of (square of the sum - sum of the squares), so a score takes time in
 proportion to the number of features.
 
-The model is fitted on at most ``MOST_LABELLED`` labelled documents, chosen
+The model is fitted on about ``MOST_LABELLED`` labelled documents, chosen
 by a hash of their ids, and has a fixed size. It then scores every document.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.text_statistics import describe
-from riskframe.llm.texts import WordHashes, Windows, map_texts, read_corpus, shared_bucket, utf8
+from riskframe.llm.texts import WordHashes, Windows, hashed_sample, map_texts, read_corpus, shared_bucket, utf8
 
 MOST_LABELLED = 8_000
 WORD_SLOTS = 1 << 16
@@ -118,12 +118,12 @@ def fit(slots: np.ndarray, values: np.ndarray, starts: np.ndarray, good: np.ndar
 
 def labelled_features(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED):
     """Features and labels of a bounded sample of labelled documents, without those held out."""
-    sample = (labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull()
-                           & (shared_bucket("doc_id", HELD_OUT) != 0))
-              .groupBy("doc_id").agg(F.min("quality").alias("quality"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    # At most ``most`` short rows, so this side may always be broadcast.
-    known = docs.select("doc_id", "text", "n_chars").join(F.broadcast(sample), "doc_id")
+    known = (labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull()
+                          & (shared_bucket("doc_id", HELD_OUT) != 0))
+             .groupBy("doc_id").agg(F.min("quality").alias("quality")))
+    # About ``most`` short rows, so this side may always be broadcast.
+    sample = F.broadcast(hashed_sample(known, "doc_id", most))
+    known = docs.select("doc_id", "text", "n_chars").join(sample, "doc_id")
 
     def work(batches):
         memory, windows = WordHashes(), Windows()

@@ -35,6 +35,17 @@ def shared_bucket(key: str, modulus: int):
     return F.crc32(F.col(key).cast("string")) % modulus
 
 
+def hashed_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """About ``most`` rows, chosen by a hash of ``key``; all rows if there are no more.
+
+    Tasks choose on their own, so nothing is sorted or gathered. Reruns agree.
+    """
+    n = rows.count()
+    if n <= most:
+        return rows
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 40)) < (most << 40) // n)
+
+
 def map_texts(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
               schema: str) -> DataFrame:
     """``mapInArrow`` over slices that hold about ``SLICE_BYTES`` at most (one row at least)."""
