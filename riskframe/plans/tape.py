@@ -54,7 +54,10 @@ def prepare_features(tape: DataFrame, edges: tuple | None = None,
     three equal-width ranges of the kept rows (left-closed, maximum in the
     last). Returns the table and the (lo, hi) bin edges in day numbers.
     """
-    t = tape.withColumns({
+    # Conditions on the raw columns reach the scan; those below refine them.
+    complete = tape.where("dti IS NOT NULL AND revol_util IS NOT NULL AND num_rev_accts IS NOT NULL "
+                          "AND loan_status IS NOT NULL")
+    t = complete.withColumns({
         "revol_util": parse_percent("revol_util"),
         "dti": nan_to_null("dti"),
         "num_rev_accts": nan_to_null("num_rev_accts"),
