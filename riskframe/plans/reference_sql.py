@@ -470,6 +470,21 @@ SELECT n, tp, tn, fp, fn, (tp + tn) / nullif(n, 0) AS accuracy, tp / nullif(tp +
 FROM c"""
 
 
+EXPECTED_LOSS_BY_GRADE = f"""
+WITH r AS (
+  SELECT loan_id, sum(recovered - coalesce(collection_fee, 0)) AS net
+  FROM (SELECT DISTINCT * FROM loan_recoveries) GROUP BY loan_id
+), l AS (
+  SELECT grade, loan_amnt, net, bad = 1 AS bad FROM ({_CHARGED_OFF_ROWS}) LEFT JOIN r USING (loan_id)
+), g AS (
+  SELECT grade, count(*) AS n, count(*) FILTER (bad) AS n_bad, sum(loan_amnt) AS exposure,
+    coalesce(sum(net) FILTER (bad), 0) AS recovered_net, sum(loan_amnt) FILTER (bad) AS lost
+  FROM l GROUP BY ROLLUP (grade)
+)
+SELECT grade, n, n_bad, n_bad / n AS p_default, exposure, recovered_net, 1 - recovered_net / lost AS lgd,
+  coalesce(n_bad / n * (1 - recovered_net / lost) * exposure, 0) AS expected_loss
+FROM g WHERE n > 0"""
+
 STATUS_TRANSITION_MATRIX = """
 WITH r AS (
   SELECT DISTINCT loan_id, period, period_end_lstat FROM loan_history WHERE period_end_lstat IS NOT NULL

@@ -183,6 +183,29 @@ def portfolio_return_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.try_divide(F.col("profit"), F.col("capital")).alias("ret"))
 
 
+def expected_loss_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected loss per grade and for the whole book, after what was recovered.
+
+    Default probability times loss given default times exposure, each worked
+    out from the loans of the group (charged-off policy). Redelivered
+    recoveries count once, a missing collection fee is 0. Loss given default
+    is NULL, and the expected loss 0, where no loan is bad.
+    """
+    recovered = (load(spark, data_dir, "loan_recoveries").dropDuplicates(["recovery_id"]).groupBy("loan_id")
+                 .agg(F.sum(F.col("recovered") - F.coalesce("collection_fee", F.lit(0.0))).alias("net")))
+    bad = F.col("bad") == 1
+    loans = charged_off_labels(spark, data_dir).join(recovered, "loan_id", "left")
+    out = loans.rollup("grade").agg(
+        F.grouping_id().alias("_gid"),
+        F.count(F.lit(1)).alias("n"), F.count_if(bad).alias("n_bad"), F.sum("loan_amnt").alias("exposure"),
+        F.coalesce(F.sum(F.when(bad, F.col("net"))), F.lit(0.0)).alias("recovered_net"),
+        F.sum(F.when(bad, F.col("loan_amnt"))).alias("_lost"))
+    p_default, lgd = F.col("n_bad") / F.col("n"), 1 - F.try_divide("recovered_net", "_lost")
+    return out.where("n > 0").select(
+        "grade", "n", "n_bad", p_default.alias("p_default"), "exposure", "recovered_net", lgd.alias("lgd"),
+        F.coalesce(p_default * lgd * F.col("exposure"), F.lit(0.0)).alias("expected_loss"))
+
+
 def default_rate_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad loans per grade under the delinquency policy, with the book total."""
     labelled = label_loans(load(spark, data_dir, "loan_tape"), "delinquent")

@@ -43,6 +43,9 @@ _DDL = {
         "loan_id BIGINT, period BIGINT, period_end DATE, period_end_lstat STRING, "
         "balance DOUBLE, amount_paid DOUBLE"
     ),
+    "loan_recoveries": (
+        "recovery_id BIGINT, loan_id BIGINT, received_d DATE, recovered DOUBLE, collection_fee DOUBLE"
+    ),
     "bad_loan_ids": "loan_id BIGINT, reason STRING",
     "market_daily": (
         "series_id STRING, trade_date DATE, vol DOUBLE, price DOUBLE, volume BIGINT"

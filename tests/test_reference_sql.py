@@ -26,6 +26,7 @@ JOBS = {
     "loan_profit": tape.loan_profit,
     "portfolio_return_by_grade": tape.portfolio_return_by_grade,
     "default_rate_by_grade": tape.default_rate_by_grade,
+    "expected_loss_by_grade": tape.expected_loss_by_grade,
     "level_counts": tape.level_counts,
     "category_levels": tape.category_levels,
     "prepare_tape": tape.prepare_tape,
