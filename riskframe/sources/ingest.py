@@ -97,9 +97,10 @@ def ingest_market_series(spark: SparkSession, data_dir: str, out_dir: str | None
         F.count(F.lit(1)).alias("_copies"),
         F.count_if(F.col("vol") == 0).alias("_zero"),
         F.count_if(F.col("vol").isNull() | F.isnan("vol")).alias("_missing_vol"),
-        F.count_if(F.col("price").isNull()).alias("_missing_price"),
+        F.count_if(F.col("price").isNull() | F.isnan("price")).alias("_missing_price"),
         F.first("vol").alias("vol"), F.first("price").alias("price"), F.first("volume").alias("volume"))
-    keyed = counted.select("series_id", "trade_date", nan_to_null("vol").alias("vol"), "price", "volume",
+    keyed = counted.select("series_id", "trade_date", nan_to_null("vol").alias("vol"),
+                           nan_to_null("price").alias("price"), "volume",
                            (F.col("_copies") - 1).alias("_extra"),
                            F.least(F.col("_zero"), F.lit(1)).alias("_zero"),
                            F.least(F.col("_missing_vol"), F.lit(1)).alias("_missing_vol"),
