@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,6 +68,16 @@ def indicator(c: ColumnOrName, value) -> Column:
     return col(c).eqNullSafe(F.lit(value)).cast("int")
 
 
+def by_level(c: ColumnOrName, values: Mapping[str, float | None], otherwise: float | None = None) -> Column:
+    """A number for each level of a category, ``otherwise`` for a level without one; NULL stays NULL."""
+    c = col(c)
+    found = F.when(c.isNotNull(), F.lit(otherwise).cast("double"))
+    for level, value in values.items():
+        if level is not None:
+            found = F.when(c == level, F.lit(value).cast("double")).otherwise(found)
+    return found
+
+
 def year_of(c: ColumnOrName, fmt: str | None = None) -> Column:
     """Calendar year of a date, or of date text in ``fmt``; unreadable text gives NULL."""
     c = col(c)

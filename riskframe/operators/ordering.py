@@ -4,7 +4,8 @@ A window with no partition (or partitioned by a hot key) sends every row of
 the group to one task. The operators here instead range-partition the rows
 on (group, order) into *sections* of similar size, total each section,
 prefix-sum the section totals (a table with one row per section and group),
-and finish each section with an ordinary window. A group that holds a third
+and finish each section on its own. Positions follow from the rows' places in
+their sorted section; only running sums need a window. A group that holds a third
 of all rows is then spread over many sections and tasks.
 
 Range boundaries are sampled, so the sectioned rows are checkpointed once
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from riskframe.session import cut_lineage
 
 SECTION = "_section"
+PLACE = "_place"
 
 
 def _names(cols: Sequence[str | Column]) -> list[Column]:
@@ -32,17 +34,23 @@ def range_sections(
     order: Sequence[str | Column],
     by: Sequence[str] = (),
     num_sections: int | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
-    """Range-partition on (by, order) and tag each row with its section number.
+    """Range-partition on (by, order) and tag each row with its section and its place there.
 
     Without ``num_sections`` the shuffle uses the session's partition count
     and adaptive execution merges neighbouring small ranges, so section
     sizes follow the data volume; merged sections stay contiguous and in
-    order.
+    order. With ``distinct`` (and named columns in ``order``), rows that repeat
+    a (by, order) key are dropped; they share a section, so no further shuffle
+    is needed.
     """
     keys = [*_names(by), *_names(order)]
     ranged = df.repartitionByRange(num_sections, *keys) if num_sections else df.repartitionByRange(*keys)
-    return cut_lineage(ranged.withColumn(SECTION, F.spark_partition_id()))
+    if distinct:
+        ranged = ranged.dropDuplicates([*by, *order])
+    return cut_lineage(ranged.sortWithinPartitions(*keys).withColumns(
+        {SECTION: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()}))
 
 
 def running_totals(
@@ -53,6 +61,7 @@ def running_totals(
     position: str = "position",
     num_sections: int | None = None,
     totals: bool = False,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add a 1-based position and running sums in ``order`` within each ``by`` group.
 
@@ -62,15 +71,15 @@ def running_totals(
     including the current one. ``totals=True`` also adds the group's row
     count (``<position>_total``) and each sum's group total
     (``<name>_total``), taken from the section totals without another pass
-    over the rows.
+    over the rows. ``distinct`` first drops rows that repeat a (by, order) key.
     """
     sums = dict(sums or {})
     values = {f"_v{i}": c for i, c in enumerate(sums.values())}
     base = df.withColumns(values) if values else df
-    ranged = range_sections(base, order, by, num_sections)
+    ranged = range_sections(base, order, by, num_sections, distinct)
 
     section_totals = ranged.groupBy(SECTION, *by).agg(
-        F.count(F.lit(1)).alias("_n"),
+        F.count(F.lit(1)).alias("_n"), F.min(PLACE).alias("_first"),
         *[F.sum(v).alias(f"_t{v}") for v in values],
     )
     before = Window.partitionBy(*by).orderBy(SECTION).rowsBetween(
@@ -83,7 +92,7 @@ def running_totals(
     offsets = section_totals.select(
         SECTION,
         *by,
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
+        (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_off_n"),
         *[F.coalesce(F.sum(f"_t{v}").over(before), F.lit(0)).alias(f"_off{v}")
           for v in values],
         *grand,
@@ -95,10 +104,10 @@ def running_totals(
 
     within = Window.partitionBy(SECTION, *by).orderBy(*_names(order))
     upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = joined.withColumn(position, F.col("_off_n") + F.row_number().over(within))
+    out = joined.withColumn(position, F.col("_off_n") + F.col(PLACE))
     for (name, _), v in zip(sums.items(), values):
         out = out.withColumn(name, F.col(f"_off{v}") + F.sum(v).over(upto))
-    drop = [SECTION, "_off_n", *values, *[f"_off{v}" for v in values]]
+    drop = [SECTION, PLACE, "_off_n", *values, *[f"_off{v}" for v in values]]
     return out.drop(*drop)
 
 
@@ -109,14 +118,16 @@ def with_previous(
     cols: Sequence[str],
     num_sections: int | None = None,
     prefix: str = "prev_",
+    distinct: bool = False,
 ) -> DataFrame:
     """Add ``prev_<c>``: the value of ``c`` on the previous row of the group.
 
     ``order`` is ascending column names, unique within a group. The first row
     of each section takes its predecessor from the last row of the same group
     in the section before, so hot groups never gather in one task.
+    ``distinct`` first drops rows that repeat a (by, order) key.
     """
-    ranged = range_sections(df, order, by, num_sections)
+    ranged = range_sections(df, order, by, num_sections, distinct)
     within = Window.partitionBy(SECTION, *by).orderBy(*order)
     tagged = ranged.withColumn("_rn", F.row_number().over(within)).withColumns(
         {f"{prefix}{c}": F.lag(c).over(within) for c in cols})
@@ -133,7 +144,7 @@ def with_previous(
         .otherwise(F.col(f"{prefix}{c}"))
         for c in cols
     })
-    return out.drop(SECTION, "_rn", "_carry")
+    return out.drop(SECTION, PLACE, "_rn", "_carry")
 
 
 def ntile_of(position: Column, total: Column, buckets: int) -> Column:

@@ -1,9 +1,10 @@
 """Window operators over ordered series, and curves over a global order.
 
 Series operators take ``by`` (the series key) and ``order`` (unique within a
-series) and offsets count rows, not calendar days. A daily series is bounded
-by the calendar (one row per trading day), so a per-series window never
-holds more than a few thousand rows. ROC and lift, which need one order over
+series) and offsets count rows, not calendar days. A series has one row per
+trading day, so the calendar bounds it: a century is 26,000 rows, however
+many series there are. One task therefore orders a whole series, and all
+windows of a job share one exchange. ROC and lift, which need one order over
 the whole table, use :mod:`riskframe.operators.ordering` instead of an
 unpartitioned window.
 """
@@ -27,60 +28,6 @@ def series_window(by: Sequence[str], order: Sequence[str]):
     return Window.partitionBy(*by).orderBy(*order)
 
 
-BLOCK = "_block"
-HOME = "_home"
-BLOCK_ROWS = 16384
-
-
-def series_blocks(df: DataFrame, by: Sequence[str], order: Sequence[str], back: int, ahead: int,
-                  block_rows: int = BLOCK_ROWS, num_sections: int | None = None) -> DataFrame:
-    """Cut every series into blocks of ``block_rows`` consecutive rows, with halo copies.
-
-    A window partitioned by the series key alone orders a whole series in
-    one task, so one series holding a large share of the table would stall
-    the job. Here each row gets its position in the series (range sections,
-    see :mod:`riskframe.operators.ordering`) and lands in block
-    ``(position - 1) // block_rows``. The first ``ahead`` rows of a block are
-    also copied into the block before it, and the last ``back`` rows into
-    the block after it, so any chain of windows that looks at most ``back``
-    rows behind and ``ahead`` rows in front sees, for the block's own rows,
-    exactly what it would see over the whole series.
-
-    Partition windows by ``[*by, BLOCK]`` (see :func:`block_window`) and keep
-    only ``HOME`` rows afterwards (:func:`home_rows`). One small aggregate
-    first measures the longest series; when every series fits in one block,
-    each series is its own single block and the windows need no more than
-    one exchange. Otherwise positions cost one range shuffle, and the halo
-    copies ``(back + ahead) / block_rows`` of the rows.
-    """
-    if block_rows < max(back, ahead, 1):
-        raise ValueError("block_rows must be at least the window reach (back and ahead)")
-    longest = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    if longest is None or longest <= block_rows:
-        return df.withColumns({BLOCK: F.lit(0).cast("long"), HOME: F.lit(True)})
-    placed = running_totals(df, order, by=by, position="_pos", num_sections=num_sections)
-    index = F.col("_pos") - 1
-    block = F.floor(index / F.lit(block_rows)).cast("long")
-    offset = index - block * F.lit(block_rows)
-    copies = F.array(
-        F.struct(block.alias("b"), F.lit(True).alias("h")),
-        F.struct(F.when((offset < ahead) & (block > 0), block - 1).alias("b"), F.lit(False).alias("h")),
-        F.struct(F.when(offset >= block_rows - back, block + 1).alias("b"), F.lit(False).alias("h")),
-    )
-    exploded = placed.withColumn("_copy", F.explode(copies)).filter(F.col("_copy.b").isNotNull())
-    return exploded.withColumns({BLOCK: F.col("_copy.b"), HOME: F.col("_copy.h")}).drop("_copy", "_pos")
-
-
-def block_window(by: Sequence[str], order: Sequence[str]):
-    """Rows of one block of a series (see :func:`series_blocks`), in order."""
-    return series_window([*by, BLOCK], order)
-
-
-def home_rows(df: DataFrame) -> DataFrame:
-    """Each row once, from its own block, without the block columns."""
-    return df.filter(F.col(HOME)).drop(BLOCK, HOME)
-
-
 def trailing_return(x: str, n: int, w) -> Column:
     """Gross return x[t] / x[t-n]; NULL without a previous row or with a zero base."""
     return safe_div(F.col(x), F.lag(x, n).over(w))

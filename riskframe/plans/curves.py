@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions.scalar import by_level
 from riskframe.operators import distributions as dist
 from riskframe.operators.labels import CHARGED_OFF
 from riskframe.plans.base import load
@@ -74,8 +75,8 @@ def income_normal_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's income scored against a normal fitted to its grade."""
     tape = load(spark, data_dir, "loan_tape").select("loan_id", "grade", "annual_inc")
     fits = tape.groupBy("grade").agg(F.avg("annual_inc").alias("mean"),
-                                     F.stddev_pop("annual_inc").alias("sd"))
-    rows = tape.join(fits, "grade", "left")
+                                     F.stddev_pop("annual_inc").alias("sd")).collect()
+    rows = tape.withColumns({v: by_level("grade", {r["grade"]: r[v] for r in fits}) for v in ("mean", "sd")})
     dens, cum = dist.normal(F.col("annual_inc"), F.col("mean"), F.col("sd"))
     return rows.select("loan_id", "grade", "mean", "sd", dens.alias("density"), cum.alias("cumulative"))
 

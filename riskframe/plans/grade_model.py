@@ -2,8 +2,8 @@
 
 A logit on grade dummies alone is saturated: its maximum-likelihood fitted
 probability for a loan is its grade's observed default rate. The model is
-therefore one aggregate over the prepared tape, joined back to the loans
-(the per-grade table is tiny, so adaptive execution broadcasts it).
+therefore one aggregate over the prepared tape, a few numbers that score the
+loans as a column expression.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions.scalar import by_level
 from riskframe.models.logit import binomial_loglik, group_logit_terms, group_rates, wald_columns
 from riskframe.operators import aggregates as agg
 from riskframe.operators.ordering import rank_by_score
@@ -18,28 +19,30 @@ from riskframe.operators.windows import lift_table, roc_curve
 from riskframe.plans.tape import prepared
 
 
+def grade_rates(table: DataFrame, label: str = "defaulted") -> DataFrame:
+    """Loans, defaults and default rate per grade, as model parameters held on the driver."""
+    rates = group_rates(table, label, "grade")
+    return table.sparkSession.createDataFrame(rates.collect(), rates.schema)
+
+
 def grade_scores(table: DataFrame) -> DataFrame:
     """loan_id, grade, defaulted and p_default (the grade's default rate)."""
-    rates = group_rates(table, "defaulted", "grade").select("grade", F.col("rate").alias("p_default"))
-    return table.select("loan_id", "grade", "defaulted").join(rates, "grade", "left") \
-        .select("loan_id", "grade", "defaulted", "p_default")
+    rates = {r["grade"]: r["rate"] for r in grade_rates(table).collect()}
+    return table.select("loan_id", "grade", "defaulted", by_level("grade", rates).alias("p_default"))
 
 
-def _terms(table: DataFrame) -> DataFrame:
-    rates = group_rates(table, "defaulted", "grade")
-    baseline = rates.agg(F.min("grade").alias("g")).first()["g"]
-    return group_logit_terms(rates, "grade", baseline)
+def _terms(rates: DataFrame) -> DataFrame:
+    return group_logit_terms(rates, "grade", rates.agg(F.min("grade")).first()[0])
 
 
 def grade_logit_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intercept (first grade) and per-grade log-odds differences."""
-    return _terms(prepared(spark, data_dir)).select("term", "estimate")
+    return _terms(grade_rates(prepared(spark, data_dir))).select("term", "estimate")
 
 
 def grade_logit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard errors, z values, p-values and the null and residual deviances."""
-    table = prepared(spark, data_dir)
-    rates = group_rates(table, "defaulted", "grade")
+    rates = grade_rates(prepared(spark, data_dir))
     book = rates.agg(F.sum("n").alias("n"), F.sum("k").alias("k"),
                      F.sum(binomial_loglik(F.col("k"), F.col("n"), F.col("rate"))).alias("ll")).first()
     n, k = book["n"], book["k"]
@@ -47,7 +50,7 @@ def grade_logit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     null_ll = spark.range(1).select(
         binomial_loglik(F.lit(k).cast("double"), F.lit(n).cast("double"), F.lit(p).cast("double"))
     ).first()[0]
-    terms = wald_columns(_terms(table))
+    terms = wald_columns(_terms(rates))
     return terms.select(
         "term", "estimate",
         F.when(F.col("estimate").isNotNull(), F.col("std_error")).alias("std_error"),

@@ -6,10 +6,8 @@ volatility change is ranked within its trailing 252-row range; days at the
 top of the range are spike signals, and their 252-row forward equity returns
 are compared with those of all days.
 
-Every series is cut into blocks of consecutive rows with halo copies from
-the neighbouring blocks (``series_blocks``), so a series holding a large
-share of the table is spread over many tasks. All window steps then share
-one partitioning (series, block) and one sort.
+All window steps share one partitioning by series and one sort. The calendar
+bounds a series: one row per trading day, 26,000 rows in a century.
 """
 
 from __future__ import annotations
@@ -21,15 +19,10 @@ from riskframe.functions.scalar import nan_to_null
 from riskframe.operators import aggregates as agg
 from riskframe.operators.filters import drop_sentinel
 from riskframe.operators.windows import (
-    BLOCK,
-    BLOCK_ROWS,
-    HOME,
     difference,
     forward_return,
-    home_rows,
     rescale_expr,
     rolling_extrema,
-    series_blocks,
     series_window,
     trailing_return,
 )
@@ -50,21 +43,12 @@ def clean_series(market: DataFrame) -> DataFrame:
 
 
 def signal_table(market: DataFrame, delta: int = DELTA, lookback: int = LOOKBACK,
-                 horizon: int = HORIZON, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Per row: d21, the forward return, the rolling range of d21 and its 1-50 score.
-
-    The rolling range looks ``lookback - 1`` rows behind at changes that
-    themselves look ``delta`` rows behind, so blocks carry that many rows of
-    history and ``horizon`` rows of future.
-    """
-    rows = clean_series(market).select("series_id", "trade_date", "vol", "price")
-    rows = series_blocks(rows, BY, ORDER, back=delta + lookback - 1, ahead=horizon,
-                         block_rows=block_rows)
-    blocks = [*BY, BLOCK]
-    w = series_window(blocks, ORDER)
-    rows = rows.withColumns({"d21": difference("vol", delta, w),
-                             "fwd": forward_return("price", horizon, w)})
-    rows = home_rows(rolling_extrema(rows, "d21", lookback, blocks, ORDER))
+                 horizon: int = HORIZON) -> DataFrame:
+    """Per row: d21, the forward return, the rolling range of d21, its 1-50 score and the signal."""
+    w = series_window(BY, ORDER)
+    rows = clean_series(market).select("series_id", "trade_date", "vol", "price").withColumns({
+        "d21": difference("vol", delta, w), "fwd": forward_return("price", horizon, w)})
+    rows = rolling_extrema(rows, "d21", lookback, BY, ORDER)
     rows = rows.withColumn("score", rescale_expr(F.col("d21"), F.col("roll_min"), F.col("roll_max")))
     return rows.withColumn("signal", F.coalesce(F.col("score") == 50.0, F.lit(False)))
 
@@ -83,18 +67,16 @@ def volatility_study(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return write_table(study(load(spark, data_dir, "market_daily")), f"{out}/study")
 
 
-def series_returns(spark: SparkSession, data_dir: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def series_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing and forward gross returns and volatility differences for every day."""
-    rows = clean_series(load(spark, data_dir, "market_daily"))
-    rows = series_blocks(rows, BY, ORDER, back=DELTA, ahead=HORIZON, block_rows=block_rows)
-    w = series_window([*BY, BLOCK], ORDER)
-    return home_rows(rows.select(
-        "series_id", "trade_date", BLOCK, HOME,
+    w = series_window(BY, ORDER)
+    return clean_series(load(spark, data_dir, "market_daily")).select(
+        "series_id", "trade_date",
         trailing_return("price", 1, w).alias("ret_1"),
         forward_return("price", SHORT_HORIZON, w).alias("fwd_60"),
         forward_return("price", HORIZON, w).alias("fwd_252"),
         difference("vol", 1, w).alias("dvol_1"),
-        difference("vol", DELTA, w).alias("dvol_21")))
+        difference("vol", DELTA, w).alias("dvol_21"))
 
 
 def volatility_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +92,39 @@ def volatility_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.filter("signal").select("series_id", "trade_date", "d21", F.col("fwd").alias("fwd_252"))
 
 
+def trades(market: DataFrame, hold: int = HORIZON) -> DataFrame:
+    """One row per trade: bought at a spike, sold ``hold`` rows later, one open position per series.
+
+    Each trade depends on the one before, so a series' spike days are folded
+    in date order; the accumulator holds the trades so far, at most one per
+    ``hold`` rows. A spike without a positive price opens nothing. A trade
+    that has no closing row yet has no exit; a missing exit price leaves
+    ``gross`` NULL and ``wealth`` as it was.
+    """
+    w = series_window(BY, ORDER)
+    price = nan_to_null("price")
+    days = signal_table(market, horizon=hold).withColumns({
+        "at": F.row_number().over(w), "entry": price,
+        "exit_date": F.lead("trade_date", hold).over(w), "exit": F.lead(price, hold).over(w)})
+    spikes = days.where("signal AND entry > 0").groupBy(*BY).agg(F.array_sort(F.collect_list(
+        F.struct("at", "trade_date", "exit_date", (F.col("exit") / F.col("entry")).alias("gross")))).alias("spikes"))
+    folded = F.expr(f"""aggregate(spikes,
+        named_struct('free', 0, 'wealth', 1D, 'trades', CAST(array() AS
+            array<struct<entry_date: date, exit_date: date, gross: double, wealth: double>>)),
+        (a, s) -> IF(s.at < a.free, a, named_struct(
+            'free', s.at + {int(hold)}, 'wealth', a.wealth * coalesce(s.gross, 1D),
+            'trades', array_append(a.trades, named_struct('entry_date', s.trade_date, 'exit_date', s.exit_date,
+                'gross', s.gross, 'wealth', a.wealth * coalesce(s.gross, 1D))))),
+        a -> a.trades)""")
+    return spikes.select(*BY, F.posexplode(folded).alias("n", "t")).select(
+        *BY, (F.col("n") + 1).alias("trade_no"), "t.*")
+
+
+def volatility_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade of the spike strategy (252-day holding period) with the wealth it leaves."""
+    return trades(load(spark, data_dir, "market_daily"))
+
+
 def returns_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, year and cohort: count, min, mean and max forward return minus one."""
     rows = signal_table(load(spark, data_dir, "market_daily"))

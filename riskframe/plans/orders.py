@@ -38,15 +38,14 @@ def ticket_checks(df: DataFrame) -> DataFrame:
 
 def assign_order_ids(requests: DataFrame, account: str = "account", order: str = "seq",
                      start: int = 0, out: str = "order_id") -> DataFrame:
-    """Consecutive ids per account in ``order``, from ``start + 1``, over range sections."""
-    numbered = running_totals(requests, [order], by=[account], position="_n")
+    """Consecutive ids per account in ``order``, from ``start + 1``; redelivered copies are dropped."""
+    numbered = running_totals(requests, [order], by=[account], position="_n", distinct=True)
     return numbered.withColumn(out, (F.col("_n") + F.lit(start)).cast("bigint")).drop("_n")
 
 
 def build_tickets(log: DataFrame, start: int = 0) -> DataFrame:
     """Tickets for every distinct Place request, numbered per account from start + 1."""
-    places = distinct_requests(log).filter(F.col("type_name") == PLACE) \
-        .select("seq", "account", *TICKET_FIELDS)
+    places = log.filter(F.col("type_name") == PLACE).select("seq", "account", *TICKET_FIELDS)
     return ticket_checks(assign_order_ids(places, start=start)).select(*TICKET_COLUMNS)
 
 
@@ -74,6 +73,34 @@ def open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_from_tickets(build_tickets(log), log)
 
 
+def answers(messages: DataFrame) -> DataFrame:
+    """Per order_ref: distinct messages, errors, the latest status text and the latest error code."""
+    when = F.struct("ts", "msg_id")
+    status, error = F.col("type_name") == "OrderStatus", F.col("type_name") == "Error"
+    return messages.groupBy("order_ref").agg(
+        F.count(F.lit(1)).alias("n_messages"), F.count_if(error).alias("n_errors"),
+        F.max_by("payload", F.when(status, when)).alias("last_status"),
+        F.max_by("code", F.when(error, when)).alias("last_error_code"))
+
+
+def reconcile_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every accepted order with what the broker said about it: failed and unanswered orders stand out.
+
+    Writes ``orders`` (returned) and ``unmatched``: the messages that refer to
+    no accepted order, or to none at all.
+    """
+    out = job_folder(spark, "reconcile_orders", out_dir)
+    messages = load(spark, data_dir, "broker_messages").dropDuplicates(["msg_id"])
+    accepted = build_tickets(load(spark, data_dir, "order_log")).where("accepted").select("seq", "account", "order_id")
+    found = accepted.join(answers(messages.where("order_ref IS NOT NULL")), F.col("seq") == F.col("order_ref"), "left")
+    orders = write_table(found.select(
+        "seq", "account", "order_id", F.coalesce("n_messages", F.lit(0)).alias("n_messages"),
+        F.coalesce("n_errors", F.lit(0)).alias("n_errors"), "last_status", "last_error_code"), f"{out}/orders")
+    known = orders.select(F.col("seq").alias("order_ref"))
+    write_table(messages.join(known, "order_ref", "left_anti").select(*messages.columns), f"{out}/unmatched")
+    return orders
+
+
 def next_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account: requests, last request seq, next order id and cancel-alls."""
     rows = distinct_requests(load(spark, data_dir, "order_log").select("seq", "account", "type_name"))
@@ -88,9 +115,8 @@ def next_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_gap_exponential(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponential fit to the gaps between an account's requests, and its one-hour tail."""
-    places = distinct_requests(load(spark, data_dir, "order_log")) \
-        .filter(F.col("type_name") == PLACE).select("account", "seq", "ts")
-    prev = with_previous(places, ["ts", "seq"], ["account"], ["ts"])
+    places = load(spark, data_dir, "order_log").filter(F.col("type_name") == PLACE).select("account", "seq", "ts")
+    prev = with_previous(places, ["ts", "seq"], ["account"], ["ts"], distinct=True)
     gaps = prev.filter(F.col("prev_ts").isNotNull()).select(
         "account",
         (F.unix_micros("ts") - F.unix_micros("prev_ts")).cast("double").alias("_gap_us"))

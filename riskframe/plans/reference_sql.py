@@ -9,6 +9,8 @@ DataFrame code.
 
 from __future__ import annotations
 
+from riskframe.sources.tables import SCHEMAS
+
 # Percent text to number: strip '%' and blanks at both ends, accept a plain decimal.
 _PERCENT = (
     "CASE WHEN regexp_full_match(trim({c}, '% '), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
@@ -342,6 +344,24 @@ VOLATILITY_STUDY = SCORED_SERIES_CTE + """, r AS (
 )
 SELECT series_id, cohort, n, geo_mean, sd, (geo_mean - 1) / nullif(sd, 0) AS ratio FROM stats"""
 
+VOLATILITY_TRADES = SCORED_SERIES_CTE.replace("WITH", "WITH RECURSIVE", 1) + """, days AS (
+  SELECT series_id, trade_date, coalesce(score = 50, false) AS signal, row_number() OVER w AS day,
+    CASE WHEN NOT isnan(price) THEN price END AS entry, lead(trade_date, 252) OVER w AS exit_date,
+    lead(CASE WHEN NOT isnan(price) THEN price END, 252) OVER w AS exit
+  FROM scored WINDOW w AS (PARTITION BY series_id ORDER BY trade_date)
+), spikes AS (
+  SELECT *, exit / entry AS gross FROM days WHERE signal AND entry > 0
+), following AS (
+  SELECT a.series_id, a.day, min(b.day) AS next_day
+  FROM spikes a JOIN spikes b ON a.series_id = b.series_id AND b.day >= a.day + 252 GROUP BY a.series_id, a.day
+), chain AS (
+  SELECT series_id, min(day) AS day, 1 AS trade_no FROM spikes GROUP BY series_id
+  UNION ALL SELECT series_id, next_day, trade_no + 1 FROM chain JOIN following USING (series_id, day)
+)
+SELECT series_id, trade_no, trade_date AS entry_date, exit_date, gross,
+  coalesce(product(gross) OVER (PARTITION BY series_id ORDER BY trade_no), 1) AS wealth
+FROM chain JOIN spikes USING (series_id, day)"""
+
 RETURNS_BY_YEAR = SCORED_SERIES_CTE + """, r AS (
   SELECT series_id, CAST(year(trade_date) AS INTEGER) AS year, fwd - 1 AS r, score = 50 AS signal
   FROM scored WHERE score IS NOT NULL AND fwd IS NOT NULL
@@ -382,6 +402,19 @@ FROM tickets t LEFT JOIN cancels c USING (account)
 WHERE t.accepted AND (c.cancel_seq IS NULL OR t.seq > c.cancel_seq)"""
 STREAM_OPEN_ORDERS = OPEN_ORDERS
 
+RECONCILE_ORDERS = _TICKETS + """, m AS (SELECT DISTINCT * FROM broker_messages), counts AS (
+  SELECT order_ref, count(*) AS n_messages, count(*) FILTER (type_name = 'Error') AS n_errors FROM m GROUP BY order_ref
+), latest AS (
+  SELECT order_ref, type_name, payload, code,
+    row_number() OVER (PARTITION BY order_ref, type_name ORDER BY ts DESC, msg_id DESC) AS age FROM m
+)
+SELECT t.seq, t.account, t.order_id, coalesce(c.n_messages, 0) AS n_messages, coalesce(c.n_errors, 0) AS n_errors,
+  s.payload AS last_status, e.code AS last_error_code
+FROM tickets t LEFT JOIN counts c ON c.order_ref = t.seq
+LEFT JOIN latest s ON s.order_ref = t.seq AND s.type_name = 'OrderStatus' AND s.age = 1
+LEFT JOIN latest e ON e.order_ref = t.seq AND e.type_name = 'Error' AND e.age = 1
+WHERE t.accepted"""
+
 NEXT_ORDER_IDS = """
 WITH d AS (SELECT DISTINCT seq, account, type_name FROM order_log)
 SELECT account, CAST(count(*) FILTER (WHERE type_name = 'Place') AS BIGINT) AS n_requests,
@@ -470,6 +503,26 @@ SELECT n, tp, tn, fp, fn, (tp + tn) / nullif(n, 0) AS accuracy, tp / nullif(tp +
 FROM c"""
 
 
+_BOTH_TABLES = [f for f in SCHEMAS["loan_tape"] if f.name in SCHEMAS["loan_applications"].names]
+_GIVEN = "{c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE))"
+_NUMBER_DRIFT = f"""
+SELECT '{{c}}' AS column_name,
+  (SELECT 1 - avg(CAST({_GIVEN} AS INTEGER)) FROM loan_tape) AS null_share_tape,
+  (SELECT 1 - avg(CAST({_GIVEN} AS INTEGER)) FROM loan_applications) AS null_share_new,
+  (SELECT max(abs(a / nullif(sa, 0) - b / nullif(sb, 0))) FROM (
+    SELECT sum(a) OVER (ORDER BY x) AS a, sum(b) OVER (ORDER BY x) AS b, sum(a) OVER () AS sa, sum(b) OVER () AS sb
+    FROM (SELECT {{c}} AS x, 1 AS a, 0 AS b FROM loan_tape WHERE {_GIVEN}
+          UNION ALL SELECT {{c}}, 0, 1 FROM loan_applications WHERE {_GIVEN}))) AS distance"""
+_LEVEL_DRIFT = """
+SELECT '{c}', (SELECT 1 - count({c}) / count(*) FROM loan_tape), (SELECT 1 - count({c}) / count(*) FROM loan_applications),
+  (SELECT sum(abs(a / nullif(sa, 0) - b / nullif(sb, 0))) / 2 FROM (
+    SELECT sum(a) AS a, sum(b) AS b, sum(sum(a)) OVER () AS sa, sum(sum(b)) OVER () AS sb
+    FROM (SELECT {c} AS x, 1 AS a, 0 AS b FROM loan_tape WHERE {c} IS NOT NULL
+          UNION ALL SELECT {c}, 0, 1 FROM loan_applications WHERE {c} IS NOT NULL) GROUP BY x))"""
+APPLICATION_DRIFT = "\nUNION ALL".join(
+    [_NUMBER_DRIFT.format(c=f.name) for f in _BOTH_TABLES if f.dataType.typeName() in ("double", "long")]
+    + [_LEVEL_DRIFT.format(c=c) for c in _CATEGORICALS if c != "loan_status"])
+
 EXPECTED_LOSS_BY_GRADE = f"""
 WITH r AS (
   SELECT loan_id, sum(recovered - coalesce(collection_fee, 0)) AS net

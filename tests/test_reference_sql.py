@@ -9,7 +9,7 @@ import os
 
 import pytest
 
-from riskframe.plans import curves, grade_model, history, market, orders, screening, tape
+from riskframe.plans import curves, grade_model, history, market, orders, screening, tape, validation
 from riskframe.plans.reference_sql import reference_sql
 from riskframe.sources import ingest
 from riskframe.streaming import history as stream_history
@@ -55,11 +55,13 @@ JOBS = {
     "volatility_score": market.volatility_score,
     "volatility_signals": market.volatility_signals,
     "volatility_study": market.volatility_study,
+    "volatility_trades": market.volatility_trades,
     "returns_by_year": market.returns_by_year,
     "order_tickets": orders.order_tickets,
     "stream_order_tickets": stream_orders.stream_order_tickets,
     "open_orders": orders.open_orders,
     "stream_open_orders": stream_orders.stream_open_orders,
+    "reconcile_orders": orders.reconcile_orders,
     "next_order_ids": orders.next_order_ids,
     "order_gap_exponential": orders.order_gap_exponential,
     "route_messages": orders.route_messages,
@@ -69,6 +71,7 @@ JOBS = {
     "first_late_geometric": curves.first_late_geometric,
     "naive_bayes_model": screening.naive_bayes_model,
     "loan_screen": screening.loan_screen,
+    "application_drift": validation.application_drift,
 }
 
 
