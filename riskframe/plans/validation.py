@@ -8,6 +8,7 @@ seen.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from riskframe.plans.base import load
 from riskframe.plans.screening import SCREEN_FEATURES, SCREEN_PRIOR, fit_l2, linear_probability, screen_rows
 from riskframe.plans.tape import TAPE_CATEGORICALS
 
+FITS_AT_ONCE = 4
+
 
 def _null_shares(df: DataFrame, columns: Sequence[str], out: str) -> DataFrame:
     """Share of NULL or NaN per column: one aggregate, then one row per column."""
@@ -139,16 +142,21 @@ def backtest(rows: DataFrame) -> DataFrame:
     """
     sizes = rows.groupBy("issue_year").agg(F.count(F.lit(1)).alias("n"), F.sum("bad").alias("bad")).orderBy(
         "issue_year").collect()
-    seen, bad, tests = 0, 0, []
+    seen, bad, years = 0, 0, []
     for year in sizes:
         if 0 < bad < seen:
-            past = rows.where(F.col("issue_year") < year["issue_year"])
-            grades = {r["grade"]: r["rate"] for r in group_rates(past, "bad", "grade").collect()}
-            scores = {"grade": by_level("grade", grades, bad / seen), **screen_scores(past)}
-            tests.append(rows.where(F.col("issue_year") == year["issue_year"]).select(
-                "issue_year", F.lit(seen).cast("bigint").alias("n_train"), "bad", "profit", "loan_amnt",
-                _stacked(scores)))
+            years.append((year["issue_year"], seen, bad))
         seen, bad = seen + year["n"], bad + year["bad"]
+
+    def score(year: int, n: int, n_bad: int) -> DataFrame:
+        past = rows.where(F.col("issue_year") < year)
+        grades = {r["grade"]: r["rate"] for r in group_rates(past, "bad", "grade").collect()}
+        scores = {"grade": by_level("grade", grades, n_bad / n), **screen_scores(past)}
+        return rows.where(F.col("issue_year") == year).select(
+            "issue_year", F.lit(n).cast("bigint").alias("n_train"), "bad", "profit", "loan_amnt", _stacked(scores))
+
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:  # the years don't depend on each other
+        tests = list(pool.map(lambda year: score(*year), years))
     if not tests:
         tests = [rows.limit(0).select("issue_year", F.lit(0).cast("bigint").alias("n_train"), "bad", "profit",
                                       "loan_amnt", F.lit("").alias("model"), F.lit(0.0).alias("score"))]
