@@ -1,7 +1,7 @@
 """L1 logistic regression paths by IRLS and coordinate descent, many fits per pass.
 
 Every fit minimises ``-loglik / n + penalty * sum_j |b_j|`` over regressors
-standardised to mean 0 and sample sd 1 (intercept unpenalised), the
+standardised to mean 0 and population sd 1 (intercept unpenalised), the
 binomial LASSO of glmnet. An outer step replaces the log-likelihood by its
 quadratic (weighted least-squares) approximation at the current
 coefficients. The approximation's statistics, the weighted Gram matrix
@@ -26,13 +26,11 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from riskframe.models.partials import sum_vectors
+from riskframe.models.partials import PARTIAL, cutter, sum_vectors
 
 ZERO_MARGIN = 1e-7
 MIN_WEIGHT = 1e-5
-_OUT = StructType([StructField("v", ArrayType(DoubleType()))])
 
 
 @dataclass
@@ -57,12 +55,12 @@ class LassoFit:
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
 
 
-def _pass(beta: np.ndarray, held: np.ndarray, k: int):
+def _pass(beta: np.ndarray, held: np.ndarray, mean: np.ndarray, scale: np.ndarray):
     """Per-task Gram matrices, gradients, deviances and row counts of every fit."""
+    cut = cutter()
 
     def run(batches):
         import numpy as np
-        import pandas as pd
 
         m, d = beta.shape
         gram = np.zeros((m, d, d))
@@ -72,7 +70,8 @@ def _pass(beta: np.ndarray, held: np.ndarray, k: int):
         for b in batches:
             if len(b) == 0:
                 continue
-            z = np.column_stack([np.ones(len(b))] + [b[f"_z{i}"].to_numpy(float) for i in range(k)])
+            x = np.column_stack([b[f"_x{i}"].to_numpy(float) for i in range(len(mean))])
+            z = np.column_stack([np.ones(len(b)), (x - mean) / scale])
             y = b["_y"].to_numpy(float)[:, None]
             train = b["_f"].to_numpy()[:, None] != held[None, :]
             eta = z @ beta.T
@@ -87,8 +86,7 @@ def _pass(beta: np.ndarray, held: np.ndarray, k: int):
             dev_out += 2.0 * (loss * ~train).sum(axis=0)
             n_in += train.sum(axis=0)
             n_out += (~train).sum(axis=0)
-        flat = np.concatenate([gram.ravel(), grad.ravel(), dev_in, dev_out, n_in, n_out])
-        yield pd.DataFrame({"v": [flat.tolist()]})
+        yield cut(np.concatenate([gram.ravel(), grad.ravel(), dev_in, dev_out, n_in, n_out]))
 
     return run
 
@@ -118,7 +116,7 @@ def _coordinate_descent(gram: np.ndarray, c: np.ndarray, pen: np.ndarray, beta:
             new = np.where(diag[:, j] > 0, r / safe[:, j], 0.0)
             delta = new - beta[:, j]
             if np.any(delta != 0.0):
-                fitted += gram[:, :, j] * delta[:, None]
+                fitted += gram[:, j] * delta[:, None]
                 beta[:, j] = new
                 moved = max(moved, float(np.max(diag[:, j] * delta * delta * per_row)))
         if moved < tol:
@@ -127,9 +125,9 @@ def _coordinate_descent(gram: np.ndarray, c: np.ndarray, pen: np.ndarray, beta:
 
 
 def standardisation(df: DataFrame, names: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Means and sample standard deviations of the regressors (one aggregate)."""
+    """Means and population standard deviations of the regressors (one aggregate)."""
     stats = df.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(names)],
-                   *[F.stddev_samp(c).alias(f"s{i}") for i, c in enumerate(names)]).first()
+                   *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(names)]).first()
     mean = np.array([stats[f"m{i}"] or 0.0 for i in range(len(names))])
     sd = np.array([stats[f"s{i}"] or 0.0 for i in range(len(names))])
     return mean, sd
@@ -141,44 +139,41 @@ def fit_lasso_logits(df: DataFrame, label: str, names: Sequence[str], fits: Sequ
 
     Rows must have no NULL regressor. ``fold`` names an integer column; rows
     of a fit's held-out fold are left out of its training and give its
-    held-out deviance (``-2 * loglik``, summed).
+    held-out deviance (``-2 * loglik``, summed). Every step reads ``df`` once,
+    so persist it first.
     """
     names = list(names)
-    k, d, m = len(names), len(names) + 1, len(fits)
+    d, m = len(names) + 1, len(fits)
     mean, sd = standardisation(df, names)
-    scale = np.where(sd > 0, sd, 1.0)
+    scale = np.where(sd > 0, sd, np.inf)  # a constant regressor never enters
     fold_col = F.col(fold).cast("long") if fold else F.lit(-2).cast("long")
-    data = df.select(*[F.when(F.lit(sd[i] > 0), (F.col(c).cast("double") - F.lit(mean[i])) / F.lit(scale[i]))
-                       .otherwise(F.lit(0.0)).alias(f"_z{i}") for i, c in enumerate(names)],
-                     F.col(label).cast("double").alias("_y"), fold_col.alias("_f")).persist()
+    data = df.select(*[F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(names)],
+                     F.col(label).cast("double").alias("_y"), fold_col.alias("_f"))
     held = np.array([h for h, _ in fits], dtype=np.int64)
     pens = np.array([p for _, p in fits], dtype=float)
     beta = np.zeros((m, d))
     size = m * d * d + m * d + 4 * m
     converged = np.zeros(m, dtype=bool)
     last_change = float("inf")
-    try:
-        for step in range(max_iter + 1):
-            flat = sum_vectors(data.mapInPandas(_pass(beta.copy(), held, k), _OUT), size)
-            gram = flat[:m * d * d].reshape(m, d, d)
-            grad = flat[m * d * d:m * d * d + m * d].reshape(m, d)
-            dev_in, dev_out, n_in, n_out = flat[m * d * d + m * d:].reshape(4, m)
-            if converged.all() or step == max_iter:
-                break
-            c = np.einsum("mij,mj->mi", gram, beta) + grad
-            # Early quadratic approximations are solved loosely, later ones
-            # more tightly as the outer steps shrink.
-            inner_tol = max(tol * 1e-2, min(1e-8, last_change * 1e-2))
-            new = _coordinate_descent(gram, c, pens * n_in, beta, n_in, tol=inner_tol)
-            # Converged when no coefficient's move changes the objective by
-            # more than ``tol`` per training row (as in the inner loop).
-            diag = np.einsum("mjj->mj", gram)
-            change = np.max(diag * (new - beta) ** 2, axis=1) / np.maximum(n_in, 1.0)
-            converged = change <= tol
-            last_change = float(np.max(change))
-            beta = new
-    finally:
-        data.unpersist()
+    for step in range(max_iter + 1):
+        flat = sum_vectors(data.mapInPandas(_pass(beta.copy(), held, mean, scale), PARTIAL), size)
+        gram = flat[:m * d * d].reshape(m, d, d)
+        grad = flat[m * d * d:m * d * d + m * d].reshape(m, d)
+        dev_in, dev_out, n_in, n_out = flat[m * d * d + m * d:].reshape(4, m)
+        if converged.all() or step == max_iter:
+            break
+        c = np.einsum("mij,mj->mi", gram, beta) + grad
+        # Early quadratic approximations are solved loosely, later ones
+        # more tightly as the outer steps shrink.
+        inner_tol = max(tol * 1e-2, min(1e-8, last_change * 1e-2))
+        new = _coordinate_descent(gram, c, pens * n_in, beta, n_in, tol=inner_tol)
+        # Converged when no coefficient's move changes the objective by
+        # more than ``tol`` per training row (as in the inner loop).
+        diag = np.einsum("mjj->mj", gram)
+        change = np.max(diag * (new - beta) ** 2, axis=1) / np.maximum(n_in, 1.0)
+        converged = change <= tol
+        last_change = float(np.max(change))
+        beta = new
     if not converged.all():
         raise RuntimeError(f"{int((~converged).sum())} of {m} fits did not converge in {max_iter} steps")
     out = []

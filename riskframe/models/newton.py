@@ -21,9 +21,8 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from riskframe.models.partials import sum_vectors
+from riskframe.models.partials import PARTIAL, cutter, sum_vectors
 
 
 class SeparationError(RuntimeError):
@@ -31,7 +30,6 @@ class SeparationError(RuntimeError):
 
 
 SETTLED_STEPS = 8
-_PARTIAL = StructType([StructField("v", ArrayType(DoubleType()))])
 
 
 class ConvergenceError(RuntimeError):
@@ -40,10 +38,10 @@ class ConvergenceError(RuntimeError):
 
 def _partials(w: np.ndarray, k: int):
     """Per-partition gradient, Hessian and row count; all merge by addition."""
+    cut = cutter()
 
     def run(batches):
         import numpy as np
-        import pandas as pd
 
         d = k + 1
         g = np.zeros(d)
@@ -59,8 +57,7 @@ def _partials(w: np.ndarray, k: int):
             g += x.T @ (p - y)
             h += x.T @ (x * (p * (1.0 - p))[:, None])
             rows += len(b)
-        flat = np.concatenate([g, h.ravel(), [float(rows)]])
-        yield pd.DataFrame({"v": [flat.tolist()]})
+        yield cut(np.concatenate([g, h.ravel(), [float(rows)]]))
 
     return run
 
@@ -98,7 +95,7 @@ def newton_logit_fit(df: DataFrame, label: str, features: Sequence[str], l2: flo
         w = np.zeros(d)
         last = np.inf
         for number in range(max_iter):
-            flat = sum_vectors(data.mapInPandas(_partials(w.copy(), k), _PARTIAL), d + d * d + 1)
+            flat = sum_vectors(data.mapInPandas(_partials(w.copy(), k), PARTIAL), d + d * d + 1)
             g = flat[:d].copy()
             h = flat[d:d + d * d].reshape(d, d).copy()
             rows = int(round(flat[-1]))

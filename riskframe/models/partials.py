@@ -2,13 +2,15 @@
 
 Distributed solvers here emit one vector of partial sums per task. An
 aggregate without grouping would merge every task's vector in one final
-task; instead each vector is cut into fixed-size chunks and the chunks are
-summed as separate groups, so the merge is spread over many tasks and only
-the total reaches the driver.
+task; instead each task cuts its vector into pieces of fixed size, and each
+piece is summed as a group of its own. The merge is spread over many tasks
+and only the total reaches the driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
@@ -16,21 +18,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHUNK = 2048
+PARTIAL = "piece bigint, v array<double>"
+
+
+def cutter() -> Callable:
+    """The function by which a task turns its vector into rows of ``PARTIAL``.
+
+    A nested function travels with the task's code, so executors need not
+    have this package.
+    """
+    size = CHUNK
+
+    def cut(vector):
+        import pandas as pd
+
+        starts = range(0, len(vector), size)
+        return pd.DataFrame({"piece": list(starts), "v": [vector[i:i + size].tolist() for i in starts]})
+
+    return cut
 
 
-def sum_vectors(parts: DataFrame, size: int, column: str = "v") -> np.ndarray:
-    """Sum the array column ``column`` (``size`` doubles per row) over all rows."""
-    chunks = max(1, (size + CHUNK - 1) // CHUNK)
-    pieces = parts.select(F.posexplode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("_c", "_start"),
-                          column)
-    pieces = pieces.select("_c", array_to_vector(
-        F.slice(column, F.col("_start") * CHUNK + 1, CHUNK)).alias("_piece"))
-    summed = pieces.groupBy("_c").agg(Summarizer.sum(F.col("_piece")).alias("s")).collect()
+def sum_vectors(parts: DataFrame, size: int) -> np.ndarray:
+    """Sum the tasks' vectors of ``size`` doubles, given as rows of ``PARTIAL``."""
+    summed = parts.groupBy("piece").agg(Summarizer.sum(array_to_vector("v")).alias("s")).collect()
     out = np.zeros(size)
     for r in summed:
-        if r["s"] is None:
-            continue
-        start = r["_c"] * CHUNK
-        piece = r["s"].toArray()
-        out[start:start + len(piece)] = piece
+        values = r["s"].toArray()
+        out[r["piece"]:r["piece"] + len(values)] = values
     return out

@@ -108,13 +108,16 @@ def roc_curve(df: DataFrame, label: str, score: str, ties: str = "group",
 
 
 def lift_table(df: DataFrame, label: str, score: str, key: str, n: int = 10,
-               num_sections: int | None = None) -> DataFrame:
-    """Equal-count buckets by ascending (score, key): size, bad count, rate and lift."""
-    ranked = running_totals(df.select(key, score, F.col(label).cast("long").alias("_y")),
-                            [F.col(score).asc(), F.col(key).asc()], sums={"_cy": F.col("_y")},
+               num_sections: int | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Equal-count buckets by ascending (score, key): size, bad count, rate and lift.
+
+    With ``by`` (such as a column that names the model), each group has its own buckets.
+    """
+    ranked = running_totals(df.select(*by, key, score, F.col(label).cast("long").alias("_y")),
+                            [F.col(score).asc(), F.col(key).asc()], by=by, sums={"_cy": F.col("_y")},
                             num_sections=num_sections, totals=True)
     bucketed = ranked.withColumn("bucket", ntile_of(F.col("position"), F.col("position_total"), n))
-    out = bucketed.groupBy("bucket").agg(
+    out = bucketed.groupBy(*by, "bucket").agg(
         F.count(F.lit(1)).alias("n"), F.sum("_y").cast("bigint").alias("n_bad"),
         F.first("position_total").alias("_rows"), F.first("_cy_total").alias("_bad"))
     out = out.withColumn("default_rate", safe_div("n_bad", "n"))

@@ -41,6 +41,21 @@ HOME_OWNERSHIP_RECODE = {"ANY": "MORTGAGE"}
 VERIFICATION_RECODE = {"Source Verified": "Verified"}
 
 
+def model_features(rows: DataFrame) -> DataFrame:
+    """Merged levels, flags, filled gaps and credit ratios, alike for loans and applications."""
+    rows = recode(rows, "home_ownership", HOME_OWNERSHIP_RECODE)
+    rows = recode(rows, "verification_status", VERIFICATION_RECODE)
+    rows = rows.withColumns({
+        "emp_flag": category_flag("emp_length", "n/a"),
+        "purpose_flag": category_flag("purpose", "other"),
+        "bc75_flag": threshold_flag("percent_bc_gt_75", 99),
+        "joint_inc_present": presence_flag("annual_inc_joint"),
+        "joint_dti_present": presence_flag("dti_joint"),
+    })
+    rows = fill_missing(rows, {"bc_open_to_buy": 0.0, "bc_util": 0.0})
+    return feat.credit_ratios(rows)
+
+
 def prepare_features(tape: DataFrame, edges: tuple | None = None,
                      with_bins: bool = True) -> tuple[DataFrame, tuple | None]:
     """Labelled feature table from the raw tape, keeping every raw column too.
@@ -65,17 +80,7 @@ def prepare_features(tape: DataFrame, edges: tuple | None = None,
     kept = t.filter(F.col("dti").isNotNull() & F.col("revol_util").isNotNull()
                     & F.col("num_rev_accts").isNotNull() & is_known_status("loan_status"))
     kept = kept.withColumn("defaulted", delinquent_label("loan_status"))
-    kept = recode(kept, "home_ownership", HOME_OWNERSHIP_RECODE)
-    kept = recode(kept, "verification_status", VERIFICATION_RECODE)
-    kept = kept.withColumns({
-        "emp_flag": category_flag("emp_length", "n/a"),
-        "purpose_flag": category_flag("purpose", "other"),
-        "bc75_flag": threshold_flag("percent_bc_gt_75", 99),
-        "joint_inc_present": presence_flag("annual_inc_joint"),
-        "joint_dti_present": presence_flag("dti_joint"),
-    })
-    kept = fill_missing(kept, {"bc_open_to_buy": 0.0, "bc_util": 0.0})
-    kept = feat.credit_ratios(kept)
+    kept = model_features(kept)
     if with_bins:
         kept, edges = feat.equal_width_bins(kept, "earliest_cr_line", out="cr_bin", edges=edges)
     return kept, edges

@@ -49,6 +49,7 @@ STATE_SCHEMA = StructType([StructField("last_seq", LongType()), StructField("iss
 
 def _numberer(start: int):
     """The per-account state function: number new Place rows, mark cancels and late rows."""
+    names = EVENT_SCHEMA.fieldNames()
 
     def number(key, batches, state):
         import pandas as pd
@@ -61,31 +62,18 @@ def _numberer(start: int):
         frames = [b for b in batches if len(b)]
         if not frames:
             return
-        rows = pd.concat(frames).drop_duplicates("seq").sort_values("seq")
-        out = []
-        for r in rows.itertuples(index=False):
-            seq = int(r.seq)
-            late = last_seq is not None and seq <= last_seq
-            rec = {"seq": seq, "account": account, "late": late, "order_id": None}
-            for f in TICKET_FIELDS:
-                v = getattr(r, f)
-                rec[f] = None if pd.isna(v) else v
-            if r.type_name == CANCEL_ALL:
-                rec["kind"] = "cancel"
-                if not late:
-                    last_cancel = seq if last_cancel is None else max(last_cancel, seq)
-            else:
-                rec["kind"] = "order"
-                if not late:
-                    issued += 1
-                    rec["order_id"] = issued
-            if not late:
-                last_seq = seq
-            out.append(rec)
-        state.update((last_seq, issued, last_cancel))
-        frame = pd.DataFrame(out, columns=EVENT_SCHEMA.fieldNames())
-        frame["quantity"] = frame["quantity"].astype("Int64")
-        yield frame
+        rows = pd.concat(frames).drop_duplicates("seq").sort_values("seq", ignore_index=True)
+        late = rows["seq"] <= last_seq if last_seq is not None else rows["seq"].isna()
+        cancel = rows["type_name"] == CANCEL_ALL
+        new = ~late & ~cancel
+        cancels = rows.loc[cancel & ~late, "seq"]
+        frame = rows.assign(
+            kind=cancel.map({True: "cancel", False: "order"}), account=account, late=late,
+            order_id=(issued + new.cumsum()).astype("Int64").where(new), quantity=rows["quantity"].astype("Int64"))
+        top = int(rows["seq"].iloc[-1])
+        state.update((top if last_seq is None else max(top, last_seq), issued + int(new.sum()),
+                      int(cancels.iloc[-1]) if len(cancels) else last_cancel))
+        yield frame[names]
 
     return number
 
@@ -146,7 +134,7 @@ def stream_open_orders(spark: SparkSession, data_dir: str, out_dir: str | None =
     def merge(batch: DataFrame, batch_id: int) -> None:
         import uuid
 
-        session = batch.sparkSession
+        session = batch.persist().sparkSession  # used twice; the stateful step must run once
         orders = batch.filter((F.col("kind") == "order") & F.col("accepted")).select(*OPEN_ORDER_COLUMNS)
         cancels = batch.filter(F.col("kind") == "cancel").groupBy("account") \
             .agg(F.max("seq").alias("_cancel"))
@@ -155,6 +143,7 @@ def stream_open_orders(spark: SparkSession, data_dir: str, out_dir: str | None =
         rows = rows.dropDuplicates(["seq"]).join(cancels, "account", "left")
         kept = rows.filter(F.col("_cancel").isNull() | (F.col("seq") > F.col("_cancel")))
         kept.select(*OPEN_ORDER_COLUMNS).write.parquet(f"{table}/v{batch_id:012d}-{uuid.uuid4().hex}")
+        batch.unpersist()
 
     query = (events.writeStream.outputMode("append").foreachBatch(merge)
              .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())

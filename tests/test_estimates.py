@@ -48,7 +48,7 @@ def test_too_few_steps_are_an_error_of_their_own(spark, sample):
 
 def test_slopes_at_the_largest_penalty_are_exactly_zero(spark, sample):
     x, y = sample
-    score = abs(np.mean((x - x.mean()) / x.std(ddof=1) * (y - y.mean())))
+    score = abs(np.mean((x - x.mean()) / x.std() * (y - y.mean())))
     (fit,) = fit_lasso_logits(_frame(spark, x, y), "y", ["x"], [(-1, score)])
     assert fit.coefficients.tolist() == [0.0]
 

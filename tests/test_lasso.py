@@ -23,7 +23,7 @@ def _data(n=600, seed=11):
 
 def _kkt(x, y, intercept, coef, penalty):
     """Largest violation of the LASSO optimality conditions on standardised regressors."""
-    mean, sd = x.mean(axis=0), x.std(axis=0, ddof=1)
+    mean, sd = x.mean(axis=0), x.std(axis=0)
     p = 1 / (1 + np.exp(-(intercept + x @ coef)))
     worst = abs(np.mean(y - p))
     for j in range(x.shape[1]):
@@ -53,7 +53,7 @@ def test_whole_data_fits_meet_optimality(spark, penalty):
     xs, ys = x[keep], y[keep]
     assert whole.train_rows == len(y) and cv.train_rows == int(keep.sum())
     # Standardisation uses the whole design's moments, so check against those.
-    mean, sd = x.mean(axis=0), x.std(axis=0, ddof=1)
+    mean, sd = x.mean(axis=0), x.std(axis=0)
     p = 1 / (1 + np.exp(-(cv.intercept + xs @ cv.coefficients)))
     assert abs(np.mean(ys - p)) < 1e-7
     for j in range(x.shape[1]):

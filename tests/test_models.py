@@ -8,6 +8,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from riskframe.plans import default_models, grade_model, screening
 
@@ -234,6 +235,34 @@ def test_compare_default_models(spark, sf0001):
         assert grp.tpr.iloc[-1] == pytest.approx(1.0) and grp.fpr.iloc[-1] == pytest.approx(1.0)
 
 
+def test_application_scores_follow_the_saved_model(spark, sf001, tmp_path):
+    out = default_models.score_applications_lasso(spark, sf001, str(tmp_path)).toPandas().set_index("app_id")
+    model = spark.read.parquet(f"{tmp_path}/model").toPandas().set_index("term")
+    apps = pd.read_parquet(f"{sf001}/loan_applications.parquet").set_index("app_id")
+    assert len(out) == len(apps) and out.penalty.nunique() == 1
+    assert out.p_default[apps.dti.isna() | apps.mort_acc.isna()].isna().all()
+    numbers = [t for t in model.index if t in apps.columns and t != "revol_util"]
+    score = model.estimate["intercept"] + (apps[numbers].astype(float) * model.estimate[numbers]).sum(axis=1)
+    for grade in "ABCDEFG":
+        score += (apps.grade == grade) * model.estimate.get(f"grade_{grade}", 0.0)
+    others = model.estimate.drop(["intercept", *numbers, *[t for t in model.index if t.startswith("grade_")]])
+    if (others == 0).all():
+        scored = out.p_default.notna()
+        assert np.allclose(out.p_default[scored], 1 / (1 + np.exp(-score[scored])))
+
+
+def test_lift_ranks_the_same_loans_for_every_model(spark):
+    loans = spark.createDataFrame([(i, i % 3 == 0, i / 100, -i / 100) for i in range(1, 48)],
+                                  "loan_id long, defaulted boolean, a double, b double").withColumn(
+        "defaulted", F.col("defaulted").cast("int"))
+    out = default_models.lift_by_model(loans, {"up": F.col("a"), "down": F.col("b")}).toPandas()
+    for model, order in (("up", range(1, 48)), ("down", range(47, 0, -1))):
+        rows = out[out.model == model].sort_values("bucket")
+        parts = np.array_split(np.array(order), 10)
+        assert list(rows.n) == [len(p) for p in parts]
+        assert list(rows.n_bad) == [int((p % 3 == 0).sum()) for p in parts]
+
+
 def test_forest_recovers_grade_ordering(spark, sf001):
     out = default_models.forest_default_model(spark, sf001).toPandas()
     assert len(out) == len(_labelled(sf001))
