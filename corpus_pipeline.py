@@ -22,10 +22,17 @@ from riskframe.session import run_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the learned quality rules reject."""
-    judged = judge_documents(docs, read_corpus(spark, data_dir, "labels"), run_folder(spark, "pipeline_rules"))
-    rejected = judged.where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["doc_id"]), "left_anti")
+    """Drop the documents that the learned quality rules reject.
+
+    A verdict holds for one text, so other texts without a doc_id, or with the same one, stay.
+    """
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    judged = judge_documents(docs.select("doc_id", "text", digest.alias("text_sha256")),
+                             read_corpus(spark, data_dir, "labels"), run_folder(spark, "pipeline_rules"),
+                             ["doc_id", "text_sha256"])
+    rejected = judged.where(~F.col("kept")).select("doc_id", "text_sha256").distinct()
+    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["doc_id"])
+                     & (digest == rejected["text_sha256"]), "left_anti")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ chosen by a hash of their ids; the rules then judge every document.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -164,9 +165,10 @@ def judge(statistics: DataFrame, rules: list[Rule]) -> DataFrame:
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull()).drop(*FEATURES)
 
 
-def judge_documents(docs: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
-    """Statistics and verdict of every document; the texts are read once."""
-    statistics = write_table(text_statistics(docs), f"{folder}/statistics")
+def judge_documents(docs: DataFrame, labels: DataFrame, folder: str,
+                    keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Columns ``keys`` (doc_id among them), statistics and verdict of every document; the texts are read once."""
+    statistics = write_table(text_statistics(docs, keys), f"{folder}/statistics")
     return judge(statistics, labelled_rules(statistics, labels))
 
 

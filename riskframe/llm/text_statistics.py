@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -67,14 +69,14 @@ def describe(texts: list[bytes], memory: WordHashes, windows: Windows) -> dict[s
     }
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """doc_id and ``COUNTS`` of every document; a NULL text has none of anything."""
+def text_statistics(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keys`` and ``COUNTS`` of every document; a NULL text has none of anything."""
     def work(batches):
         memory, windows = WordHashes(), Windows()
         for batch in batches:
             found = describe(utf8(batch.column("text")), memory, windows)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(found[c], pa.int64()) for c in COUNTS)], ["doc_id", *COUNTS])
+                [*map(batch.column, keys), *(pa.array(found[c], pa.int64()) for c in COUNTS)], [*keys, *COUNTS])
 
-    return map_texts(docs.select("doc_id", "text"), work,
-                     "doc_id bigint, " + ", ".join(f"{c} bigint" for c in COUNTS))
+    types = [f"{k} {docs.schema[k].dataType.simpleString()}" for k in keys] + [f"{c} bigint" for c in COUNTS]
+    return map_texts(docs.select(*keys, "text"), work, ", ".join(types))
