@@ -41,10 +41,24 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_similar_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, the one with the smallest doc_id."""
-    groups = similar_groups(docs, run_folder(spark, "pipeline_similar"))
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near copies, the one with the smallest doc_id.
+
+    A missing doc_id comes after all others. If ids are missing or repeated, a
+    hash of id and text names the documents; exact copies are gone by then.
+    """
+    unclear = docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1")
+    named = unclear.isEmpty()
+    name = F.col("doc_id") if named else F.xxhash64("doc_id", "text")
+    groups = similar_groups(docs.select(name.alias("doc_id"), "text"), run_folder(spark, "pipeline_similar"))
+    if named:
+        copies = groups.where("doc_id != component_id")
+    else:
+        order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", name.alias("name"))
+        first = (groups.join(docs.select(name.alias("doc_id"), order.alias("order")), "doc_id")
+                 .groupBy("component_id").agg(F.min("order")["name"].alias("doc_id")))
+        copies = groups.join(first, "doc_id", "left_anti")
+    copies = copies.select(F.col("doc_id").alias("copy")).distinct()
+    return docs.join(copies.hint("merge"), name == F.col("copy"), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

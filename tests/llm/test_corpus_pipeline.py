@@ -25,3 +25,17 @@ def test_quality_stage_drops_only_rejected_texts(spark, tmp_path):
     kept = corpus_pipeline.apply_quality_rules(spark, docs, str(tmp_path))
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(good, key=str)
+
+
+def test_similar_stage_keeps_one_near_copy_whatever_the_ids(spark):
+    near = lambda seed, word: f"{prose(seed)} {word}"
+    docs = spark.createDataFrame(
+        [(None, near(1, w), "a") for w in "bcd"]  # a group without ids
+        + [(None, near(2, "b"), "a"), (9, near(2, "c"), "a"), (4, near(2, "d"), "a")]
+        + [(4, prose(3), "a"), (4, prose(4), "a"), (None, prose(5), "a"), (None, "", "a")], SCHEMA)
+    kept = corpus_pipeline.drop_similar_documents(spark, docs, "")
+    assert kept.columns == docs.columns
+    rows = [(r["doc_id"], r["text"]) for r in kept.collect()]
+    alone = [(4, near(2, "d")), (4, prose(3)), (4, prose(4)), (None, prose(5)), (None, "")]
+    assert len(rows) == 6 and set(alone) < set(rows)
+    assert len({(None, near(1, w)) for w in "bcd"} & set(rows)) == 1
