@@ -26,8 +26,8 @@ WEIGHTS = (5, 2, 1)
 MOST_EPOCHS = 3
 
 
-def _seeded(seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), "doc_id")
+def _seeded(seed: int, name: Column | str = "doc_id") -> Column:
+    return F.xxhash64(F.lit(seed), name)
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -107,15 +107,17 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
 
     Documents stay whole: the last one of a source's extra part comes along
     if at least half of it is due. Documents without words are left out only
-    if their source is.
+    if their source is. Different texts are chosen one by one, even if their
+    ids are missing or equal; rows equal in both are taken alike.
     """
-    taken = words_taken(document_sizes(docs), weights, most_epochs, seed)
+    name = F.xxhash64("doc_id", "text")
+    taken = words_taken(document_sizes(docs.withColumn("doc_id", name)), weights, most_epochs, seed)
     whole = F.floor(F.try_divide("target", "source_size"))
     extra = F.col("taken") - whole * F.col("size")
     repeats = cut_lineage(taken.groupBy("source").agg(
         F.max(F.coalesce(whole, F.lit(1))).cast("int").alias("whole"),
         F.max(F.when((extra > 0) & (extra * 2 >= F.col("size")), F.col("_key"))).alias("last_key")))
-    times = F.col("r.whole") + F.coalesce((_seeded(seed) <= F.col("r.last_key")).cast("int"), F.lit(0))
+    times = F.col("r.whole") + F.coalesce((_seeded(seed, name) <= F.col("r.last_key")).cast("int"), F.lit(0))
     names = [F.col(f"d.`{c}`") for c in docs.columns]
     return (docs.alias("d")
             .join(repeats.alias("r"), F.col("d.source").eqNullSafe(F.col("r.source")))

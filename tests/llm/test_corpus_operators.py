@@ -162,6 +162,14 @@ def test_mix_meets_targets_and_repeats_itself(docs, empty):
     assert mixing.mix_documents(empty).count() == 0
 
 
+def test_mix_takes_part_of_a_source_without_ids(spark):
+    rows = [(None, f"ten words of text {i} " + "w " * 5, "a") for i in range(100)]
+    rows += [(i % 3, f"ten words of text {i} " + "w " * 5, "b") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    taken = Counter(r["source"] for r in mixing.mix_documents(docs, weights=(1, 4)).collect())
+    assert taken == {"a": 40, "b": 160}
+
+
 def test_packing_places_every_id_once(docs, empty, tmp_path):
     got, ids = defaultdict(dict), WordIds(vocabulary_file())
     rows = packing.pack_documents(docs, f"{tmp_path}/a", vocabulary_file(), capacity=512).collect()
