@@ -7,13 +7,15 @@ only the lengths matter, so the search runs on a table of length -> count.
 
 Best fit gives the first solution. If it misses the lower bound, a branch and
 bound takes the largest remaining piece and tries the undominated ways to
-fill up its sequence, fullest first. A branch ends as soon as its waste shows
-that it can't need fewer sequences than the best solution so far.
+fill up its sequence with any number of pieces, fullest first. A branch ends
+as soon as its waste shows that it can't need fewer sequences than the best
+solution so far. Only the number of steps ends the search early.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,8 @@ from riskframe.session import run_folder, ship_package
 
 CAPACITY = 4096
 GROUP_PIECES = 40_000
-SEARCH_STEPS = 20_000
+SEARCH_STEPS = 200_000
+STARTS = (0.0, 0.75, 1.0)
 PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
@@ -67,97 +70,170 @@ def lower_bound(counts: np.ndarray, capacity: int) -> int:
     return least
 
 
-def fillings(counts: np.ndarray, room: int, present: int) -> list[tuple[int, ...]]:
-    """Undominated ways to fill ``room`` with up to two more pieces, fullest first.
+def reachable(counts: np.ndarray, capacity: int) -> list[int]:
+    """For every length l, a number whose bit s is set if pieces of at most l can add up to s."""
+    sums, found = 1, [1]
+    for length in range(1, capacity + 1):
+        rest, some = min(int(counts[length]), capacity // length), 1
+        while rest:  # 1, 2, 4, ... pieces at once give every number of them
+            some = min(some, rest)
+            sums |= sums << some * length
+            rest, some = rest - some, 2 * some
+        sums &= (2 << capacity) - 1
+        found.append(sums)
+    return found
 
-    ``present`` has bit l set if a piece of length l is left. For each first
-    piece only the longest fitting second one matters: a shorter one could be
-    exchanged for it.
-    """
-    longest = lambda most: (present & ((2 << most) - 1)).bit_length() - 1 if most > 0 else -1
-    first = longest(room)
-    if first < 1:
-        return [()]
-    found = [(first,)] if longest(room - first) < 1 else []
-    while first >= 1 and 2 * first >= room - first and len(found) < 16:
-        second = longest(min(room - first, first))
-        if second == first and counts[first] < 2:
-            second = longest(min(room - first, first - 1))
-        if second >= 1:
-            found.append((first, second))
-        first = longest(first - 1)
-    return sorted(set(found), key=lambda f: (-sum(f), len(f))) or [(longest(room),)]
-
-
-def bin_completion(counts: np.ndarray, capacity: int, incumbent: list[list[int]],
-                   steps: int = SEARCH_STEPS) -> list[list[int]]:
-    """Look for a packing with fewer sequences than ``incumbent``; returns the best one found.
 
-    ``steps`` bounds the sequences tried, so the time is bounded too.
+def dominated(filling: list[int], slack: int, left: int) -> bool:
+    """Whether a piece left over could take the place of several pieces, of a shorter one, or of none.
+
+    What it replaces would fit wherever that piece goes otherwise, so the
+    filling need not be tried. ``left`` has bit l set if a piece of length l
+    is left over.
     """
-    counts, total = counts.copy(), int((counts * np.arange(len(counts))).sum())
-    least, best = lower_bound(counts, capacity), incumbent
-    present = sum(1 << int(length) for length in np.flatnonzero(counts))
-    path: list[list[int]] = []
-    open_branches: list[list[list[int]]] = []
-    waste, forward = 0, True
+    one = several = 0  # sums of one piece, and of more
+    for length in filling:
+        several |= (several | one) << length
+        one |= 1 << length
+    longer, width = (1 | one | several) << 1 if slack else 0, 1
+    while width < slack:
+        more = min(width, slack - width)
+        longer |= longer << more
+        width += more
+    return bool(left & (several | longer))
+
+
+class Search:
+    """The pieces not placed yet, and the steps left to place them."""
+
+    def __init__(self, counts: np.ndarray, capacity: int, steps: int, start: float) -> None:
+        self.counts, self.reach = counts.tolist(), reachable(counts, capacity)
+        self.steps, self.start = steps, start
+        self.present = sum(1 << int(length) for length in np.flatnonzero(counts))  # bit l: a piece of length l
+        self.mirrored = sum(1 << capacity - int(length) for length in np.flatnonzero(counts))
+        self.capacity, self.total = capacity, int((counts * np.arange(len(counts))).sum())
+
+    def take(self, pieces: list[int]) -> None:
+        for length in pieces:
+            self.counts[length] -= 1
+            if not self.counts[length]:
+                self.present ^= 1 << length
+                self.mirrored ^= 1 << self.capacity - length
+        self.total -= sum(pieces)
 
-    def take(pieces: list[int], sign: int) -> None:
-        nonlocal present
+    def put_back(self, pieces: list[int]) -> None:
         for length in pieces:
-            counts[length] -= sign
-            if counts[length] == (0 if sign > 0 else 1):
-                present ^= 1 << length
+            if not self.counts[length]:
+                self.present ^= 1 << length
+                self.mirrored ^= 1 << self.capacity - length
+            self.counts[length] += 1
+        self.total += sum(pieces)
+
+    def next_pieces(self, present: int, rest: int, most: int) -> Iterator[int]:
+        """Lengths up to ``most`` that can start to fill ``rest``: from ``start`` upwards, then the shorter ones."""
+        present &= (2 << min(rest, most)) - 1
+        longest = present.bit_length() - 1
+        if longest < 1 or not self.reach[longest] >> rest & 1:
+            return
+        share = -(-rest // -(-rest // longest))
+        share += int((longest + 1 - share) * self.start)
+        shortest = (present & -present).bit_length() - 1
+        # One piece is all of the rest, or another one completes it, or there is room for two more.
+        present &= 1 << rest | self.mirrored >> (self.capacity - rest) | (1 << max(0, rest - 2 * shortest + 1)) - 1
+        above, below = present >> share, present & ((1 << share) - 1)
+        while (above or below) and self.steps > 0:
+            self.steps -= 1
+            if above:
+                length = share + (above & -above).bit_length() - 1
+                above &= above - 1
+            else:
+                length = below.bit_length() - 1
+                below ^= 1 << length
+            if self.reach[length] >> (rest - length) & 1:
+                yield length
+
+    def fillings(self, room: int, least: int) -> Iterator[list[int]]:
+        """Undominated ways to fill ``room`` with at least ``least``, fullest first.
+
+        Pieces must be back in place whenever the next way is asked for.
+        """
+        counts, present = self.counts, self.present
+        goals = self.reach[max(0, present.bit_length() - 1)] & ((2 << min(room, self.total)) - 1)
+        while self.steps > 0 and (goal := goals.bit_length() - 1) >= max(least, 0):
+            goals ^= 1 << goal
+            self.steps -= 1
+            filling, rest, left = [], goal, present  # pieces are chosen in falling order
+            open_choices = [self.next_pieces(present, goal, goal)]
+            while open_choices:
+                if not rest and not dominated(filling, room - goal, left):
+                    yield filling
+                length = next(open_choices[-1], None)
+                if length is not None:
+                    filling.append(length)
+                    rest -= length
+                    if filling.count(length) == counts[length]:
+                        left ^= 1 << length
+                    open_choices.append(self.next_pieces(left, rest, length))
+                else:
+                    open_choices.pop()
+                    if filling:
+                        length = filling.pop()
+                        rest += length
+                        left |= 1 << length
+
+
+def bin_completion(counts: np.ndarray, capacity: int, incumbent: list[list[int]], steps: int,
+                   start: float = 0.0) -> list[list[int]]:
+    """Look for a packing with fewer sequences than ``incumbent``; returns the best one found.
 
-    while len(best) > least and steps > 0:
+    ``steps`` bounds the pieces tried, so the time is bounded too. ``start``
+    orders equally full ways: with 0, pieces of similar length come first,
+    with 1, those with the longest piece. No way is left out for it.
+    """
+    search, least, best = Search(counts, capacity, steps, start), lower_bound(counts, capacity), incumbent
+    total, waste, forward = search.total, 0, True
+    path: list[list[int]] = []
+    ways: list[Iterator[list[int]]] = []
+    while len(best) > least and search.steps > 0:
+        search.steps -= 1
+        if forward and not search.present:
+            best, forward = [list(sequence) for sequence in path], False
+        allowed = (len(best) - 1) * capacity - total
         if forward:
-            if not present:
-                best = [list(b) for b in path]
-                forward = False
-                continue
-            largest = present.bit_length() - 1
-            take([largest], 1)
-            options, room = [], capacity - largest
-            for f in fillings(counts, room, present):
-                options.append([largest, *f])
-            take([largest], -1)
-            open_branches.append(options[::-1])
-        elif not open_branches:
-            break
+            largest = search.present.bit_length() - 1
+            search.take([largest])
+            path.append([largest])
+            room = capacity - largest
+            ways.append(search.fillings(room, room - (allowed - waste)))
+        elif path:
+            waste -= capacity - sum(path[-1])
+            search.put_back(path[-1][1:])
+            del path[-1][1:]
         else:
-            undone = path.pop()
-            take(undone, -1)
-            waste -= capacity - sum(undone)
-        allowed = (len(best) - 1) * capacity - total
-        forward = False
-        while open_branches[-1]:
-            steps -= 1
-            chosen = open_branches[-1].pop()
-            room = capacity - sum(chosen)
-            take(chosen, 1)
-            while room and (more := (present & ((2 << room) - 1)).bit_length() - 1) >= 1:
-                chosen.append(more)  # small pieces fill what is left
-                take([more], 1)
-                room -= more
-            if waste + room <= allowed:
-                path.append(chosen)
-                waste += room
-                forward = True
-                break
-            take(chosen, -1)
-        if not forward:
-            open_branches.pop()
-            if not path:
-                break
+            break
+        filling = next(ways[-1], None)
+        forward = filling is not None and waste + capacity - path[-1][0] - sum(filling) <= allowed
+        if forward:
+            search.take(filling)
+            path[-1] += filling
+            waste += capacity - sum(path[-1])
+        else:  # other ways waste even more
+            search.put_back(path.pop())
+            ways.pop()
     return best
 
 
 def pack_lengths(lengths: np.ndarray, capacity: int = CAPACITY, steps: int = SEARCH_STEPS) -> list[list[int]]:
-    """Sequences as lists of piece lengths, as few as the search finds."""
+    """Sequences as lists of piece lengths, as few as the search finds with ``steps`` in each order.
+
+    Which order finds a good packing soon depends on the lengths, so each of
+    ``STARTS`` has its turn.
+    """
     counts = np.bincount(lengths, minlength=capacity + 1)
     bins = best_fit(counts, capacity)
-    if len(bins) > lower_bound(counts, capacity):
-        bins = bin_completion(counts, capacity, bins, steps)
+    for start in STARTS:
+        if len(bins) > lower_bound(counts, capacity):
+            bins = bin_completion(counts, capacity, bins, steps, start)
     return bins
 
 

@@ -200,6 +200,29 @@ def test_bin_completion_beats_best_fit():
     assert packing.lower_bound(counts, 4096) <= len(found) < len(packing.best_fit(counts, 4096))
 
 
+def test_bin_completion_tries_sequences_of_many_pieces():
+    found = packing.pack_lengths(np.array([1100, 1090, 1020, 1015, 1003, 1000, 988, 976]))
+    assert sorted(map(sum, found)) == [4096, 4096]
+
+
+def test_undominated_fillings_are_complete():
+    rng = random.Random(2)
+    for _ in range(30):
+        lengths = [rng.randint(1, 20) for _ in range(8)]
+        search = packing.Search(np.bincount(lengths, minlength=41), 40, 10**6, rng.random())
+        got = [tuple(sorted(f)) for f in search.fillings(30, 0)]
+        ways = {tuple(sorted(x for i, x in enumerate(lengths) if chosen >> i & 1)) for chosen in range(256)}
+        want = set()
+        for way in ways:
+            left = Counter(lengths) - Counter(way)
+            parts = [[x for i, x in enumerate(way) if chosen >> i & 1] for chosen in range(1 << len(way))]
+            better = any(sum(part) <= x <= sum(part) + 30 - sum(way) and part != [x] for x in left for part in parts)
+            if sum(way) <= 30 and not better:
+                want.add(way)
+        assert len(got) == len(set(got)) and set(got) == want
+        assert [sum(f) for f in got] == sorted(map(sum, got), reverse=True)
+
+
 def test_archives_round_trip_and_reject_damage(spark, tmp_path):
     pages = [(1, "http://a/\r\nb", "é" * 200), (2, None, "é" * 200), (3, "u", None), (4, "u", ""), (5, "u", "short"),
              (6, "u", "short"), (None, "u", "w" * 300), (8, "u", "<p>" * 90_000)]
