@@ -9,7 +9,8 @@ Best fit gives the first solution. If it misses the lower bound, a branch and
 bound takes the largest remaining piece and tries the undominated ways to
 fill up its sequence with any number of pieces, fullest first. A branch ends
 as soon as its waste shows that it can't need fewer sequences than the best
-solution so far. Only the number of steps ends the search early.
+solution so far. Only the number of steps, which grows with the number of
+sequences, ends the search early.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ from riskframe.session import run_folder, ship_package
 
 CAPACITY = 4096
 GROUP_PIECES = 40_000
-SEARCH_STEPS = 200_000
+LEAST_STEPS = 20_000
+SEARCH_STEPS = 100
 STARTS = (0.0, 0.75, 1.0)
 PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
@@ -224,17 +226,18 @@ def bin_completion(counts: np.ndarray, capacity: int, incumbent: list[list[int]]
 
 
 def pack_lengths(lengths: np.ndarray, capacity: int = CAPACITY, steps: int = SEARCH_STEPS) -> list[list[int]]:
-    """Sequences as lists of piece lengths, as few as the search finds with ``steps`` in each order.
+    """Sequences as lists of piece lengths, as few as the search finds with ``steps`` for each sequence.
 
     Which order finds a good packing soon depends on the lengths, so each of
     ``STARTS`` has its turn.
     """
     counts = np.bincount(lengths, minlength=capacity + 1)
+    full, counts[capacity] = [[capacity] for _ in range(counts[capacity])], 0
     bins = best_fit(counts, capacity)
     for start in STARTS:
         if len(bins) > lower_bound(counts, capacity):
-            bins = bin_completion(counts, capacity, bins, steps, start)
-    return bins
+            bins = bin_completion(counts, capacity, bins, LEAST_STEPS + steps * len(bins), start)
+    return full + bins
 
 
 def document_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:

@@ -205,6 +205,12 @@ def test_bin_completion_tries_sequences_of_many_pieces():
     assert sorted(map(sum, found)) == [4096, 4096]
 
 
+@pytest.mark.parametrize("long", [4000, 4096])
+def test_bin_completion_gets_past_many_long_pieces(long):
+    short = np.random.default_rng(0).integers(1200, 1500, 3000)
+    assert len(packing.pack_lengths(np.append(np.full(21_000, long), short))) == 22_000
+
+
 def test_undominated_fillings_are_complete():
     rng = random.Random(2)
     for _ in range(30):
