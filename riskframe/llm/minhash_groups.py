@@ -103,26 +103,28 @@ def signed_sets(docs: DataFrame, width: int) -> DataFrame:
                                                           "parities binary, slots array<bigint>, bands array<bigint>")
 
 
-def centre_pairs(entries: DataFrame) -> DataFrame:
-    """Every set with the centre of each of its bands, as distinct pairs (a, b).
+def shared_bands(sets: DataFrame) -> DataFrame:
+    """band, set_key and centre of every band that several sets have.
 
     The centre is drawn by a hash of band and set. The largest band is no burden
     for one task: tasks find the centre together, and the join splits it.
     """
+    entries = sets.select("set_key", F.explode("bands").alias("band"))
     drawn = F.min(F.struct(F.xxhash64("band", "set_key").alias("draw"), "set_key"))["set_key"]
     centres = entries.groupBy("band").agg(drawn.alias("centre"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    met = entries.join(centres, "band").where("set_key != centre")
-    return met.select(F.least("set_key", "centre").alias("a"), F.greatest("set_key", "centre").alias("b")).distinct()
+    return entries.join(centres.drop("n"), "band")
 
 
-def crossing_pairs(entries: DataFrame, sets: DataFrame, reached: DataFrame, percent: int) -> DataFrame:
+def crossing_pairs(shared: DataFrame, sets: DataFrame, reached: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that share a band, lie in different groups and may be similar, as distinct pairs (a, b)."""
-    placed = (entries.join(sets.select("set_key", "doc_id", "n_shingles", "slots"), "set_key")
-              .join(reached, F.col("doc_id") == F.col("id"), "left")
-              .withColumn("component", F.coalesce("component", "doc_id")))
+    members = (sets.select("set_key", "doc_id", "n_shingles", "slots")
+               .join(shared.select("set_key").distinct(), "set_key", "left_semi")
+               .join(reached, F.col("doc_id") == F.col("id"), "left")
+               .select("set_key", "n_shingles", "slots", F.coalesce("component", "doc_id").alias("component")))
+    placed = shared.select("band", "set_key").join(members.select("set_key", "component"), "set_key")
     several = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    rows = cut_lineage(placed.join(several.where("low < high").select("band"), "band")
-                       .select("band", "set_key", "component", "n_shingles", "slots"))
+    rows = cut_lineage(placed.drop("component").join(several.where("low < high").select("band"), "band")
+                       .join(members, "set_key"))
     x, y = rows.alias("x"), rows.alias("y")
     return (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component"))
                    & _may_link("x", "y", percent))
@@ -150,11 +152,12 @@ def near_copies(docs: DataFrame, folder: str, width: int = WIDTH, percent: int =
     first = F.min(F.struct("doc_id", "n_shingles", "parities", "slots", "bands"))
     sets = write_table(documents.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key").agg(first.alias("first"))
                        .select("set_key", "first.*"), f"{folder}/sets")
-    entries = sets.select("set_key", F.explode("bands").alias("band"))
 
-    central = write_table(centre_pairs(entries), f"{folder}/central")
+    shared = write_table(shared_bands(sets), f"{folder}/shared")
+    central = write_table(shared.where("set_key != centre").select(
+        F.least("set_key", "centre").alias("a"), F.greatest("set_key", "centre").alias("b")).distinct(), f"{folder}/central")
     links = verified_links(central, sets, docs, f"{folder}/central_links", width, percent)
-    crossing = write_table(crossing_pairs(entries, sets, cut_lineage(connected_components(links)), percent)
+    crossing = write_table(crossing_pairs(shared, sets, cut_lineage(connected_components(links)), percent)
                            .join(central, ["a", "b"], "left_anti"), f"{folder}/crossing")
     more = verified_links(crossing, sets, docs, f"{folder}/crossing_links", width, percent)
 
