@@ -46,13 +46,14 @@ KINDS = {
     "phone": ("contains(text, '+')", r"\+[0-9][\x20().0-9-]+[0-9]", f"length({_DIGITS}) BETWEEN 9 AND 15"),
     "secret": ("text RLIKE '[0-9]'",
                r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{20,}+",
-               "m RLIKE '[A-Za-z].*[0-9].*[A-Za-z].*[0-9]'"),
+               "m RLIKE '^[^A-Za-z]*+[A-Za-z][^0-9]*+[0-9][^A-Za-z]*+[A-Za-z][^0-9]*+[0-9]'"),
 }
 BASE_KINDS = ("email", "ip", "card", "phone")
 # Words that announce personal data or credentials, in lower case.
 TELLING = ("account", "address", "api", "bearer", "call", "card", "contact", "email", "iban", "key", "mail", "passwd",
            "password", "phone", "secret", "ssn", "tel", "token", "visa")
 CONTEXT = 24
+BLOCK = 500
 LABELERS = ("pattern", "gazetteer", "context")
 FEATURES = (*LABELERS, "kind", "size", "before", "after")
 _SPAN = "struct<kind:string,start:bigint,end:bigint,base:boolean,pattern:int,gazetteer:int,context:int,size:int,before:int,after:int>"
@@ -67,29 +68,42 @@ def _quoted(pattern: str) -> str:
     return "r'" + pattern + "'"
 
 
+def _bound(name: str, value: str, expression: str) -> str:
+    """``expression`` with ``name`` for ``value``, which is evaluated once."""
+    return f"transform(array({value}), {name} -> {expression})[0]"
+
+
 def _spans(kind: str) -> Column:
     """All matches of a kind with position, votes and features, from column ``found`` and the text around them."""
     _, pattern, check = KINDS[kind]
     base = "true" if kind in BASE_KINDS else "false"
     telling = "|".join(TELLING)
+    check = check.replace("m RLIKE", "s.m RLIKE").replace("(m,", "(s.m,")
+    # One part for each match: the gap before it, the match, and the character that the part begins with.
+    # The last part is the rest of the text and has no match.
+    parts = f"""
+      transform(zip_with({kind}, split(text, {_quoted(pattern)}, -1), (m, gap) -> struct(m, gap)), x -> struct(
+        x.m AS m, CAST(length(x.gap) AS bigint) AS gap, length(x.gap) + coalesce(length(x.m), 0) AS length,
+        right(x.gap, {CONTEXT}) AS left_text, left(concat(x.gap, coalesce(x.m, '')), 1) AS first))"""
+    # Positions are summed up in blocks, because appending to an array copies it.
+    blocks = f"transform(sequence(0, (size(parts) - 1) DIV {BLOCK}), b -> slice(parts, b * {BLOCK} + 1, {BLOCK}))"
+    starts = """
+      aggregate(blocks, struct(0L AS at, CAST(array() AS array<bigint>) AS starts),
+        (a, block) -> struct(a.at + aggregate(block, 0L, (n, x) -> n + x.length) AS at, array_append(a.starts, a.at) AS starts),
+        a -> a.starts)"""
+    placed = f"""
+      flatten(zip_with(blocks, {starts}, (block, start) -> aggregate(block,
+        struct(start AS at, CAST(array() AS array<bigint>) AS starts),
+        (a, x) -> struct(a.at + x.length AS at, array_append(a.starts, a.at + x.gap) AS starts), a -> a.starts)))"""
     described = f"""
-      transform(zip_with({kind}, split(text, {_quoted(pattern)}, -1), (m, gap) -> struct(m, gap)), (x, i) -> struct(
-        x.m AS m, length(x.gap) AS gap, right(x.gap, {CONTEXT}) AS left_text))"""
-    # The text after match i is the gap before match i + 1.
-    spans = f"""
-      aggregate({described},
-        named_struct('at', 0L, 'spans', CAST(array() AS array<struct<m:string,left_text:string,start:bigint,end:bigint>>)),
-        (a, x) -> named_struct('at', a.at + x.gap + coalesce(length(x.m), 0), 'spans', IF(x.m IS NULL, a.spans,
-          array_append(a.spans, named_struct('m', x.m, 'left_text', x.left_text, 'start', a.at + x.gap,
-                                             'end', a.at + x.gap + length(x.m))))),
-        a -> a.spans)"""
+      transform(slice(zip_with(parts, {_bound("blocks", blocks, placed)}, (x, start) -> struct(x, start)), 1, size(parts) - 1),
+        (p, i) -> struct(p.x.m AS m, p.start AS start, p.start + length(p.x.m) AS end, lower(p.x.left_text) AS near,
+                         right(rtrim(p.x.left_text), 1) AS opening, right(p.x.left_text, 1) AS touching,
+                         parts[i + 1].first AS next))"""
     voted = f"""
-      transform(transform({spans}, s -> struct(s.m AS m, s.start AS start, s.end AS end, lower(s.left_text) AS near,
-                                               right(rtrim(s.left_text), 1) AS opening,
-                                               right(s.left_text, 1) AS touching, substring(text, s.end + 1, 1) AS next)),
-        s -> struct('{kind}' AS kind, s.start AS start, s.end AS end,
-          {base} AND {check.replace("m RLIKE", "s.m RLIKE").replace("(m,", "(s.m,")} AS base,
-          IF({check.replace("m RLIKE", "s.m RLIKE").replace("(m,", "(s.m,")}, 1, -1) AS pattern,
+      transform({_bound("parts", parts, described)},
+        s -> struct('{kind}' AS kind, s.start AS start, s.end AS end, {base} AND {check} AS base,
+          IF({check}, 1, -1) AS pattern,
           IF(s.near RLIKE '\\\\b({telling})\\\\b', 1, 0) AS gazetteer,
           CASE WHEN s.opening RLIKE '[=:"\\']' THEN 1 WHEN s.touching RLIKE '[A-Za-z0-9/_]' THEN -1 ELSE 0 END AS context,
           CAST(least(7, (s.end - s.start) DIV 8) AS int) AS size,

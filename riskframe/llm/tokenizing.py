@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from array import array
 from functools import cache
-from unicodedata import is_normalized
+from unicodedata import is_normalized, normalize
 
 import numpy as np
 
@@ -39,6 +39,14 @@ BYTE_LETTERS = _byte_letters()
 MARKS = ".,!?;:#$%&*|"
 
 
+def _ends_in_letter(text: str) -> bool:
+    """Whether a letter comes last even in normal form and lower case.
+
+    Some letters turn into a letter and a combining mark, which belongs with the punctuation behind it.
+    """
+    return text[-1].isalpha() and (text[-1].isascii() or normalize("NFC", text).lower()[-1].isalpha())
+
+
 class WordIds(dict):
     """word -> its ids as little-endian unsigned 32-bit integers.
 
@@ -65,7 +73,7 @@ class WordIds(dict):
             return self._whole(word)
         text = word.decode()
         letters = text.rstrip(MARKS)
-        if letters and len(letters) < len(text) and letters[-1].isalpha() and "<" not in letters:
+        if letters and len(letters) < len(text) and _ends_in_letter(letters) and "<" not in letters:
             return self[letters.encode()] + self[text[len(letters):].encode()]
         text = text.lower()
         if text.isalpha():

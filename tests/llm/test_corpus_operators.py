@@ -18,7 +18,7 @@ from riskframe.llm import (exact_copies, mixing, packing, personal_data, quality
                            repeated_passages, similar_documents, token_planes, web_archives)
 from riskframe.llm.components import connected_components
 from riskframe.llm.text_statistics import text_statistics
-from riskframe.llm.tokenizing import WordIds, vocabulary_file
+from riskframe.llm.tokenizing import MARKS, WordIds, vocabulary_file
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, size string, key string"
@@ -70,6 +70,16 @@ def test_token_ids_equal_the_tokenizer(tmp_path):
         assert np.frombuffer(ids.encode(text.encode()), "<u4").tolist() == want
 
 
+def test_token_ids_of_every_letter_before_every_mark():
+    ids = WordIds(vocabulary_file())
+    letters = [c for c in map(chr, range(0x110000)) if c.isalpha()]
+    for mark in MARKS:
+        for before in ("", "n"):
+            text = " ".join(before + letter + mark for letter in letters)
+            want = ids._tokenizer.encode(text, add_special_tokens=False).ids
+            assert np.frombuffer(ids.encode(text.encode()), "<u4").tolist() == want
+
+
 @pytest.mark.parametrize("planes", ["byte", "bit"])
 def test_token_files_round_trip(docs, empty, tmp_path, planes):
     files = token_planes.write_token_files(docs, f"{tmp_path}/a", vocabulary_file(), END, planes, block=1000)
@@ -295,7 +305,8 @@ def test_personal_data(spark, tmp_path):
     # Invented addresses, numbers and a token.
     texts = ["a@b.c_x@d.e a@b.c@d.e", "1.2.3.4.5.6.7.8 999.1.1.1 0001.2.3.004", "4111 1111 1111 1111 4111111111111112",
              "\U0001F600 +1 (555) 555-0100.+44 20 7946 0958+1 2", 'token = "0123456789abcdef0123456789abcdef01234567"',
-             "a." * 5000 + "@b.c" + ".c" * 9000, "1" * 30_000, None, ""]
+             "a." * 5000 + "@b.c" + ".c" * 9000, "1" * 30_000, None, "",
+             "\n".join(str(i * i) for i in range(90_000)), "; ".join(f"10.{i % 300}.7.{i % 11}" for i in range(70_000))]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     assert "Python" not in personal_data.candidate_spans(df)._jdf.queryExecution().toString()
     got = by_id(personal_data.private_spans(df, f"{tmp_path}/a"))
