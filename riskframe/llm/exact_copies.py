@@ -185,11 +185,11 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_copies(docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` with one row for each text, the one with the largest doc_id; all columns kept."""
-    lean = with_copies(docs.select("doc_id", "text"), folder)
-    keepers = (lean.where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
-               .groupBy("doc_id", "text_sha256").agg(F.count(F.lit(1)).alias("n")))
+    keepers = read_index(build_index(docs.select("doc_id", "text"), folder))
     digest = F.sha2(F.coalesce(F.col("d.text"), F.lit("")), 256)
     found = docs.alias("d").join(
-        keepers.alias("k").hint("merge"), F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (digest == F.col("k.text_sha256")))
-    single = found.where(F.col("k.n") == 1).select("d.*")
-    return single.unionByName(found.where(F.col("k.n") > 1).select("d.*").dropDuplicates(["doc_id", "text"]))
+        keepers.alias("k").hint("merge"), F.col("d.doc_id").eqNullSafe(F.col("k.keep_id")) & (digest == F.col("k.sha256")))
+    if keepers.where("n_keep > 1").isEmpty():
+        return found.select("d.*")
+    single = found.where(F.col("k.n_keep") == 1).select("d.*")
+    return single.unionByName(found.where(F.col("k.n_keep") > 1).select("d.*").dropDuplicates(["doc_id", "text"]))

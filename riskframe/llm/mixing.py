@@ -24,6 +24,7 @@ from riskframe.session import cut_lineage
 
 WEIGHTS = (5, 2, 1)
 MOST_EPOCHS = 3
+MOST_BROADCAST_SOURCES = 50_000
 
 
 def _seeded(seed: int, name: Column | str = "doc_id") -> Column:
@@ -117,10 +118,12 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
     repeats = cut_lineage(taken.groupBy("source").agg(
         F.max(F.coalesce(whole, F.lit(1))).cast("int").alias("whole"),
         F.max(F.when((extra > 0) & (extra * 2 >= F.col("size")), F.col("_key"))).alias("last_key")))
+    # One row for each source: small enough to send to every task, unless almost every document has its own.
+    known = F.broadcast(repeats) if repeats.count() <= MOST_BROADCAST_SOURCES else repeats
     times = F.col("r.whole") + F.coalesce((_seeded(seed, name) <= F.col("r.last_key")).cast("int"), F.lit(0))
     names = [F.col(f"d.`{c}`") for c in docs.columns]
     return (docs.alias("d")
-            .join(repeats.alias("r"), F.col("d.source").eqNullSafe(F.col("r.source")))
+            .join(known.alias("r"), F.col("d.source").eqNullSafe(F.col("r.source")))
             .where(times > 0)
             .select(*names, F.explode(F.array_repeat(F.lit(0), times)).alias("_copy_of_row"))
             .drop("_copy_of_row"))
