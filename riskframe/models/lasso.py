@@ -1,4 +1,4 @@
-"""L1 logistic regression paths by IRLS and coordinate descent, many fits per pass.
+"""L1 logistic regression paths by IRLS with working sets, many fits per pass.
 
 Every fit minimises ``-loglik / n + penalty * sum_j |b_j|`` over regressors
 standardised to mean 0 and population sd 1 (intercept unpenalised), the
@@ -8,10 +8,15 @@ coefficients. The approximation's statistics, the weighted Gram matrix
 ``Z' W Z`` and the gradient ``Z'(y - p)``, are summed over the data in one
 distributed pass *for every fit at once*: each row adds to the fits whose
 held-out fold it is not in. The driver receives those small matrices and
-solves each penalised least-squares problem by cyclic coordinate descent.
+solves each penalised least-squares problem exactly.
+
+Most regressors of a fit stay zero. So after the first pass a fit's Gram matrix
+covers only its working set: the regressors in use and those close to the
+penalty. The gradient still covers all, and any regressor whose slope exceeds
+the penalty joins the set before the fit may end. Finished fits leave the passes.
 
 A cross-validated path of F folds and P penalties is F*P + P fits sharing
-each pass, and takes tens of passes in all; a first-order solver makes about
+each pass, and takes about ten passes in all; a first-order solver makes about
 a hundred passes per fit.
 
 Partial sums leave each task as one vector and are merged in parallel
@@ -31,6 +36,8 @@ from riskframe.models.partials import PARTIAL, cutter, sum_vectors
 
 ZERO_MARGIN = 1e-7
 MIN_WEIGHT = 1e-5
+DEPENDENT = 1e-9
+NEARLY = 0.8
 
 
 @dataclass
@@ -55,15 +62,16 @@ class LassoFit:
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
 
 
-def _pass(beta: np.ndarray, held: np.ndarray, mean: np.ndarray, scale: np.ndarray):
-    """Per-task Gram matrices, gradients, deviances and row counts of every fit."""
+def _pass(beta: np.ndarray, held: np.ndarray, working: list[np.ndarray], mean: np.ndarray, scale: np.ndarray):
+    """Per-task sums of every fit: Gram matrix of its working set, whole gradient, deviances and row counts."""
     cut = cutter()
 
     def run(batches):
         import numpy as np
 
         m, d = beta.shape
-        gram = np.zeros((m, d, d))
+        halves = [np.triu_indices(len(w)) for w in working]
+        gram = [np.zeros(len(rows)) for rows, _ in halves]
         grad = np.zeros((m, d))
         dev_in, dev_out = np.zeros(m), np.zeros(m)
         n_in, n_out = np.zeros(m), np.zeros(m)
@@ -78,7 +86,8 @@ def _pass(beta: np.ndarray, held: np.ndarray, mean: np.ndarray, scale: np.ndarra
             p = 1.0 / (1.0 + np.exp(-eta))
             w = np.maximum(p * (1.0 - p), MIN_WEIGHT) * train
             for j in range(m):
-                gram[j] += z.T @ (z * w[:, j:j + 1])
+                used = z[:, working[j]]
+                gram[j] += (used.T @ (used * w[:, j:j + 1]))[halves[j]]
             grad += ((y - p) * train).T @ z
             # log p and log(1 - p) from eta, without overflow.
             loss = np.logaddexp(0.0, -eta) * y + np.logaddexp(0.0, eta) * (1.0 - y)
@@ -86,41 +95,84 @@ def _pass(beta: np.ndarray, held: np.ndarray, mean: np.ndarray, scale: np.ndarra
             dev_out += 2.0 * (loss * ~train).sum(axis=0)
             n_in += train.sum(axis=0)
             n_out += (~train).sum(axis=0)
-        yield cut(np.concatenate([gram.ravel(), grad.ravel(), dev_in, dev_out, n_in, n_out]))
+        yield cut(np.concatenate([*gram, grad.ravel(), dev_in, dev_out, n_in, n_out]))
 
     return run
 
 
-def _coordinate_descent(gram: np.ndarray, c: np.ndarray, pen: np.ndarray, beta: np.ndarray,
-                        rows: np.ndarray, sweeps: int = 5000, tol: float = 1e-15) -> np.ndarray:
-    """Minimise ``0.5 b'Gb - c'b + pen * sum_{j>=1} |b_j|`` for every fit (rows of the arrays).
+@dataclass
+class _Sums:
+    """What one pass over the data tells about one fit."""
 
-    Stops when no coordinate update lowers the objective by more than
-    ``tol`` per training row (the objective change of a move ``delta`` on
-    coordinate j is about ``G_jj * delta^2 / 2``). ``G b`` is kept up to date
-    as coordinates move, so one update costs O(fits * d).
+    gram: np.ndarray  # of the working set
+    grad: np.ndarray  # of all regressors
+    deviance: float
+    held_out_deviance: float
+    rows: float
+    held_out_rows: float
+
+
+def _sums(data: DataFrame, beta: np.ndarray, held: np.ndarray, working: list[np.ndarray],
+          mean: np.ndarray, scale: np.ndarray) -> list[_Sums]:
+    """One pass over the data for all fits given by their coefficients, held-out folds and working sets."""
+    m, d = beta.shape
+    sizes = [len(w) * (len(w) + 1) // 2 for w in working]
+    flat = sum_vectors(data.mapInPandas(_pass(beta.copy(), held, working, mean, scale), PARTIAL), sum(sizes) + m * (d + 4))
+    *grams, rest = np.split(flat, np.cumsum(sizes))
+    grad, counts = rest[:m * d].reshape(m, d), rest[m * d:].reshape(4, m)
+    found = []
+    for j, half in enumerate(grams):
+        gram = np.zeros((len(working[j]),) * 2)
+        gram[np.triu_indices(len(gram))] = half
+        found.append(_Sums(gram + np.triu(gram, 1).T, grad[j], *counts[:, j]))
+    return found
+
+
+def penalised_least_squares(gram: np.ndarray, c: np.ndarray, penalty: float, beta: np.ndarray) -> np.ndarray:
+    """Minimise ``0.5 b'Gb - c'b + penalty * sum_{j>=1} |b_j|``, starting from ``beta``.
+
+    Regressors in use have fixed signs, so their optimum is a linear system.
+    On the way there, one whose sign would change drops out. Then the
+    regressor that violates the penalty most comes in; of equal ones, the first.
+    One that the others explain fully (the last level of a category) takes
+    the place of another. Regressors in use thus stay independent, and the
+    search ends at the optimum itself.
     """
-    beta = beta.copy()
-    d = beta.shape[1]
-    diag = np.einsum("mjj->mj", gram)
-    safe = np.where(diag > 0, diag, 1.0)
-    per_row = 1.0 / np.maximum(rows, 1.0)
-    fitted = np.einsum("mjk,mk->mj", gram, beta)
-    for _ in range(sweeps):
-        moved = 0.0
-        for j in range(d):
-            r = c[:, j] - fitted[:, j] + diag[:, j] * beta[:, j]
-            if j > 0:
-                # Within rounding of the penalty the slope is zero.
-                r = np.where(np.abs(r) <= pen * (1.0 + ZERO_MARGIN), 0.0, r - np.sign(r) * pen)
-            new = np.where(diag[:, j] > 0, r / safe[:, j], 0.0)
-            delta = new - beta[:, j]
-            if np.any(delta != 0.0):
-                fitted += gram[:, j] * delta[:, None]
-                beta[:, j] = new
-                moved = max(moved, float(np.max(diag[:, j] * delta * delta * per_row)))
-        if moved < tol:
-            break
+    beta, sign = beta.copy(), np.sign(beta)
+    sign[0] = 0.0
+    used = [0, *(np.flatnonzero(beta[1:]) + 1).tolist()]
+    for _ in range(100 + 20 * len(beta)):
+        target = np.linalg.solve(gram[np.ix_(used, used)], c[used] - penalty * sign[used])
+        now = beta[used]
+        crossing = (target * sign[used] < 0) & (np.arange(len(used)) > 0)
+        if crossing.any():
+            share = np.where(crossing, now / np.where(crossing, now - target, 1.0), np.inf)
+            out = int(np.argmin(share))
+            beta[used] = now + share[out] * (target - now)
+            beta[used[out]] = sign[used[out]] = 0.0
+            del used[out]
+            continue
+        beta[used] = target
+        slope = c - gram @ beta
+        size = np.abs(slope)
+        size[used] = 0.0
+        if size.max() <= penalty * (1.0 + ZERO_MARGIN):
+            return beta
+        new = int(np.argmax(size >= size.max() * (1.0 - ZERO_MARGIN)))
+        sign[new] = np.sign(slope[new])
+        others = np.linalg.solve(gram[np.ix_(used, used)], gram[used, new])
+        if gram[new, new] - gram[used, new] @ others <= DEPENDENT * gram[new, new]:
+            move = -sign[new] * others  # leaves the fitted values as they are
+            shrinking = (move * sign[used] < 0) & (np.arange(len(used)) > 0)
+            if not shrinking.any():
+                return beta
+            share = np.where(shrinking, -beta[used] / np.where(shrinking, move, 1.0), np.inf)
+            out = int(np.argmin(share))
+            beta[used] += share[out] * move
+            beta[new] = share[out] * sign[new]
+            beta[used[out]] = sign[used[out]] = 0.0
+            del used[out]
+        used.append(new)
     return beta
 
 
@@ -134,7 +186,7 @@ def standardisation(df: DataFrame, names: Sequence[str]) -> tuple[np.ndarray, np
 
 
 def fit_lasso_logits(df: DataFrame, label: str, names: Sequence[str], fits: Sequence[tuple[int, float]],
-                     fold: str | None = None, max_iter: int = 100, tol: float = 1e-13) -> list[LassoFit]:
+                     fold: str | None = None, max_iter: int = 100, tol: float = 1e-15) -> list[LassoFit]:
     """Fit every (held-out fold, penalty) pair together; fold -1 trains on all rows.
 
     Rows must have no NULL regressor. ``fold`` names an integer column; rows
@@ -150,38 +202,47 @@ def fit_lasso_logits(df: DataFrame, label: str, names: Sequence[str], fits: Sequ
     data = df.select(*[F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(names)],
                      F.col(label).cast("double").alias("_y"), fold_col.alias("_f"))
     held = np.array([h for h, _ in fits], dtype=np.int64)
-    pens = np.array([p for _, p in fits], dtype=float)
-    beta = np.zeros((m, d))
-    size = m * d * d + m * d + 4 * m
-    converged = np.zeros(m, dtype=bool)
-    last_change = float("inf")
-    for step in range(max_iter + 1):
-        flat = sum_vectors(data.mapInPandas(_pass(beta.copy(), held, mean, scale), PARTIAL), size)
-        gram = flat[:m * d * d].reshape(m, d, d)
-        grad = flat[m * d * d:m * d * d + m * d].reshape(m, d)
-        dev_in, dev_out, n_in, n_out = flat[m * d * d + m * d:].reshape(4, m)
-        if converged.all() or step == max_iter:
+    beta, every = np.zeros((m, d)), np.arange(d)
+    working = [every] * m
+    before = [(np.inf, beta[0])] * m  # objective and coefficients of the last step
+    done: dict[int, _Sums] = {}
+
+    # All fits start alike, so those with the same training rows share their first sums.
+    folds, of = np.unique(held, return_inverse=True)
+    first = _sums(data, beta[:len(folds)], folds, working[:len(folds)], mean, scale)
+    open_fits, sums = list(range(m)), [first[i] for i in of]
+    for _ in range(max_iter):
+        for j, found in zip(open_fits, sums):
+            used, penalty = working[j], fits[j][1] * found.rows
+            objective = found.deviance / 2 + penalty * np.abs(beta[j, 1:]).sum()
+            if objective > before[j][0] * (1 + 1e-9):  # the step went too far
+                beta[j] = (beta[j] + before[j][1]) / 2
+                continue
+            # Regressors outside the working set are zero; they come in if their slope exceeds the penalty.
+            entering = np.setdiff1d(np.flatnonzero(np.abs(found.grad) > penalty * (1 + ZERO_MARGIN)), used)
+            start, new = beta[j, used], np.zeros(d)
+            new[used] = penalised_least_squares(found.gram, found.gram @ start + found.grad[used], penalty, start)
+            change = np.max(np.diag(found.gram) * (new[used] - start) ** 2, initial=0.0) / max(found.rows, 1.0)
+            if change <= tol and not len(entering):
+                done[j] = found
+                continue
+            slope = np.zeros(d)
+            slope[used] = found.grad[used] - found.gram @ (new[used] - start)
+            close = (new != 0) | (np.abs(slope) > NEARLY * penalty)
+            close[[0, *entering]] = True
+            before[j], beta[j], working[j] = (objective, beta[j].copy()), new, np.flatnonzero(close)
+        open_fits = [j for j in open_fits if j not in done]
+        if not open_fits:
             break
-        c = np.einsum("mij,mj->mi", gram, beta) + grad
-        # Early quadratic approximations are solved loosely, later ones
-        # more tightly as the outer steps shrink.
-        inner_tol = max(tol * 1e-2, min(1e-8, last_change * 1e-2))
-        new = _coordinate_descent(gram, c, pens * n_in, beta, n_in, tol=inner_tol)
-        # Converged when no coefficient's move changes the objective by
-        # more than ``tol`` per training row (as in the inner loop).
-        diag = np.einsum("mjj->mj", gram)
-        change = np.max(diag * (new - beta) ** 2, axis=1) / np.maximum(n_in, 1.0)
-        converged = change <= tol
-        last_change = float(np.max(change))
-        beta = new
-    if not converged.all():
-        raise RuntimeError(f"{int((~converged).sum())} of {m} fits did not converge in {max_iter} steps")
+        sums = _sums(data, beta[open_fits], held[open_fits], [working[j] for j in open_fits], mean, scale)
+    if open_fits:
+        raise RuntimeError(f"{len(open_fits)} of {m} fits did not converge in {max_iter} steps")
     out = []
     for j, (h, pen) in enumerate(fits):
         slopes = beta[j, 1:] / scale
         out.append(LassoFit(
             held_out=int(h), penalty=float(pen),
             intercept=float(beta[j, 0] - np.sum(slopes * mean)), coefficients=slopes,
-            train_rows=int(round(n_in[j])), held_out_rows=int(round(n_out[j])),
-            held_out_deviance=float(dev_out[j]), converged=bool(converged[j])))
+            train_rows=int(round(done[j].rows)), held_out_rows=int(round(done[j].held_out_rows)),
+            held_out_deviance=float(done[j].held_out_deviance), converged=True))
     return out

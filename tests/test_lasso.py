@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from riskframe.models.lasso import fit_lasso_logits
+from riskframe.models.lasso import fit_lasso_logits, penalised_least_squares
 
 
 def _data(n=600, seed=11):
@@ -77,3 +77,22 @@ def test_large_penalty_keeps_only_the_intercept(spark):
     (fit,) = fit_lasso_logits(df, "label", names, [(-1, 10.0)])
     assert np.all(fit.coefficients == 0)
     assert fit.intercept == pytest.approx(np.log(y.mean() / (1 - y.mean())), rel=1e-9)
+
+
+@pytest.mark.parametrize("penalty", [0.3, 0.05, 0.004])
+def test_penalised_least_squares_with_copies_and_whole_categories(penalty):
+    rng = np.random.default_rng(5)
+    level = rng.integers(0, 4, 500)
+    levels = np.stack([level == k for k in range(4)], axis=1).astype(float)  # sum to one: dependent
+    x = np.column_stack([rng.normal(size=(500, 5)), levels])
+    x = (x - x.mean(axis=0)) / x.std(axis=0)
+    x = np.column_stack([np.ones(500), x, -x[:, 0], np.full(500, 0.3)])  # a negated copy and a constant
+    y = x[:, 1] - 0.5 * x[:, 2] + 0.2 * (level == 3) - 0.4 * (level == 1) + rng.normal(size=500)
+    gram, c = x.T @ x / 500, x.T @ y / 500
+    for start in (np.zeros(12), np.append(rng.normal(size=3), np.zeros(9))):
+        b = penalised_least_squares(gram, c, penalty, start)
+        slope = c - gram @ b
+        assert abs(slope[0]) < 1e-12 and np.all(np.abs(slope[1:]) <= penalty * (1 + 1e-6))
+        used = np.flatnonzero(b[1:]) + 1
+        assert np.allclose(slope[used], penalty * np.sign(b[used]), atol=1e-12)
+        assert b[10] == b[11] == 0 and b[1] != 0 or penalty == 0.3
