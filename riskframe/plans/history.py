@@ -65,8 +65,8 @@ def loan_status_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None
     else:
         sources = [spark.read.schema(SCHEMAS["loan_history"]).parquet(p) for p in parts]
     for hist in sources:
-        merge_latest(spark, latest_records(hist), table)
-    return read_snapshot(spark, table)
+        merge_latest(latest_records(hist), table)
+    return read_snapshot(spark, table, latest_records(sources[0]).schema)
 
 
 def status_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,65 +1,107 @@
-"""A keyed snapshot table kept as immutable versions.
-
-Each merge writes a complete new version folder and marks it with
-``_SUCCESS``; readers take the newest marked version. Nothing is deleted or
-overwritten, so a crashed merge leaves the previous version current and a
-repeated merge of the same rows (a rerun, or a replayed stream batch) gives
-the same table: the merge keeps, per key, the row with the largest order
-value, which is idempotent and order-independent.
+"""Tables that change batch by batch: a keyed table split into buckets, and an append-once table.
+
+A keyed table hashes its keys into buckets. A merge rewrites only the buckets
+that its rows touch, into new files, and then writes a new listing: the current
+folder of every bucket. Readers take the newest complete listing. Nothing is
+deleted or overwritten, so a crashed merge leaves the previous version current.
+
+Versions are ordered by a sequence number. A stream passes its batch id, and a
+merge builds on the newest version before its own number. So a batch that is
+replayed after a restart starts from the same rows and gives the same table.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskframe.operators.joins import latest_per_key
 
+BUCKETS = 32
 
-def _fs(spark: SparkSession, path: str):
+
+def _children(spark: SparkSession, folder: str, complete: bool = True) -> list[str]:
+    """Names of the folders in ``folder``, with ``complete`` only those whose write has finished."""
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = [status.getPath() for status in fs.listStatus(path) if status.isDirectory()]
+    return sorted(p.getName() for p in found if not complete or fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+
+
+def _version_name(sequence: int) -> str:
+    return f"v{sequence:012d}-{uuid.uuid4().hex}"
+
+
+def _sequence(name: str) -> int:
+    return int(name[1:13])
+
 
+def bucket_folders(spark: SparkSession, table: str, before: int | None = None) -> dict[int, str]:
+    """The current folder of every bucket of a keyed table, or those before version ``before``."""
+    names = [n for n in _children(spark, f"{table}/versions") if before is None or _sequence(n) < before]
+    if not names:
+        return {}
+    listing = spark.read.schema("bucket int, path string").parquet(f"{table}/versions/{names[-1]}")
+    return {r["bucket"]: r["path"] for r in listing.collect()}
 
-def current_version(spark: SparkSession, table: str) -> str | None:
-    """Path of the newest complete version of ``table``, or None."""
-    root, fs = _fs(spark, table)
-    if not fs.exists(root):
-        return None
-    names = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v") and \
-                fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            names.append(name)
-    return f"{table}/{max(names)}" if names else None
 
+def _read(spark: SparkSession, paths: list[str], schema: StructType | str) -> DataFrame:
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
-def read_snapshot(spark: SparkSession, table: str) -> DataFrame:
-    version = current_version(spark, table)
-    if version is None:
-        raise FileNotFoundError(f"no complete version of {table}")
-    return spark.read.parquet(version)
 
+def read_snapshot(spark: SparkSession, table: str, schema: StructType | str, before: int | None = None) -> DataFrame:
+    """Rows of a keyed table; empty if it has no version yet."""
+    return _read(spark, list(bucket_folders(spark, table, before).values()), schema)
 
-def merge_latest(spark: SparkSession, incoming: DataFrame, table: str, key: str = "loan_id",
-                 order: str = "last_period", sequence: int | None = None) -> str:
-    """Merge ``incoming`` rows into the snapshot: per key the largest ``order`` wins.
 
-    ``sequence`` (a stream batch id) orders versions; by default the next
-    number after the current version. Returns the new version's path.
+def merge_buckets(incoming: DataFrame, table: str, key: str, combine: Callable[[DataFrame], DataFrame],
+                  sequence: int | None = None, touching: DataFrame | None = None, buckets: int = BUCKETS) -> None:
+    """Merge ``incoming`` into the keyed table.
+
+    ``combine`` turns the old rows of the touched buckets together with the
+    incoming ones into their new rows. ``touching`` names further keys (in the
+    column ``key``) whose buckets are rewritten. A table keeps its number of
+    buckets for life; a bucket's rows should fit the memory of a few tasks.
     """
-    version = current_version(spark, table)
-    rows = incoming
-    if version is not None:
-        rows = spark.read.parquet(version).unionByName(incoming)
-        if sequence is None:
-            sequence = int(version.rsplit("/", 1)[1][1:13]) + 1
+    spark = incoming.sparkSession
     if sequence is None:
-        sequence = 0
-    merged = latest_per_key(rows, key, order)
-    path = f"{table}/v{sequence:012d}-{uuid.uuid4().hex}"
-    merged.write.parquet(path)
-    return path
+        sequence = max([_sequence(n) + 1 for n in _children(spark, f"{table}/versions")], default=0)
+    number = F.pmod(F.hash(key), F.lit(buckets))
+    keys = incoming.select(key) if touching is None else incoming.select(key).union(touching.select(key))
+    touched = {r[0] for r in keys.select(number).distinct().collect()}
+    old = bucket_folders(spark, table, sequence)
+    rows = _read(spark, [path for b, path in old.items() if b in touched], incoming.schema).unionByName(incoming)
+    data = f"{table}/data/{_version_name(sequence)}"
+    (combine(rows).withColumn("_bucket", number).hint("rebalance", "_bucket")
+     .write.partitionBy("_bucket").parquet(data))
+    new = {int(name.split("=")[1]): f"{data}/{name}" for name in _children(spark, data, complete=False)}
+    listing = [*new.items(), *((b, path) for b, path in old.items() if b not in touched)]
+    spark.createDataFrame(listing, "bucket int, path string").coalesce(1).write.parquet(
+        f"{table}/versions/{_version_name(sequence)}")
+
+
+def merge_latest(incoming: DataFrame, table: str, key: str = "loan_id", order: str = "last_period",
+                 sequence: int | None = None, buckets: int = BUCKETS) -> None:
+    """Merge rows into the table: per key the row with the largest ``order`` stays, whatever the order of merges."""
+    merge_buckets(incoming, table, key, lambda rows: latest_per_key(rows, key, order).select(*incoming.columns),
+                  sequence, buckets=buckets)
+
+
+def append_batch(rows: DataFrame, table: str, sequence: int) -> DataFrame:
+    """Store the rows of batch ``sequence`` and return them as stored; a replayed batch takes its own place."""
+    path = f"{table}/{_version_name(sequence)}"
+    rows.write.parquet(path)
+    return _read(rows.sparkSession, [path], rows.schema)
+
+
+def read_batches(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
+    """All rows appended so far, each batch once."""
+    newest = {_sequence(name): f"{table}/{name}" for name in _children(spark, table)}
+    return _read(spark, list(newest.values()), schema)

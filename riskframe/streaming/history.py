@@ -1,18 +1,16 @@
 """Latest-record snapshot per loan from the payment history read as a stream.
 
-A streaming aggregation keeps each loan's largest-period record in the
-state store (partitioned by loan, checkpointed). In update mode each
-micro-batch emits only the loans it changed, and ``foreachBatch`` merges
-them into the versioned snapshot table. The merge keeps the larger period,
-so a replayed batch changes nothing.
+The snapshot table itself is the state: each micro-batch is reduced to its
+latest record per loan and merged, which rewrites only the buckets of the
+loans it holds. The larger period wins, so a replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskframe.plans.base import job_folder
+from riskframe.plans.history import latest_records
 from riskframe.sources.snapshot import merge_latest, read_snapshot
 from riskframe.streaming.common import read_stream, run_available
 
@@ -23,18 +21,12 @@ def stream_history_snapshot(spark: SparkSession, data_dir: str, out_dir: str | N
     """Run the snapshot stream over all available history and return the snapshot table."""
     out = job_folder(spark, "stream_history_snapshot", out_dir)
     table = f"{out}/snapshot"
-    history = read_stream(spark, data_dir, "loan_history", source, max_files_per_trigger)
-    latest = history.groupBy("loan_id").agg(
-        F.max(F.struct("period", "period_end", "period_end_lstat", "balance")).alias("r"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("loan_id", F.col("r.period").alias("last_period"),
-                            F.col("r.period_end").alias("last_period_end"),
-                            F.col("r.period_end_lstat").alias("last_status"),
-                            F.col("r.balance").alias("last_balance"))
-        merge_latest(batch.sparkSession, rows, table, sequence=batch_id)
-
-    query = (latest.writeStream.outputMode("update").foreachBatch(merge)
-             .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
+        merge_latest(latest_records(batch), table, sequence=batch_id)
+
+    history = read_stream(spark, data_dir, "loan_history", source, max_files_per_trigger)
+    query = (history.writeStream.foreachBatch(merge).option("checkpointLocation", f"{out}/checkpoint")
+             .trigger(availableNow=True).start())
     run_available(query)
-    return read_snapshot(spark, table)
+    return read_snapshot(spark, table, latest_records(history).schema)

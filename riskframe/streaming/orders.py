@@ -1,29 +1,23 @@
 """Order numbering and open orders from the order log read as a stream.
 
-Per-account state (``applyInPandasWithState``) holds three numbers: the
-last numbered seq, the ids issued so far and the last cancel-all seq.
-Each micro-batch sorts an account's new rows by seq, numbers Place rows
-after the stored counter and stores the new state in the checkpoint. A
-row whose seq is not above the last numbered one is late (a redelivered
-copy or an out-of-order row): it is not renumbered but goes to a side
-output. State is constant per account, so hot accounts cost no more
-memory than others.
+A table of counters holds, per account, the last numbered seq, the ids issued so
+far and the last cancel-all. Each micro-batch numbers its new orders after the
+counters as they were before the batch, and then updates them under its batch
+id. So a batch that is replayed after a restart issues the same ids.
+
+Orders are numbered with range sections (see ``operators.ordering``), so the
+rows of one busy account are spread over many tasks. A row whose seq is not above
+the last numbered one of its account is late (a redelivered copy or an
+out-of-order row): it is not numbered but goes to a table of its own.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (
-    BooleanType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import StructType
 
+from riskframe.operators.ordering import running_totals
 from riskframe.plans.base import job_folder
 from riskframe.plans.orders import (
     CANCEL_ALL,
@@ -31,89 +25,66 @@ from riskframe.plans.orders import (
     PLACE,
     TICKET_COLUMNS,
     TICKET_FIELDS,
+    last_cancels,
     ticket_checks,
 )
-from riskframe.session import ship_package
-from riskframe.sources.snapshot import current_version
+from riskframe.sources.snapshot import append_batch, merge_buckets, read_batches, read_snapshot
+from riskframe.sources.tables import SCHEMAS
 from riskframe.streaming.common import read_stream, run_available
 
-_FIELD_TYPES = {"quantity": LongType(), "price": DoubleType()}
-EVENT_SCHEMA = StructType(
-    [StructField("kind", StringType()), StructField("seq", LongType()),
-     StructField("account", LongType()), StructField("order_id", LongType())]
-    + [StructField(f, _FIELD_TYPES.get(f, StringType())) for f in TICKET_FIELDS]
-    + [StructField("late", BooleanType())])
-STATE_SCHEMA = StructType([StructField("last_seq", LongType()), StructField("issued", LongType()),
-                           StructField("last_cancel", LongType())])
-
-
-def _numberer(start: int):
-    """The per-account state function: number new Place rows, mark cancels and late rows."""
-    names = EVENT_SCHEMA.fieldNames()
-
-    def number(key, batches, state):
-        import pandas as pd
-
-        account = int(key[0])
-        if state.exists:
-            last_seq, issued, last_cancel = state.get
-        else:
-            last_seq, issued, last_cancel = None, start, None
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        rows = pd.concat(frames).drop_duplicates("seq").sort_values("seq", ignore_index=True)
-        late = rows["seq"] <= last_seq if last_seq is not None else rows["seq"].isna()
-        cancel = rows["type_name"] == CANCEL_ALL
-        new = ~late & ~cancel
-        cancels = rows.loc[cancel & ~late, "seq"]
-        frame = rows.assign(
-            kind=cancel.map({True: "cancel", False: "order"}), account=account, late=late,
-            order_id=(issued + new.cumsum()).astype("Int64").where(new), quantity=rows["quantity"].astype("Int64"))
-        top = int(rows["seq"].iloc[-1])
-        state.update((top if last_seq is None else max(top, last_seq), issued + int(new.sum()),
-                      int(cancels.iloc[-1]) if len(cancels) else last_cancel))
-        yield frame[names]
-
-    return number
-
-
-def order_events(spark: SparkSession, data_dir: str, source: str | None,
-                 max_files_per_trigger: int | None, start: int = 0,
-                 types: tuple[str, ...] = (PLACE, CANCEL_ALL)) -> DataFrame:
-    """Numbered Place rows (and cancel-all markers) of the streamed log, per account in seq order."""
-    ship_package(spark)
-    log = read_stream(spark, data_dir, "order_log", source, max_files_per_trigger)
-    log = log.filter(F.col("type_name").isin(*types)) \
-        .select("seq", "account", "type_name", *TICKET_FIELDS)
-    return log.groupBy("account").applyInPandasWithState(
-        _numberer(start), EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+COUNTERS = "account bigint, last_seq bigint, issued bigint, last_cancel bigint"
+
+
+def _ticket_schema(spark: SparkSession) -> StructType:
+    log = spark.createDataFrame([], SCHEMAS["order_log"]).withColumn("order_id", F.lit(0).cast("bigint"))
+    return ticket_checks(log).select(*TICKET_COLUMNS).schema
+
+
+def number_orders(log: DataFrame, batch_id: int, out: str, start: int) -> DataFrame:
+    """Number the new orders of one batch of the log; stores tickets, late rows and counters, returns the tickets."""
+    spark = log.sparkSession
+    counters = read_snapshot(spark, f"{out}/counters", COUNTERS, before=batch_id)
+    places = (log.filter(F.col("type_name") == PLACE).select("seq", "account", *TICKET_FIELDS)
+              .join(counters, "account", "left"))
+    late = F.coalesce(F.col("seq") <= F.col("last_seq"), F.lit(False))
+    numbered = running_totals(places.filter(~late), ["seq"], by=["account"], position="_n", distinct=True)
+    order_id = (F.coalesce("issued", F.lit(start)) + F.col("_n")).cast("bigint")
+    tickets = append_batch(ticket_checks(numbered.withColumn("order_id", order_id)).select(*TICKET_COLUMNS),
+                           f"{out}/tickets", batch_id)
+    append_batch(places.filter(late).dropDuplicates(["seq"]).select("seq", "account", *TICKET_FIELDS),
+                 f"{out}/late", batch_id)
+
+    none = F.lit(None).cast("bigint")
+    issued = tickets.groupBy("account").agg(F.max("seq").alias("last_seq"), F.max("order_id").alias("issued"),
+                                            none.alias("last_cancel"))
+    cancelled = last_cancels(log).select("account", none.alias("last_seq"), none.alias("issued"),
+                                         F.col("_cancel_seq").alias("last_cancel"))
+    largest = [F.max(c).alias(c) for c in ("last_seq", "issued", "last_cancel")]
+    merge_buckets(issued.unionByName(cancelled), f"{out}/counters", "account",
+                  lambda rows: rows.groupBy("account").agg(*largest), batch_id)
+    return tickets
 
 
 def stream_order_tickets(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          source: str | None = None, max_files_per_trigger: int | None = 1,
                          start: int = 0) -> DataFrame:
-    """Append tickets exactly once (file sink) with late rows as a side output; return the tickets.
-
-    The sink table is partitioned by ``output``: ``ticket`` rows are the
-    ticket table, ``late`` rows the side output.
-    """
+    """Number the streamed orders exactly once, with late rows in a table of their own; return all tickets."""
     out = job_folder(spark, "stream_order_tickets", out_dir)
-    events = order_events(spark, data_dir, source, max_files_per_trigger, start, types=(PLACE,))
-    rows = ticket_checks(events).withColumn(
-        "output", F.when(F.col("late"), F.lit("late")).otherwise(F.lit("ticket")))
-    sink = f"{out}/events"
-    query = (rows.select(*TICKET_COLUMNS, "kind", "output").writeStream.format("parquet")
-             .option("path", sink).option("checkpointLocation", f"{out}/checkpoint")
-             .partitionBy("output").outputMode("append").trigger(availableNow=True).start())
+
+    def number(log: DataFrame, batch_id: int) -> None:
+        number_orders(log, batch_id, out, start)
+
+    log = read_stream(spark, data_dir, "order_log", source, max_files_per_trigger)
+    query = (log.writeStream.foreachBatch(number)
+             .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
     run_available(query)
-    stored = spark.read.parquet(sink)
-    return stored.filter(F.col("output") == "ticket").select(*TICKET_COLUMNS)
+    return read_batches(spark, f"{out}/tickets", _ticket_schema(spark))
 
 
 def late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The late-row side output of a ticket stream run in ``out_dir``."""
-    return spark.read.parquet(f"{out_dir}/events").filter(F.col("output") == "late")
+    """The late rows of a stream run in ``out_dir``."""
+    schema = spark.createDataFrame([], SCHEMAS["order_log"]).select("seq", "account", *TICKET_FIELDS).schema
+    return read_batches(spark, f"{out_dir}/late", schema)
 
 
 def stream_open_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -121,35 +92,27 @@ def stream_open_orders(spark: SparkSession, data_dir: str, out_dir: str | None =
                        start: int = 0) -> DataFrame:
     """Maintain the open-order table batch by batch; return it after the log is drained.
 
-    Each batch adds its accepted orders and removes every order of an
-    account placed before that account's latest cancel-all in the batch.
-    The table is versioned per batch; re-applying a batch gives the same
-    version, so a replay after a restart changes nothing.
+    Each batch adds its accepted orders and removes every order of an account
+    placed before that account's latest cancel-all. Only buckets of accounts
+    that the batch mentions are rewritten.
     """
     out = job_folder(spark, "stream_open_orders", out_dir)
     table = f"{out}/open_orders"
-    events = ticket_checks(order_events(spark, data_dir, source, max_files_per_trigger, start)) \
-        .filter(~F.col("late"))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        import uuid
-
-        session = batch.persist().sparkSession  # used twice; the stateful step must run once
-        orders = batch.filter((F.col("kind") == "order") & F.col("accepted")).select(*OPEN_ORDER_COLUMNS)
-        cancels = batch.filter(F.col("kind") == "cancel").groupBy("account") \
-            .agg(F.max("seq").alias("_cancel"))
-        version = current_version(session, table)
-        rows = orders if version is None else session.read.parquet(version).unionByName(orders)
-        rows = rows.dropDuplicates(["seq"]).join(cancels, "account", "left")
-        kept = rows.filter(F.col("_cancel").isNull() | (F.col("seq") > F.col("_cancel")))
-        kept.select(*OPEN_ORDER_COLUMNS).write.parquet(f"{table}/v{batch_id:012d}-{uuid.uuid4().hex}")
-        batch.unpersist()
-
-    query = (events.writeStream.outputMode("append").foreachBatch(merge)
-             .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
+
+    def merge(log: DataFrame, batch_id: int) -> None:
+        tickets = number_orders(log, batch_id, out, start)
+        cancels = read_snapshot(log.sparkSession, f"{out}/counters", COUNTERS).select("account", "last_cancel")
+
+        def still_open(rows: DataFrame) -> DataFrame:
+            known = rows.join(cancels, "account", "left")
+            return known.filter("last_cancel IS NULL OR seq > last_cancel").select(*OPEN_ORDER_COLUMNS)
+
+        merge_buckets(tickets.filter("accepted").select(*OPEN_ORDER_COLUMNS), table, "account", still_open, batch_id,
+                      touching=log.filter(F.col("type_name") == CANCEL_ALL))
+
+    log = read_stream(spark, data_dir, "order_log", source, max_files_per_trigger)
+    query = (log.writeStream.foreachBatch(merge).option("checkpointLocation", f"{out}/checkpoint")
+             .trigger(availableNow=True).start())
     run_available(query)
-    version = current_version(spark, table)
-    if version is None:
-        schema = StructType([f for f in EVENT_SCHEMA.fields if f.name in OPEN_ORDER_COLUMNS])
-        return spark.createDataFrame([], schema).select(*OPEN_ORDER_COLUMNS)
-    return spark.read.parquet(version)
+    schema = _ticket_schema(spark)
+    return read_snapshot(spark, table, StructType([schema[c] for c in OPEN_ORDER_COLUMNS]))

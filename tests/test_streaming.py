@@ -8,8 +8,10 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from riskframe.plans import history, orders
+from riskframe.sources.snapshot import bucket_folders, merge_latest, read_batches, read_snapshot
 from riskframe.streaming import history as stream_history
 from riskframe.streaming import messages as stream_messages
 from riskframe.streaming import orders as stream_orders
@@ -92,6 +94,47 @@ def test_open_orders_survive_restart(spark, sf0001, out_dir):
     assert_same_rows(rows(got), rows(orders.open_orders(spark, sf0001)))
 
 
+def test_replayed_batch_issues_the_same_ids(spark, sf0001, out_dir):
+    log = spark.read.parquet(f"{sf0001}/order_log.parquet")
+    middle = log.agg(F.percentile_approx("seq", 0.5)).first()[0]
+    stream_orders.number_orders(log.where(F.col("seq") <= middle), 0, out_dir, 0)
+    second = log.where(F.col("seq") > middle)
+    first_try = rows(stream_orders.number_orders(second, 1, out_dir, 0))
+    assert_same_rows(rows(stream_orders.number_orders(second, 1, out_dir, 0)), first_try)
+    stored = read_batches(spark, f"{out_dir}/tickets", stream_orders._ticket_schema(spark))
+    assert_same_rows(rows(stored), rows(orders.order_tickets(spark, sf0001)))
+
+
+def test_busy_account_is_numbered_by_several_tasks(spark, sf0001, out_dir):
+    log = spark.read.parquet(f"{sf0001}/order_log.parquet").withColumn("account", F.col("seq") * 0 + 1)
+    # As with a large batch: no merging of small partitions, and rows too large to broadcast.
+    large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in large.items():
+        spark.conf.set(name, value)
+    try:
+        tickets = stream_orders.number_orders(log, 0, out_dir, 0)
+    finally:
+        for name in large:
+            spark.conf.unset(name)
+    assert tickets.select(F.input_file_name()).distinct().count() > 3
+    assert tuple(tickets.agg(F.count_distinct("order_id"), F.max("order_id")).first()) == (tickets.count(),) * 2
+
+
+def test_merge_rewrites_only_touched_buckets(spark, out_dir):
+    table, rows_of = f"{out_dir}/t", lambda ids, period: spark.createDataFrame(
+        [(i, period) for i in ids], "loan_id bigint, last_period bigint")
+    merge_latest(rows_of(range(200), 1), table)
+    before = bucket_folders(spark, table)
+    merge_latest(rows_of([7], 2), table)
+    after = bucket_folders(spark, table)
+    assert len(before) > 20 and after.keys() == before.keys()
+    assert sum(after[b] != before[b] for b in before) == 1
+    merge_latest(rows_of([7, 8], 0), table)
+    got = read_snapshot(spark, table, rows_of([], 0).schema)
+    assert sorted(map(tuple, got.collect())) == [(i, 2 if i == 7 else 1) for i in range(200)]
+    assert read_snapshot(spark, f"{out_dir}/none", got.schema).count() == 0
+
+
 def test_message_routing_writes_each_row_once_per_channel(spark, sf0001, out_dir):
     src, add_rest = staged(f"{sf0001}/broker_messages.parquet", 4, 1)
     stream_messages.stream_message_routing(spark, sf0001, out_dir, source=src)
