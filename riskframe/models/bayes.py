@@ -20,8 +20,8 @@ def fit_naive_bayes(df: DataFrame, label: str, features: Sequence[str], alpha: f
 
     theta = ln((S_cf + alpha) / (sum_f S_cf + alpha * d)) for d features.
     The class prior is normalised to sum to one (by default the class
-    shares). A negative feature value fails the job, as multinomial naive
-    Bayes needs counts.
+    shares). Every class of ``prior`` gets its rows, also without any data. A
+    negative feature value fails the job, as multinomial naive Bayes needs counts.
     """
     d = len(features)
     sums = df.groupBy(F.col(label).cast("int").alias("class_label")).agg(
@@ -29,9 +29,13 @@ def fit_naive_bayes(df: DataFrame, label: str, features: Sequence[str], alpha: f
         *[F.sum(f).cast("double").alias(f"_s{i}") for i, f in enumerate(features)],
         *[F.min(f).alias(f"_m{i}") for i, f in enumerate(features)],
     )
+    if prior is not None:
+        classes = df.sparkSession.createDataFrame([(c,) for c in prior], "class_label int")
+        sums = F.broadcast(classes).join(sums, "class_label", "left")
     non_negative = F.lit(True)
     for i in range(d):
         non_negative = non_negative & F.coalesce(F.col(f"_m{i}") >= 0, F.lit(True))
+    sums = sums.fillna(0.0, [f"_s{i}" for i in range(d)])
     total = sum((F.col(f"_s{i}") for i in range(1, d)), F.col("_s0"))
     long = sums.select(
         "class_label", "_rows", total.alias("_total"), non_negative.alias("_ok"),

@@ -55,6 +55,11 @@ def _family(field: StructField) -> str:
     return t.typeName()
 
 
+def _same(a, b) -> bool:
+    """Equality as in Spark, where NaN equals NaN."""
+    return a == b or (a != a and b != b)
+
+
 def redundancy_profile(df: DataFrame) -> DataFrame:
     """All-NULL, constant, copied and fixed-offset columns, one row per finding.
 
@@ -83,7 +88,7 @@ def redundancy_profile(df: DataFrame) -> DataFrame:
         n = stats[f"n{i}"]
         if n == 0:
             findings.append((c, "all_null", None, None))
-        elif c in comparable and n == rows and stats[f"lo{i}"] == stats[f"hi{i}"]:
+        elif c in comparable and n == rows and _same(stats[f"lo{i}"], stats[f"hi{i}"]):
             findings.append((c, "constant", None, None))
 
     candidates: list[tuple[int, int, str]] = []
@@ -97,8 +102,7 @@ def redundancy_profile(df: DataFrame) -> DataFrame:
                 # Both entirely NULL: equal in every row, NULL matching NULL.
                 findings.append((b, "copy", a, None))
                 continue
-            same_range = stats[f"lo{i}"] == stats[f"lo{j}"] and stats[f"hi{i}"] == stats[f"hi{j}"]
-            if same_range:
+            if all(_same(stats[f"{end}{i}"], stats[f"{end}{j}"]) for end in ("lo", "hi")):
                 candidates.append((i, j, "copy"))
             if fam[a] == "numeric":
                 d_lo = stats[f"lo{j}"] - stats[f"lo{i}"]

@@ -15,12 +15,26 @@ from pyspark.sql.types import StructType
 
 from riskframe.session import ship_package
 
+# Quotes are doubled, blanks kept, and only a field without quotes can be NULL.
+CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": "\x00"}
 
-def read_series_csv(spark: SparkSession, path: str, schema: StructType,
-                    date_format: str = "yyyy-MM-dd") -> DataFrame:
-    """A headed CSV whose first column is the date key, read with a fixed schema."""
-    return (spark.read.option("header", True).option("dateFormat", date_format)
-            .option("mode", "PERMISSIVE").schema(schema).csv(path))
+
+def read_series_csv(spark: SparkSession, path: str, schema: StructType | str, date_format: str = "yyyy-MM-dd",
+                    record: str | None = None, multi_line: bool = False) -> DataFrame:
+    """Headed CSV files with a date column, read with a fixed schema.
+
+    ``record`` names a further column for the whole text of each record that
+    does not fit the schema; what can be read of it is kept. Fields quoted in
+    the usual way may hold any character, line breaks only with ``multi_line``
+    (then a file is one task). An empty field is NULL, a quoted empty one is not.
+    """
+    if record:
+        names = schema if isinstance(schema, str) else ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        schema = f"{names}, `{record}` string"
+    options: dict = CSV_OPTIONS | {"dateFormat": date_format, "multiLine": multi_line, "mode": "PERMISSIVE"}
+    if record:
+        options["columnNameOfCorruptRecord"] = record
+    return spark.read.options(header=True, **options).schema(schema).csv(path)
 
 
 def _conform(frame, schema: StructType):

@@ -15,10 +15,12 @@ from riskframe.functions.scalar import nan_to_null
 from riskframe.operators.labels import is_known_status
 from riskframe.operators.sets import append_parts
 from riskframe.plans.base import job_folder, write_table
+from riskframe.sources.files import CSV_OPTIONS, read_series_csv
 from riskframe.sources.tables import SCHEMAS, read_table, table_path
 
 # Validation rules of the tape, in the order they are checked.
 TAPE_RULES = ("bad_record", "unknown_status", "zero_installment", "bad_amount")
+SERIES_TYPES = {"trade_date": "date", "series_id": "string", "vol": "double", "price": "double", "volume": "bigint"}
 
 
 def validate_tape(tape: DataFrame, bad_ids: DataFrame) -> DataFrame:
@@ -121,3 +123,40 @@ def ingest_market_series(spark: SparkSession, data_dir: str, out_dir: str | None
         return write_table(report, f"{out}/report")
     finally:
         keyed.unpersist()
+
+
+def ingest_series_csv(spark: SparkSession, path: str, out_dir: str | None = None,
+                      date_format: str = "MM/dd/yyyy") -> DataFrame:
+    """Load market series from headed CSV files and report good and rejected records per series.
+
+    Writes ``series`` (typed rows; missing numbers and NaN are NULL),
+    ``rejected`` (the whole text of every other record and why it was
+    rejected) and the report that is returned. Reasons, the first one counts:
+    ``fields`` (too few or too many), ``date`` (none, or no such day), ``number``.
+    """
+    out = job_folder(spark, "ingest_series_csv", out_dir)
+    text = read_series_csv(spark, path, ", ".join(f"{c} string" for c in SERIES_TYPES), record="_record", multi_line=True)
+    typed = {c: F.col(c).try_cast(t) for c, t in SERIES_TYPES.items()} | {
+        "trade_date": F.try_to_timestamp("trade_date", F.lit(date_format)).cast("date")}
+    unreadable = F.lit(False)
+    for c in ("vol", "price", "volume"):
+        unreadable = unreadable | (F.col(c).isNotNull() & typed[c].isNull())
+    reason = (F.when(F.col("_record").isNotNull(), "fields").when(typed["trade_date"].isNull(), "date")
+              .when(unreadable, "number"))
+    record = F.coalesce("_record", F.to_csv(F.struct(*SERIES_TYPES), CSV_OPTIONS | {"nullValue": ""}))
+    checked = text.select(reason.alias("reason"), F.when(reason.isNotNull(), record).alias("record"),
+                          *[c.alias(name) for name, c in typed.items()])
+    checked = checked.withColumns({c: nan_to_null(c) for c in ("vol", "price")}).persist()
+    try:
+        good = F.col("reason").isNull()
+        checked.where(good).drop("record", "reason").write.parquet(f"{out}/series")
+        checked.where(~good).select("series_id", "record", "reason").write.parquet(f"{out}/rejected")
+        return write_table(checked.groupBy("series_id").agg(
+            F.count(F.lit(1)).alias("n_records"), F.count_if(good).alias("n_good"),
+            *[F.count_if(F.coalesce(F.col("reason") == r, F.lit(False))).alias(f"n_{r}") for r in ("fields", "date", "number")],
+            F.min(F.when(good, F.col("trade_date"))).alias("first_date"),
+            F.max(F.when(good, F.col("trade_date"))).alias("last_date"),
+            F.min(F.when(good, F.col("price"))).alias("min_price"),
+            F.max(F.when(good, F.col("price"))).alias("max_price")), f"{out}/report")
+    finally:
+        checked.unpersist()

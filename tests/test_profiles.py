@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from riskframe.models.bayes import fit_naive_bayes
+from riskframe.operators.aggregates import redundancy_profile
 from riskframe.plans import tape
 from tests.conftest import assert_same_rows, data_root
 
@@ -85,3 +88,18 @@ def test_tape_dummies(spark, sf001):
         has = prepared.set_index("loan_id")[c].notna()
         assert (sums[has[has].index] == 1).all()
         assert (sums[has[~has].index] == 0).all()
+
+
+def test_redundant_columns_with_nan(spark):
+    nan = float("nan")
+    df = spark.createDataFrame([(1.0, 1.0, nan, 2.0), (nan, nan, nan, nan), (3.0, 3.0, nan, 4.0)],
+                               "a double, b double, c double, d double")
+    assert {tuple(r)[:3] for r in redundancy_profile(df).collect()} == {("b", "copy", "a"), ("c", "constant", None)}
+
+
+def test_naive_bayes_has_rows_for_a_class_without_data(spark):
+    df = spark.createDataFrame([(0, 3.0, 1.0), (0, 2.0, None)], "y int, u double, v double")
+    got = {tuple(r)[:3]: r["theta"] for r in fit_naive_bayes(df, "y", ["u", "v"], prior={0: 1.0, 1: 1.0})
+           .select("class_label", "feature", "feature_sum", "theta").collect()}
+    assert got == {(0, "u", 5.0): pytest.approx(math.log(6 / 8)), (0, "v", 1.0): pytest.approx(math.log(2 / 8)),
+                   (1, "u", 0.0): pytest.approx(math.log(1 / 2)), (1, "v", 0.0): pytest.approx(math.log(1 / 2))}

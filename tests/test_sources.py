@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from riskframe.sources.files import ingest_stata, ingest_workbooks, read_series_csv
+from riskframe.sources.ingest import ingest_series_csv
 
 SERIES = StructType([StructField("trade_date", DateType()), StructField("vol", DoubleType()),
                      StructField("price", DoubleType())])
@@ -25,6 +26,23 @@ def test_series_csv(spark):
         (dt.date(2020, 1, 2), 12.5, 3000.1), (dt.date(2020, 1, 3), 0.0, None)]
 
 
+def test_ingest_series_csv_keeps_what_it_cannot_read(spark, tmp_path):
+    # Records made up for the test, some of them damaged.
+    lines = ['01/31/2020,A,12.5,3000.1,5', '02/31/2020,A,12.5,3000.1,5', ',A,1,1,5', '01/30/2020,A,n/a,1,5',
+             '01/30/2020,A', '02/01/2020,A,NaN,,', '01/31/2020,"B, ""x""\n",1,2,3,4', '01/31/2020,"B, ""x""\n",1,2,3']
+    os.mkdir(tmp_path / "in")
+    for i, part in enumerate((lines[:4], lines[4:])):
+        (tmp_path / "in" / f"{i}.csv").write_text("\n".join(["trade_date,series_id,vol,price,volume", *part]) + "\n")
+    out = f"{tmp_path}/out"
+    report = {r[0]: tuple(r)[1:] for r in ingest_series_csv(spark, f"{tmp_path}/in", out).collect()}
+    day = dt.date(2020, 1, 31)
+    assert report == {"A": (6, 2, 1, 2, 1, day, dt.date(2020, 2, 1), 3000.1, 3000.1),
+                      'B, "x"\n': (2, 1, 1, 0, 0, day, day, 2.0, 2.0)}
+    rejected = {r["record"]: r["reason"] for r in spark.read.parquet(f"{out}/rejected").collect()}
+    assert rejected == {lines[1]: "date", lines[2]: "date", lines[3]: "number", lines[4]: "fields", lines[6]: "fields"}
+    assert spark.read.parquet(f"{out}/series").where("vol IS NULL AND price IS NULL AND volume IS NULL").count() == 1
+
+
 LOANS = StructType([StructField("loan_id", LongType()), StructField("loan_status", StringType()),
                     StructField("loan_amnt", DoubleType())])
 
