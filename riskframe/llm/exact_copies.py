@@ -7,16 +7,17 @@ all of its bits. Different texts with the same key form a chain, and texts
 count as copies only if their bytes agree.
 
 Each task first merges the copies among its own rows, so a text that makes up
-a third of all rows reaches its owner a few times only. An index file is an
-Arrow file with one record batch per bucket and the directory in its metadata.
+a third of all rows reaches its owner a few times only. Owners take their texts
+bucket by bucket, so they hold one bucket in memory, however large the index. An
+index file is an Arrow file with one record batch per bucket; the directory comes last.
 """
 
 from __future__ import annotations
 
 import hashlib
-import json
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
@@ -29,6 +30,7 @@ from riskframe.plans.base import write_table
 from riskframe.session import run_folder, ship_package
 
 BUCKET_KEYS = 1024
+BUCKET_BYTES = 16 << 20
 ENTRY = pa.schema([("key", pa.uint64()), ("sha256", pa.string()), ("keep_id", pa.int64()),
                    ("n_keep", pa.int64()), ("group_size", pa.int64()), ("text", pa.binary())])
 
@@ -41,66 +43,92 @@ def _later(a: tuple, b: tuple) -> tuple:
     return (*max(a, b, key=rank)[:2], a[2] + b[2])
 
 
-class Bucket:
-    def __init__(self, depth: int) -> None:
-        self.depth, self.chains = depth, {}
+def reversed_bits(keys: np.ndarray) -> np.ndarray:
+    """64-bit keys with their lowest bit first."""
+    bits = np.unpackbits(keys.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)
+    return np.packbits(bits[:, ::-1], axis=1).view(">u8").ravel().astype(np.uint64)
 
 
-class ExtendibleIndex:
-    """key -> chain of [packed text, (largest id, rows with it, rows)]."""
+class IndexWriter:
+    """Writes an extendible-hash index of texts whose keys come lowest bit first.
 
-    def __init__(self, bucket_keys: int = BUCKET_KEYS) -> None:
-        self.bucket_keys, self.depth, self.directory = bucket_keys, 0, [Bucket(0)]
-        self._unpack = zstandard.ZstdDecompressor().decompress
+    A bucket holds the keys that end in the same bits. In this order they
+    follow each other, so only the current bucket is in memory. If it gets
+    overfull, it splits by one more bit; the upper half comes later.
+    """
+
+    def __init__(self, out, bucket_keys: int = BUCKET_KEYS, bucket_bytes: int = BUCKET_BYTES) -> None:
+        self._out, self._file = out, pa.ipc.new_file(out, ENTRY)
+        self._limits, self._unpack = (bucket_keys, bucket_bytes), zstandard.ZstdDecompressor().decompress
+        self._ending, self._depth = 0, 0  # of the keys in the current bucket
+        self._later: list[tuple[int, int]] = []  # endings and depths of the buckets that follow, last one first
+        self._chains: dict[int, list] = {}
+        self._bytes = self.n_texts = self.most_keys = 0
+        self._written: list[tuple[int, int]] = []
 
     def add(self, key: int, packed: bytes, found: tuple) -> None:
-        bucket = self.directory[key & ((1 << self.depth) - 1)]
-        chain = bucket.chains.setdefault(key, [])
+        """Add a text (compressed) with its (largest id, rows with it, rows)."""
+        while key & ((1 << self._depth) - 1) != self._ending:
+            self._write(self._chains)
+            self._chains, self._bytes = {}, 0
+            self._ending, self._depth = self._later.pop()
+        chain = self._chains.setdefault(key, [])
         for entry in chain:
             if entry[0] == packed or self._unpack(entry[0]) == self._unpack(packed):
                 entry[1] = _later(entry[1], found)
                 return
         chain.append([packed, found])
-        while len(bucket.chains) > self.bucket_keys and bucket.depth < 64:
-            self._split(bucket)
-            bucket = self.directory[key & ((1 << self.depth) - 1)]
-
-    def _split(self, full: Bucket) -> None:
-        if full.depth == self.depth:
-            self.directory += self.directory
-            self.depth += 1
-        halves = Bucket(full.depth + 1), Bucket(full.depth + 1)
-        for key, chain in full.chains.items():
-            halves[key >> full.depth & 1].chains[key] = chain
-        first = next(iter(full.chains)) & ((1 << full.depth) - 1)
-        for slot in range(first, len(self.directory), 1 << full.depth):
-            self.directory[slot] = halves[slot >> full.depth & 1]
-
-    def write(self, out) -> int:
-        """Write all buckets and the directory; the number of different texts."""
-        buckets = {id(b): b for b in self.directory}
-        number = {k: i for i, k in enumerate(buckets)}
-        meta = {"depth": str(self.depth), "directory": json.dumps([number[id(b)] for b in self.directory])}
-        n = 0
-        with pa.ipc.new_file(out, ENTRY.with_metadata(meta)) as writer:
-            for bucket in buckets.values():
-                rows = [(key, hashlib.sha256(self._unpack(packed)).hexdigest(), *found, packed)
-                        for key, chain in bucket.chains.items() for packed, found in chain]
-                columns = list(zip(*rows)) or [()] * len(ENTRY)
-                writer.write_batch(pa.record_batch(
-                    [pa.array(c, f.type) for c, f in zip(columns, ENTRY)], schema=ENTRY))
-                n += len(rows)
-        out.close()
-        return n
+        self._bytes += len(packed)
+        self.most_keys = max(self.most_keys, len(self._chains))
+        while len(self._chains) > 1 and (len(self._chains) > self._limits[0] or self._bytes > self._limits[1]):
+            self._split()
+
+    def _split(self) -> None:
+        bit = 1 << self._depth
+        self._depth += 1
+        upper = {key: chain for key, chain in self._chains.items() if key & bit}
+        if upper:
+            self._write({key: chain for key, chain in self._chains.items() if not key & bit})
+            self._ending |= bit
+            self._chains, self._bytes = upper, sum(len(packed) for chain in upper.values() for packed, _ in chain)
+        else:
+            self._later.append((self._ending | bit, self._depth))
+
+    def _write(self, chains: dict[int, list]) -> None:
+        rows = [(key, hashlib.sha256(self._unpack(packed)).hexdigest(), *found, packed)
+                for key, chain in chains.items() for packed, found in chain]
+        self._file.write_batch(pa.record_batch(
+            [pa.array(c, f.type) for c, f in zip(list(zip(*rows)) or [()] * len(ENTRY), ENTRY)], schema=ENTRY))
+        depth = self._depth
+        self._written.append((min(chains) & ((1 << depth) - 1) if chains else self._ending, depth))
+        self.n_texts += len(rows)
+
+    def close(self) -> int:
+        """Write what is left and the directory; the number of different texts."""
+        while True:
+            self._write(self._chains)
+            if not self._later:
+                break
+            self._chains = {}
+            self._ending, self._depth = self._later.pop()
+        depth = max(d for _, d in self._written)
+        directory = np.zeros(1 << depth, np.int32)
+        for number, (ending, d) in enumerate(self._written):
+            directory[ending::1 << d] = number
+        last = [[depth], [None], [None], [None], [None], [directory.tobytes()]]
+        self._file.write_batch(pa.record_batch([pa.array(c, f.type) for c, f in zip(last, ENTRY)], schema=ENTRY))
+        self._file.close()
+        self._out.close()
+        return self.n_texts
 
 
 def find_text(path: str, text: bytes) -> dict | None:
-    """The entry of ``text`` in an index file, reading its bucket only; None if there is none."""
+    """The entry of ``text`` in an index file, reading the directory and its bucket only; None if there is none."""
     key = xxhash.xxh3_64_intdigest(text)
     with read_file(path) as source, pa.ipc.open_file(source) as index:
-        meta = index.schema.metadata
-        slot = key & ((1 << int(meta[b"depth"])) - 1)
-        for row in index.get_batch(json.loads(meta[b"directory"])[slot]).to_pylist():
+        last = index.get_batch(index.num_record_batches - 1).to_pylist()[0]
+        slot = key & ((1 << last["key"]) - 1)
+        for row in index.get_batch(int(np.frombuffer(last["text"], np.int32)[slot])).to_pylist():
             if row["key"] == key and zstandard.ZstdDecompressor().decompress(row["text"]) == text:
                 return row
     return None
@@ -115,25 +143,30 @@ def build_index(docs: DataFrame, folder: str, bucket_keys: int = BUCKET_KEYS) ->
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), utf8(batch.column("text"))):
                 one = (doc_id, 1, 1)
                 groups[text] = _later(groups[text], one) if text in groups else one
-            keys = [xxhash.xxh3_64_intdigest(text) for text in groups]
+            keys = np.fromiter(map(xxhash.xxh3_64_intdigest, groups), np.uint64, len(groups))
             ids, keeps, rows = zip(*groups.values())
             yield pa.RecordBatch.from_arrays(
-                [pa.array([k >> 48 for k in keys], pa.int32()), pa.array([k - (k >> 63 << 64) for k in keys]),
+                [pa.array((keys >> np.uint64(40)).astype(np.int32)), pa.array(reversed_bits(keys).view(np.int64)),
                  pa.array(ids, pa.int64()), pa.array(keeps), pa.array(rows), pa.array(map(pack, groups))],
-                ["key_range", "key", "keep_id", "n_keep", "n", "text"])
+                ["key_range", "backwards", "keep_id", "n_keep", "n", "text"])
 
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = ExtendibleIndex(bucket_keys)
+        index, path = None, None
         for batch in batches:
-            for _, key, *found, text in zip(*(c.to_pylist() for c in batch.columns)):
-                index.add(key % (1 << 64), text, tuple(found))
-        if index.directory[0].chains or index.depth:
-            out, path = new_file(f"{folder}/index", ".arrow")
-            yield pa.RecordBatch.from_pylist([{"path": path, "n_texts": index.write(out)}])
+            if batch.num_rows and index is None:
+                out, path = new_file(f"{folder}/index", ".arrow")
+                index = IndexWriter(out, bucket_keys)
+            keys = reversed_bits(batch.column("backwards").to_numpy().view(np.uint64)).tolist()
+            for key, *found, text in zip(keys, *(batch.column(c).to_pylist() for c in ("keep_id", "n_keep", "n", "text"))):
+                index.add(key, text, tuple(found))
+        if index:
+            yield pa.RecordBatch.from_pylist([{"path": path, "n_texts": index.close()}])
 
     distinct = map_texts(docs.select("doc_id", "text"), combine,
-                         "key_range int, key bigint, keep_id bigint, n_keep bigint, n bigint, text binary")
-    owned = distinct.repartition("key_range").mapInArrow(own, "path string, n_texts bigint")
+                         "key_range int, backwards bigint, keep_id bigint, n_keep bigint, n bigint, text binary")
+    # Signed numbers sort as unsigned ones do once the sign bit is flipped.
+    unsigned = F.col("backwards").bitwiseXOR(F.lit(-(1 << 63)))
+    owned = distinct.repartition("key_range").sortWithinPartitions(unsigned).mapInArrow(own, "path string, n_texts bigint")
     return write_table(owned, f"{folder}/files")
 
 
@@ -146,7 +179,7 @@ def read_index(files: DataFrame) -> DataFrame:
         for batch in batches:
             for path in batch.column("path").to_pylist():
                 with read_file(path) as source, pa.ipc.open_file(source, options=options) as index:
-                    for i in range(index.num_record_batches):
+                    for i in range(index.num_record_batches - 1):
                         yield pa.RecordBatch.from_arrays(index.get_batch(i).columns, wanted)
 
     ship_package(files.sparkSession)

@@ -13,10 +13,13 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
+import zstandard
 
 from riskframe.llm import (exact_copies, mixing, packing, personal_data, quality_rules, quality_scores,
                            repeated_passages, similar_documents, token_planes, web_archives)
 from riskframe.llm.components import connected_components
+from riskframe.llm.files import new_file
 from riskframe.llm.text_statistics import text_statistics
 from riskframe.llm.tokenizing import MARKS, WordIds, vocabulary_file
 
@@ -102,20 +105,33 @@ def test_exact_copies(docs, empty, tmp_path):
 
 
 def test_index_splits_buckets_and_chains_collisions(tmp_path):
-    import zstandard
-
-    from riskframe.llm.files import new_file
-
-    pack, index = zstandard.ZstdCompressor().compress, exact_copies.ExtendibleIndex(bucket_keys=2)
-    for i in range(40):
-        index.add(i % 20, pack(b"%d" % (i % 20)), (i, 1, 1))
-    index.add(5, pack(b"same key, other text"), (99, 1, 1))
-    assert index.depth >= 3 and max(len(b.chains) for b in index.directory) <= 2
-    chain = index.directory[5 & ((1 << index.depth) - 1)].chains[5]
-    assert [entry[1] for entry in chain] == [(25, 1, 2), (99, 1, 1)]
-    out, path = new_file(str(tmp_path), ".arrow")
-    assert index.write(out) == 21
-    assert exact_copies.find_text(path, b"not there") is None
+    pack = zstandard.ZstdCompressor().compress
+    for limits in ({"bucket_keys": 3}, {"bucket_bytes": 60}, {}):
+        out, path = new_file(str(tmp_path), ".arrow")
+        index = exact_copies.IndexWriter(out, **limits)
+        keys = {xxhash.xxh3_64_intdigest(b"%d" % i): b"%d" % i for i in range(300)}
+        order = exact_copies.reversed_bits(np.array(list(keys), np.uint64))
+        for key in (list(keys)[i] for i in np.argsort(order)):
+            index.add(key, pack(keys[key]), (int(keys[key]), 1, 1))
+            index.add(key, pack(b"same key, other text"), (99, 1, 1))
+            index.add(key, pack(keys[key]), (-1, 1, 1))
+        assert index.close() == 600 and (index.most_keys <= 4) == bool(limits)
+        assert all(exact_copies.find_text(path, text)["keep_id"] == int(text) for text in keys.values())
+        assert exact_copies.find_text(path, b"7")["group_size"] == 2 and exact_copies.find_text(path, b"not there") is None
+
+
+def test_exact_copy_groups(spark, docs, empty, tmp_path):
+    repeated = docs.union(docs.where("doc_id IN (7, 61)"))
+    repeated.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = [r for row in corpus() for r in [row] * (1 + (row[0] in (7, 61)))]
+    groups = defaultdict(list)
+    for row in rows:
+        groups[row[1] or ""].append(row[0])
+    want = Counter()
+    for text, ids in groups.items():
+        for i, doc_id in enumerate(sorted(ids, reverse=True)):
+            want[doc_id, max(ids), len(ids), i == 0, hashlib.sha256(text.encode()).hexdigest()] += 1
+    assert Counter(map(tuple, exact_copies.exact_copy_groups(spark, str(tmp_path)).collect())) == want
 
 
 def test_similar_documents(docs, empty, tmp_path):
