@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from riskframe.operators import aggregates as agg
 from riskframe.operators.joins import attach_latest, latest_per_key
@@ -69,25 +70,35 @@ def loan_status_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None
     return read_snapshot(spark, table, latest_records(sources[0]).schema)
 
 
+def by_period(history: DataFrame) -> tuple[DataFrame, WindowSpec]:
+    """The history without copies, and a window over each loan's periods; one shuffle by loan serves both."""
+    rows = history.repartition("loan_id").dropDuplicates(["loan_id", "period"])
+    return rows, Window.partitionBy("loan_id").orderBy("period")
+
+
+def status_moves(history: DataFrame) -> DataFrame:
+    """from_status, to_status and n_transitions: a loan's status in one period and in the next.
+
+    Repeated rows count once; gaps in the periods and NULL statuses give no
+    move. Staying is a move too.
+    """
+    rows, periods = by_period(history.select("loan_id", "period", "period_end_lstat")
+                              .filter(F.col("period_end_lstat").isNotNull()))
+    moves = rows.select(F.col("period_end_lstat").alias("from_status"), "period",
+                        F.lead("period_end_lstat").over(periods).alias("to_status"),
+                        F.lead("period").over(periods).alias("_next")).filter(F.col("_next") == F.col("period") + 1)
+    return moves.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("n_transitions"))
+
+
 def status_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-to-month status transitions: counts and shares per starting status.
 
-    Pairs each loan's record at period p with its record at p + 1 (repeated
-    rows count once; gaps in the periods give no pair; NULL statuses are
-    left out). share = transitions from a status to another / all
-    transitions from that status. The table behind the roll rates.
+    share = transitions from a status to another / all transitions from that
+    status. The table behind the roll rates.
     """
-    rows = load(spark, data_dir, "loan_history").select("loan_id", "period", "period_end_lstat") \
-        .filter(F.col("period_end_lstat").isNotNull()).dropDuplicates(["loan_id", "period"])
-    nxt = rows.select("loan_id", (F.col("period") - 1).alias("period"),
-                      F.col("period_end_lstat").alias("to_status"))
-    pairs = rows.join(nxt, ["loan_id", "period"], "inner") \
-        .select(F.col("period_end_lstat").alias("from_status"), "to_status")
-    counts = pairs.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("n_transitions"))
-    totals = counts.groupBy("from_status").agg(F.sum("n_transitions").alias("_from_total"))
-    return counts.join(totals, "from_status").select(
-        "from_status", "to_status", "n_transitions",
-        (F.col("n_transitions") / F.col("_from_total")).alias("share"))
+    counts = status_moves(load(spark, data_dir, "loan_history"))
+    totals = F.sum("n_transitions").over(Window.partitionBy("from_status"))
+    return counts.withColumn("share", F.col("n_transitions") / totals)
 
 
 def vintage_charge_off_curves(spark: SparkSession, data_dir: str) -> DataFrame:

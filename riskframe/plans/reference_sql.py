@@ -568,6 +568,21 @@ SELECT g.issue_d AS issue_month, g.m AS months_on_book, g.n_loans,
   (SELECT count(*) FROM loans l WHERE l.issue_d = g.issue_d AND l.m <= g.m) / g.n_loans AS cum_rate
 FROM grid g"""
 
+RECONCILE_TAPE_HISTORY = """
+WITH h AS (SELECT DISTINCT ON (loan_id, period) * FROM loan_history), moved AS (
+  SELECT *, lag(balance) OVER (PARTITION BY loan_id ORDER BY period) AS before FROM h
+), seen AS (
+  SELECT loan_id, count(*) AS n_periods, max(period) - min(period) + 1 - count(*) AS n_gaps,
+    count(*) FILTER (balance > before AND NOT isnan(balance) AND NOT isnan(before)) AS n_rises FROM moved GROUP BY loan_id
+), latest AS (
+  SELECT loan_id, period_end_lstat AS last_status FROM h
+  QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY period DESC) = 1
+)
+SELECT coalesce(t.loan_id, s.loan_id) AS loan_id, t.loan_id IS NOT NULL AS on_tape, s.loan_id IS NOT NULL AS in_history,
+  t.loan_status AS tape_status, last_status, t.loan_status = last_status AS status_agrees,
+  coalesce(n_periods, 0) AS n_periods, coalesce(n_gaps, 0) AS n_gaps, coalesce(n_rises, 0) AS n_rises
+FROM loan_tape t FULL JOIN (seen s JOIN latest USING (loan_id)) ON t.loan_id = s.loan_id"""
+
 
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL, for every query that has one."""

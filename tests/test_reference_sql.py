@@ -9,7 +9,7 @@ import os
 
 import pytest
 
-from riskframe.plans import curves, grade_model, history, market, orders, screening, tape, validation
+from riskframe.plans import curves, grade_model, history, market, orders, performance, screening, tape, validation
 from riskframe.plans.reference_sql import reference_sql
 from riskframe.sources import ingest
 from riskframe.streaming import history as stream_history
@@ -72,6 +72,7 @@ JOBS = {
     "naive_bayes_model": screening.naive_bayes_model,
     "loan_screen": screening.loan_screen,
     "application_drift": validation.application_drift,
+    "reconcile_tape_history": performance.reconcile_tape_history,
 }
 
 
