@@ -111,7 +111,8 @@ def shared_bands(sets: DataFrame) -> DataFrame:
     """
     entries = sets.select("set_key", F.explode("bands").alias("band"))
     drawn = F.min(F.struct(F.xxhash64("band", "set_key").alias("draw"), "set_key"))["set_key"]
-    centres = entries.groupBy("band").agg(drawn.alias("centre"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Stored, because adaptive execution splits a large band only if both sides of the join are plain tables.
+    centres = cut_lineage(entries.groupBy("band").agg(drawn.alias("centre"), F.count(F.lit(1)).alias("n")).where("n > 1"))
     return entries.join(centres.drop("n"), "band")
 
 

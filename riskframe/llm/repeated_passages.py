@@ -9,15 +9,22 @@ share an anchor, though only a fifth of all positions has one.
 
 Anchors that several documents share are then extended: just the windows
 around them are compared, by hash, and each one's smallest document keeps it.
+
+A passage may occur in a third of all documents. So a task looks at its own
+documents first. Those that share a passage there need no answer from others;
+their rows are spread over all tasks, and only one or two go where the passage is
+compared with the rest of the corpus.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +36,7 @@ from riskframe.session import run_folder
 
 WIDTH = 50
 PERIOD = 31
+SALTS = 1 << 16
 COVER = (1, 5, 11, 24, 25, 27)  # every difference modulo 31 occurs
 
 
@@ -40,11 +48,36 @@ def _covered(at: np.ndarray) -> np.ndarray:
     return np.isin(np.arange(PERIOD), COVER)[at % PERIOD]
 
 
-def _rows(keys: np.ndarray, owner: np.ndarray, doc_ids: pa.Array, name: str) -> pa.RecordBatch:
-    """Each key of each document once."""
+def _rows(keys: np.ndarray, owner: np.ndarray, doc_ids: np.ndarray, open_rows: int, name: str) -> pa.RecordBatch:
+    """Each key of each document once, with a salt.
+
+    The first ``open_rows`` documents of a key have salt 0: they meet the rest of
+    the corpus. For the others the matter is settled, so their salt spreads them.
+    """
     _, once = np.unique(owned(keys, owner), return_index=True)
-    return pa.RecordBatch.from_arrays([pa.array(keys[once].view(np.int64)), doc_ids.take(pa.array(owner[once]))],
-                                      [name, "doc_id"])
+    keys, ids = keys[once].view(np.int64), doc_ids[owner[once]]
+    order = np.lexsort((ids, keys))
+    keys, ids = keys[order], ids[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])  # rows may repeat a document
+    keys, ids = keys[new], ids[new]
+    change = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    place = np.arange(len(keys)) - np.repeat(change, np.diff(np.append(change, len(keys))))
+    salt = np.where(place < open_rows, 0, 1 + ids % SALTS)
+    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ids), pa.array(salt.astype(np.int32))], [name, "doc_id", "salt"])
+
+
+def _by_key(rows: DataFrame, key: str) -> DataFrame:
+    """Rows with the same key and salt in one task, in order."""
+    return rows.repartition(key, "salt").sortWithinPartitions(key, "salt", "doc_id")
+
+
+def _open(batches: Iterator[pa.RecordBatch], settled: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows with salt 0; all others go to ``settled``."""
+    for batch in batches:
+        decided = pc.not_equal(batch.column("salt"), 0)
+        settled.append(batch.filter(decided))
+        yield batch.filter(pc.invert(decided)).select([0, 1])
 
 
 def _anchors(docs: DataFrame, width: int) -> DataFrame:
@@ -57,18 +90,23 @@ def _anchors(docs: DataFrame, width: int) -> DataFrame:
             owner, inside = window_owner(starts, _anchor_length(width))
             at = np.arange(len(owner)) - starts[owner]
             rows = np.flatnonzero(inside & _covered(at) & (np.diff(starts)[owner] >= width))
-            yield _rows(keys[rows], owner[rows], batch.column("doc_id"), "anchor")
+            yield _rows(keys[rows], owner[rows], batch.column("doc_id").to_numpy(), 2, "anchor")
 
-    return map_texts(docs.where("doc_id IS NOT NULL").select("doc_id", "text"), work, "anchor bigint, doc_id bigint")
+    return map_texts(docs.where("doc_id IS NOT NULL").select("doc_id", "text"), work,
+                     "anchor bigint, doc_id bigint, salt int")
 
 
 def _shared_anchors(anchors: DataFrame) -> DataFrame:
     """The anchors that several documents have, as one list per document."""
     def work(batches):
-        for keys, doc_ids in shared_by_several(batches):
+        settled: list[pa.RecordBatch] = []
+        for keys, doc_ids in shared_by_several(_open(batches, settled)):
             yield pa.RecordBatch.from_arrays([pa.array(doc_ids), pa.array(keys)], ["doc_id", "anchor"])
+            while settled:
+                yield settled.pop().select(["doc_id", "anchor"])
+        yield from (rows.select(["doc_id", "anchor"]) for rows in settled)
 
-    return (anchors.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
+    return (_by_key(anchors, "anchor")
             .mapInArrow(work, "doc_id bigint, anchor bigint")
             .groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")))
 
@@ -117,19 +155,21 @@ def _windows_to_drop(candidates: DataFrame, width: int) -> DataFrame:
             near[at + 1] -= 1
             owner, inside = window_owner(starts, width)
             rows = np.flatnonzero(inside & (np.cumsum(near)[:len(owner)] > 0))
-            yield _rows(windows(hashes, width)[rows], owner[rows], batch.column("doc_id"), "window")
+            yield _rows(windows(hashes, width)[rows], owner[rows], batch.column("doc_id").to_numpy(), 1, "window")
 
     def later(batches):
-        leaders = Leaders()
-        for batch in batches:
+        leaders, settled = Leaders(), []
+        for batch in _open(batches, settled):
+            yield settled.pop().select(["doc_id", "window"])
             if batch.num_rows:
                 keys, doc_ids = (c.to_numpy() for c in batch.columns)
                 (first,) = leaders(keys, doc_ids)
                 drop = doc_ids != first
                 yield pa.RecordBatch.from_arrays([pa.array(doc_ids[drop]), pa.array(keys[drop])], ["doc_id", "window"])
 
-    windows = map_texts(candidates.select("doc_id", "text", "anchors"), near_anchors, "window bigint, doc_id bigint")
-    return (windows.repartition("window").sortWithinPartitions("window", "doc_id")
+    windows = map_texts(candidates.select("doc_id", "text", "anchors"), near_anchors,
+                        "window bigint, doc_id bigint, salt int")
+    return (_by_key(windows, "window")
             .mapInArrow(later, "doc_id bigint, window bigint")
             .groupBy("doc_id").agg(F.collect_list("window").alias("drop")))
 

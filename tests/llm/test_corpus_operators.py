@@ -160,7 +160,9 @@ def test_components_of_a_chain(spark):
 
 def test_repeated_passages(docs, empty, tmp_path):
     first, cut = {}, 0
-    got = by_id(repeated_passages.without_repeats(docs, f"{tmp_path}/a"))
+    repeated = docs.union(docs.where("doc_id IN (0, 7)")).coalesce(1)
+    assert repeated_passages.without_repeats(repeated, f"{tmp_path}/c").count() == len(corpus()) + 2
+    got = by_id(repeated_passages.without_repeats(repeated, f"{tmp_path}/a"))
     for i, text, *_ in corpus():
         w = words(text)
         gone = [False] * len(w)
