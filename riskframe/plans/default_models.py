@@ -3,7 +3,7 @@
 - ``mixed_logit_fit``: unpenalised logit on categorical and numeric terms,
   solved exactly by Newton's method (one aggregate per step).
 - ``lasso_path`` / ``cv_lasso`` / ``lasso_selected_refit``: L1 logits on
-  about sixty standardised regressors (IRLS with coordinate descent, every
+  about sixty standardised regressors (IRLS with working sets, every
   fold-penalty fit sharing each data pass, see ``models.lasso``), a fold
   column from a hash of the loan id, the one-standard-error rule and an
   unpenalised refit.
