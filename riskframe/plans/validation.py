@@ -97,14 +97,14 @@ def screen_scores(rows: DataFrame) -> dict[str, Column]:
             "ridge": linear_probability(fit_l2(rows, "bad", SCREEN_FEATURES), SCREEN_FEATURES)}
 
 
-def _stacked(scores: dict[str, Column]) -> Column:
+def stacked(scores: dict[str, Column]) -> Column:
     """One row per model: model and score."""
     return F.inline(F.array(*[F.struct(F.lit(m).alias("model"), s.alias("score")) for m, s in scores.items()]))
 
 
 def cutoff_curve(rows: DataFrame, scores: dict[str, Column]) -> DataFrame:
     """Capital, profit and avoided bad loans when the safest 1 to 100 percent are bought."""
-    scored = rows.select("loan_id", "loan_amnt", "profit", "bad", _stacked(scores))
+    scored = rows.select("loan_id", "loan_amnt", "profit", "bad", stacked(scores))
     bought = running_totals(scored, ["score", "loan_id"], by=["model"], position="n_bought", totals=True, sums={
         "capital": F.col("loan_amnt"), "sum_profit": F.col("profit"), "n_bad": F.col("bad").cast("bigint")})
     # The percents that end at this row: n_bought = percent * n / 100, rounded up.
@@ -153,7 +153,7 @@ def backtest(rows: DataFrame) -> DataFrame:
         grades = {r["grade"]: r["rate"] for r in group_rates(past, "bad", "grade").collect()}
         scores = {"grade": by_level("grade", grades, n_bad / n), **screen_scores(past)}
         return rows.where(F.col("issue_year") == year).select(
-            "issue_year", F.lit(n).cast("bigint").alias("n_train"), "bad", "profit", "loan_amnt", _stacked(scores))
+            "issue_year", F.lit(n).cast("bigint").alias("n_train"), "bad", "profit", "loan_amnt", stacked(scores))
 
     with ThreadPoolExecutor(FITS_AT_ONCE) as pool:  # the years don't depend on each other
         tests = list(pool.map(lambda year: score(*year), years))
