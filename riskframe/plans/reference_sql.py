@@ -584,6 +584,28 @@ SELECT coalesce(t.loan_id, s.loan_id) AS loan_id, t.loan_id IS NOT NULL AS on_ta
 FROM loan_tape t FULL JOIN (seen s JOIN latest USING (loan_id)) ON t.loan_id = s.loan_id"""
 
 
+ACCOUNT_POSITIONS = """
+WITH o AS (
+  SELECT DISTINCT ON (seq) * FROM order_log WHERE type_name = 'Place' AND sec_type IN ('STK', 'CASH')
+), f AS (
+  SELECT order_ref, min(ts) AS filled FROM broker_messages
+  WHERE type_name = 'OrderStatus' AND payload = 'status=Filled' GROUP BY order_ref
+), m AS (
+  SELECT account, upper(trim(symbol)) AS symbol, sec_type, curr, filled, seq, price,
+    CASE WHEN action = 'BUY' THEN coalesce(quantity, 0) ELSE 0 END AS b,
+    CASE WHEN action = 'SELL' THEN coalesce(quantity, 0) ELSE 0 END AS s
+  FROM o JOIN f ON seq = order_ref
+), r AS (
+  SELECT *, sum(b - s) OVER (PARTITION BY account, symbol, sec_type, curr ORDER BY filled, seq) AS held FROM m
+)
+SELECT account, symbol, sec_type, curr, count(*) AS n_orders, CAST(sum(b) AS BIGINT) AS bought,
+  CAST(sum(s) AS BIGINT) AS sold, CAST(sum(b - s) AS BIGINT) AS position, CAST(max(abs(held)) AS BIGINT) AS peak,
+  coalesce(sum((s - b) * price), 0) AS cash, count(*) FILTER (price IS NULL) AS n_unpriced
+FROM r GROUP BY ALL"""
+
+STREAM_VOLATILITY_SIGNALS = VOLATILITY_SIGNALS
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL, for every query that has one."""
     return {name.lower(): value for name, value in globals().items()

@@ -121,7 +121,7 @@ def fit_l2(rows: DataFrame, label: str, names: Sequence[str], c: float = 1.0) ->
     return newton_logit(rows, label, names, l2=1.0 / c)
 
 
-def _terms(spark: SparkSession, cmap: dict[str, float], names: Sequence[str]) -> DataFrame:
+def model_terms(spark: SparkSession, cmap: dict[str, float], names: Sequence[str]) -> DataFrame:
     rows = [("intercept", cmap["intercept"])] + [(t, cmap[t]) for t in names]
     return spark.createDataFrame(rows, "term string, estimate double")
 
@@ -138,7 +138,7 @@ def ridge_logit_borrower(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if((F.col("bad") == 0) & (F.col("pred") == 0)).alias("tn"),
         F.count_if((F.col("bad") == 0) & (F.col("pred") == 1)).alias("fp"),
         F.count_if((F.col("bad") == 1) & (F.col("pred") == 0)).alias("fn")).first()
-    return _terms(spark, cmap, SCREEN_FEATURES).select(
+    return model_terms(spark, cmap, SCREEN_FEATURES).select(
         "term", "estimate", *[F.lit(stats[k]).cast("bigint").alias(k)
                               for k in ("n_dropped", "tp", "tn", "fp", "fn")])
 
@@ -152,7 +152,7 @@ def score_applications(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = job_folder(spark, "score_applications", out_dir)
     cmap = fit_l2(screen_rows(spark, data_dir), "bad", SCREEN_FEATURES)
     # The saved model: one row per term, the feature names with their weights.
-    write_table(_terms(spark, cmap, SCREEN_FEATURES), f"{out}/model")
+    write_table(model_terms(spark, cmap, SCREEN_FEATURES), f"{out}/model")
     apps = borrower_features(load(spark, data_dir, "loan_applications"))
     p = linear_probability(cmap, SCREEN_FEATURES)
     scores = apps.select("app_id", p.alias("p_default")).withColumn(
@@ -177,7 +177,7 @@ def subgrade_fit(spark: SparkSession, data_dir: str):
 def ridge_logit_subgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     """L2 logit of charged-off default on the sub-grade indicators."""
     _, names, cmap = subgrade_fit(spark, data_dir)
-    return _terms(spark, cmap, names)
+    return model_terms(spark, cmap, names)
 
 
 def subgrade_score_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,4 +191,4 @@ def ridge_logit_emp_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """L2 logit of charged-off default on employment-length indicators."""
     design, names = indicator_design(usable_revol(labelled_loans(spark, data_dir)), "emp_length")
     cmap = fit_l2(design, "bad", names)
-    return _terms(spark, cmap, names)
+    return model_terms(spark, cmap, names)

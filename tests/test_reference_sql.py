@@ -9,10 +9,11 @@ import os
 
 import pytest
 
-from riskframe.plans import curves, grade_model, history, market, orders, performance, screening, tape, validation
+from riskframe.plans import curves, grade_model, history, market, orders, performance, positions, screening, tape, validation
 from riskframe.plans.reference_sql import reference_sql
 from riskframe.sources import ingest
 from riskframe.streaming import history as stream_history
+from riskframe.streaming import market as stream_market
 from riskframe.streaming import messages as stream_messages
 from riskframe.streaming import orders as stream_orders
 from tests.conftest import assert_same_rows, data_root, duckdb_rows
@@ -72,6 +73,8 @@ JOBS = {
     "naive_bayes_model": screening.naive_bayes_model,
     "loan_screen": screening.loan_screen,
     "application_drift": validation.application_drift,
+    "account_positions": positions.account_positions,
+    "stream_volatility_signals": stream_market.stream_volatility_signals,
     "reconcile_tape_history": performance.reconcile_tape_history,
 }
 
