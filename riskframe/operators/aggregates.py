@@ -223,11 +223,12 @@ def confusion_metrics(df: DataFrame, label: str, pred: str, by: Sequence[str] =
 
 
 def portfolio_return(df: DataFrame, pred: str | None = None, by: Sequence[str] = (),
-                     amount: str = "loan_amnt") -> DataFrame:
+                     amount: str = "loan_amnt", with_total: bool = False) -> DataFrame:
     """Capital, gains, losses, profit and return for all rows, and for rows predicted good.
 
     Expects ``gain``, ``loss`` and ``profit`` columns (see ``loan_profit``).
     With ``pred`` the screened columns cover rows whose prediction is 0.
+    ``with_total`` adds subtotals up to the whole book (a rollup over ``by``).
     """
     aggs = [F.count(F.lit(1)).alias("n"), F.sum(amount).alias("capital"),
             F.sum("gain").alias("gains"), F.sum("loss").alias("losses"),
@@ -236,7 +237,8 @@ def portfolio_return(df: DataFrame, pred: str | None = None, by: Sequence[str] =
         ok = F.col(pred) == 0
         aggs += [F.sum(F.when(ok, F.col(amount))).alias("capital_screened"),
                  F.sum(F.when(ok, F.col("profit"))).alias("profit_screened")]
-    out = df.groupBy(*by).agg(*aggs).withColumn("ret", safe_div("profit", "capital"))
+    grouped = df.rollup(*by).agg(*aggs, F.grouping_id()).where("n > 0") if with_total else df.groupBy(*by).agg(*aggs)
+    out = grouped.withColumn("ret", safe_div("profit", "capital"))
     if pred is not None:
         out = out.withColumn("return_screened", safe_div("profit_screened", "capital_screened"))
     return out

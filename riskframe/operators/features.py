@@ -7,17 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.scalar import parse_percent, safe_div, to_double
+from riskframe.functions.scalar import safe_div, to_double
 
 # Labels of the three equal-width credit-history ranges, oldest first.
 VINTAGE_LABELS = ("Early", "Middle", "Recent")
 
 
-def with_parsed_percent(df: DataFrame, column: str, out: str | None = None) -> DataFrame:
-    """Parse percent text in ``column`` into a number (not divided by 100)."""
-    return df.withColumn(out or column, parse_percent(column))
-
-
 def with_doubles(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Cast columns to double; unreadable values and NaN become NULL."""
     return df.withColumns({c: to_double(c) for c in cols})
@@ -183,13 +178,6 @@ def long_dummies(df: DataFrame, key: str, levels: Mapping[str, Sequence[str]],
     return df.select(key, F.explode(pairs).alias("p")).select(key, "p.term", "p.value")
 
 
-def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
-    """Design matrix as one vector column."""
-    from pyspark.ml.feature import VectorAssembler
-
-    return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="error").transform(df)
-
-
 def with_year(df: DataFrame, column: str, fmt: str | None = None, out: str = "year") -> DataFrame:
     """Calendar year of a date column, or of date text in ``fmt`` (unreadable text gives NULL)."""
     from riskframe.functions.scalar import year_of

@@ -10,13 +10,6 @@ from pyspark.sql import functions as F
 from riskframe.functions.scalar import col
 
 
-def keep_columns(df: DataFrame, names_or_slice: Sequence[str] | slice) -> DataFrame:
-    """Project by names, or by a slice of column positions."""
-    if isinstance(names_or_slice, slice):
-        return df.select(*df.columns[names_or_slice])
-    return df.select(*names_or_slice)
-
-
 def drop_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """Remove columns; names that are not present are ignored."""
     return df.drop(*names)
@@ -47,12 +40,6 @@ def filter_status(df: DataFrame, column: str, values: Sequence[str], keep: bool
     return df.filter(~F.coalesce(hit, F.lit(False)))
 
 
-def filter_compare(df: DataFrame, a: str | Column, b: str | Column, equal: bool = True) -> DataFrame:
-    """Keep rows where two values agree (``equal``) or differ; NULL comparisons fail."""
-    cond = col(a) == col(b)
-    return df.filter(cond if equal else ~cond)
-
-
 def filter_range(df: DataFrame, column: str | Column, lo=None, hi=None) -> DataFrame:
     """Inclusive bounds; NULL and NaN fail."""
     c = col(column)

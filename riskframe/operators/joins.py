@@ -36,11 +36,6 @@ def attach_latest(rows: DataFrame, history: DataFrame, key: str, order: str,
     return rows.join(renamed, key, "left")
 
 
-def attach_columns(df: DataFrame, other: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """One-to-one left join of derived columns or predictions on row identity."""
-    return df.join(other, key, "left")
-
-
 def exclude_keys(df: DataFrame, bad_keys: DataFrame, key: str = "loan_id") -> DataFrame:
     """Remove rows whose key is listed in ``bad_keys``; unknown listed keys change nothing."""
     return df.join(bad_keys.select(key).filter(F.col(key).isNotNull()), key, "left_anti")

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.scalar import indicator, nan_to_null
+from riskframe.functions.scalar import indicator
+from riskframe.operators.features import combine_indicators, with_doubles
+from riskframe.operators.filters import filter_status
 from riskframe.operators.labels import CHARGED_OFF
 from riskframe.plans.base import job_folder, load, write_table
 from riskframe.plans.screening import complete, fit_l2, linear_probability, model_terms
 
-LATE = ("Late (16-30 days)", "Late (31-120 days)")
 # Live statuses with an indicator each; the other live status, Current, is the baseline.
-TROUBLED = {"in_grace": "In Grace Period", "late_16_30": LATE[0], "late_31_120": LATE[1], "in_default": "Default"}
+TROUBLED = {"in_grace": "In Grace Period", "late_16_30": "Late (16-30 days)",
+            "late_31_120": "Late (31-120 days)", "in_default": "Default"}
 LIVE = ("Current", *TROUBLED.values())
 FEATURES = (*TROUBLED, "period", "n_late", "int_rate", "dti")
 MONTHS_AHEAD = 3
@@ -31,12 +33,12 @@ def behaviour(history: DataFrame, tape: DataFrame, months: int = MONTHS_AHEAD) -
     last = F.max("period").over(Window.partitionBy("loan_id"))
     known = (last >= F.col("period") + months) | (F.count(F.when(status == "Fully Paid", 1)).over(later) > 0)
     rows = (history.select("loan_id", "period", "period_end_lstat").dropDuplicates(["loan_id", "period"])
-            .withColumns({"n_late": F.count(F.when(status.isin(*LATE), 1)).over(months_of), "latest": F.col("period") == last,
-                          "charged_off": F.when(F.count(F.when(status == CHARGED_OFF, 1)).over(soon) > 0, 1)
-                          .when(known, 0)}))
-    terms = tape.select("loan_id", nan_to_null("int_rate").alias("int_rate"), nan_to_null("dti").alias("dti"))
-    return rows.where(status.isin(*LIVE)).withColumns(
-        {name: indicator("period_end_lstat", value) for name, value in TROUBLED.items()}).join(terms, "loan_id", "left")
+            .withColumns({name: indicator("period_end_lstat", value) for name, value in TROUBLED.items()}))
+    rows = combine_indicators(rows, ["late_16_30", "late_31_120"], "late").withColumns({
+        "n_late": F.sum("late").over(months_of), "latest": F.col("period") == last,
+        "charged_off": F.when(F.count(F.when(status == CHARGED_OFF, 1)).over(soon) > 0, 1).when(known, 0)})
+    terms = with_doubles(tape.select("loan_id", "int_rate", "dti"), ["int_rate", "dti"])
+    return filter_status(rows, "period_end_lstat", LIVE).drop("late").join(terms, "loan_id", "left")
 
 
 def early_warning_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

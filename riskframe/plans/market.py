@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.scalar import nan_to_null
 from riskframe.operators import aggregates as agg
-from riskframe.operators.filters import drop_sentinel
+from riskframe.operators.filters import drop_sentinel, select_signals
 from riskframe.operators.windows import (
     difference,
     forward_return,
-    rescale_expr,
-    rolling_extrema,
+    rolling_rescale,
     series_window,
     trailing_return,
+    trim_warmup,
 )
 from riskframe.plans.base import job_folder, load, write_table
 
@@ -48,8 +48,7 @@ def signal_table(market: DataFrame, delta: int = DELTA, lookback: int = LOOKBACK
     w = series_window(BY, ORDER)
     rows = clean_series(market).select("series_id", "trade_date", "vol", "price").withColumns({
         "d21": difference("vol", delta, w), "fwd": forward_return("price", horizon, w)})
-    rows = rolling_extrema(rows, "d21", lookback, BY, ORDER)
-    rows = rows.withColumn("score", rescale_expr(F.col("d21"), F.col("roll_min"), F.col("roll_max")))
+    rows = rolling_rescale(rows, "d21", lookback, BY, ORDER)
     return rows.withColumn("signal", F.coalesce(F.col("score") == 50.0, F.lit(False)))
 
 
@@ -82,14 +81,14 @@ def series_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def volatility_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling range of the 21-day volatility change and its 1-50 score, warm-up removed."""
     rows = signal_table(load(spark, data_dir, "market_daily"))
-    return rows.filter(F.col("score").isNotNull()).select(
+    return trim_warmup(rows, "score").select(
         "series_id", "trade_date", "d21", "roll_max", "roll_min", "spread", "score")
 
 
 def volatility_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spike days of every series, with their forward return."""
     rows = signal_table(load(spark, data_dir, "market_daily"))
-    return rows.filter("signal").select("series_id", "trade_date", "d21", F.col("fwd").alias("fwd_252"))
+    return select_signals(rows, "score").select("series_id", "trade_date", "d21", F.col("fwd").alias("fwd_252"))
 
 
 def trades(market: DataFrame, hold: int = HORIZON) -> DataFrame:
@@ -128,8 +127,7 @@ def volatility_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 def returns_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, year and cohort: count, min, mean and max forward return minus one."""
     rows = signal_table(load(spark, data_dir, "market_daily"))
-    rows = rows.filter(F.col("score").isNotNull())
-    out = agg.returns_by_year(rows, "trade_date", "fwd", "signal", BY)
+    out = agg.returns_by_year(trim_warmup(rows, "score"), "trade_date", "fwd", "signal", BY)
     return out.select("series_id", "year", "cohort", "n", "min_r", "mean_r", "max_r")
 
 

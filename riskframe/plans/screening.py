@@ -18,6 +18,7 @@ from riskframe.models.logit import predict_label
 from riskframe.models.newton import newton_logit
 from riskframe.operators import aggregates as agg
 from riskframe.operators import features as feat
+from riskframe.operators.filters import drop_missing, filter_range
 from riskframe.operators.joins import exclude_keys
 from riskframe.operators.labels import label_loans
 from riskframe.plans.base import job_folder, load, write_table
@@ -50,7 +51,7 @@ def labelled_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usable_revol(df: DataFrame) -> DataFrame:
     """Rows whose parsed revolving utilisation is a number >= 0."""
-    return df.filter(parse_percent("revol_util") >= 0)
+    return filter_range(df, parse_percent("revol_util"), lo=0)
 
 
 def screen_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +59,7 @@ def screen_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def complete(df: DataFrame, features: Sequence[str] = SCREEN_FEATURES) -> DataFrame:
-    cond = F.lit(True)
-    for f in features:
-        cond = cond & F.col(f).isNotNull()
-    return df.filter(cond)
+    return drop_missing(df, features)
 
 
 def screen_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +163,7 @@ def indicator_design(rows: DataFrame, column: str) -> tuple[DataFrame, list[str]
     levels = [r[0] for r in rows.select(column).filter(F.col(column).isNotNull())
               .distinct().orderBy(column).collect()]
     names = [f"{column}_{lv}" for lv in levels]
-    return rows.withColumns(feat.one_hot_exprs({column: levels})), names
+    return feat.one_hot(rows, [column], {column: levels}), names
 
 
 def subgrade_fit(spark: SparkSession, data_dir: str):

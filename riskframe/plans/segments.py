@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.scalar import by_level, safe_div
 from riskframe.models.logit import group_rates
-from riskframe.plans.base import load
+from riskframe.operators.features import with_year
 from riskframe.plans.validation import known_employment, ranking_power, screen_scores, stacked
 from riskframe.session import cut_lineage
 
@@ -86,7 +86,7 @@ def auc_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         grades = {r["grade"]: r["rate"] for r in group_rates(loans, "bad", "grade").collect()}
         scores = {"grade": by_level("grade", grades, None), **screen_scores(loans)}
-        scored = loans.withColumn("issue_year", F.year("issue_d")).select("*", stacked(scores))
+        scored = with_year(loans, "issue_d", out="issue_year").select("*", stacked(scores))
         return segment_auc(scored, SEGMENT_COLUMNS)
     finally:
         loans.unpersist()

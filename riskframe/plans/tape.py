@@ -180,12 +180,8 @@ def loan_profit(spark: SparkSession, data_dir: str) -> DataFrame:
 def portfolio_return_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capital, gains, losses, profit and return per grade and for the whole book."""
     rows = feat.loan_profit(charged_off_labels(spark, data_dir))
-    out = rows.rollup("grade").agg(
-        F.grouping_id().alias("_gid"),
-        F.count(F.lit(1)).alias("n"), F.sum("loan_amnt").alias("capital"),
-        F.sum("gain").alias("gains"), F.sum("loss").alias("losses"), F.sum("profit").alias("profit"))
-    return out.select("grade", "n", "capital", "gains", "losses", "profit",
-                      F.try_divide(F.col("profit"), F.col("capital")).alias("ret"))
+    return agg.portfolio_return(rows, by=["grade"], with_total=True).select(
+        "grade", "n", "capital", "gains", "losses", "profit", "ret")
 
 
 def expected_loss_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ def by_hand(history: pd.DataFrame) -> dict:
         for m, now in status.items():
             if now not in ew.LIVE:
                 continue
-            n_late = sum(s in ew.LATE for p, s in status.items() if p <= m)
+            n_late = sum(str(s).startswith("Late (") for p, s in status.items() if p <= m)
             if any(status.get(m + i) == "Charged Off" for i in (1, 2, 3)):
                 label = 1
             elif any(p >= m + 3 or (p > m and s == "Fully Paid") for p, s in status.items()):

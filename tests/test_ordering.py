@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.operators.ordering import ntile_of, running_totals, with_previous
+from riskframe.operators.ordering import ntile_of, preview, running_totals, with_previous
 
 
 def _frame(spark, n=3000, seed=3):
@@ -59,3 +59,9 @@ def test_ntile_matches_definition(spark):
         sizes = [q + 1] * r + [q] * (10 - r)
         expected = [b + 1 for b, size in enumerate(sizes) for _ in range(size)]
         assert got == expected
+
+
+def test_preview_shows_the_first_rows(spark):
+    df, pdf = _frame(spark)
+    got = [r.k for r in preview(df, [F.col("s").desc(), "k"], 7).collect()]
+    assert got == pdf.sort_values(["s", "k"], ascending=[False, True]).k.head(7).tolist()
