@@ -15,7 +15,6 @@ import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 CHUNK = 2048
 PARTIAL = "piece bigint, v array<double>"

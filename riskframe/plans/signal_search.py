@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.scalar import safe_div
-from riskframe.operators.windows import difference, forward_return, rescale_expr, series_window
+from riskframe.operators.windows import difference, forward_return, rescale_expr, rolling_extrema, series_window
 from riskframe.plans.base import load
 from riskframe.plans.market import BY, DELTA, HORIZON, LOOKBACK, ORDER, clean_series
 from riskframe.session import cut_lineage
@@ -23,17 +23,36 @@ COMBINATION = ("delta", "lookback", "horizon")
 TIE = 1e-12
 
 
-def _is_spike(change: str, lookback: int) -> Column:
-    """Whether the volatility change is at the top of its full rolling range."""
-    frame = series_window(BY, ORDER).rowsBetween(1 - lookback, 0)
-    score = rescale_expr(F.col(change), F.min(change).over(frame), F.max(change).over(frame))
-    return (F.count(change).over(frame) == lookback) & F.coalesce(score == 50.0, F.lit(False))
+def rolling_ranges(rows: DataFrame, column: str) -> DataFrame:
+    """Add ``<column>_<n>_max`` and ``_min`` over the last n rows for every lookback, NULL unless all are known.
+
+    Only the shortest range is read row by row. Each longer one is at most
+    twice the one before, so two of those, one of them from earlier rows, cover it.
+    """
+    w = series_window(BY, ORDER)
+    rows = rolling_extrema(rows, column, LOOKBACKS[0], BY, ORDER, f"{column}_{LOOKBACKS[0]}_").drop("spread")
+    for short, n in zip(LOOKBACKS, LOOKBACKS[1:]):
+        joined = {}
+        for end, pick in (("max", F.greatest), ("min", F.least)):
+            late = F.col(f"{column}_{short}_{end}")
+            early = F.lag(late, n - short).over(w)
+            joined[f"{column}_{n}_{end}"] = F.when(late.isNotNull() & early.isNotNull(), pick(early, late))
+        rows = rows.withColumns(joined)
+    return rows
+
+
+def _is_spike(column: str, n: int) -> Column:
+    """Whether the volatility change is at the top of its range over the last ``n`` rows."""
+    score = rescale_expr(F.col(column), F.col(f"{column}_{n}_min"), F.col(f"{column}_{n}_max"))
+    return F.coalesce(score == 50.0, F.lit(False))
 
 
 def yearly_sums(market: DataFrame) -> DataFrame:
     """Counts and summed log returns, of signal days and of all, per combination, year and closing year."""
     w = series_window(BY, ORDER)
     rows = clean_series(market).select(*BY, *ORDER, "price", *[difference("vol", d, w).alias(f"d{d}") for d in DELTAS])
+    for d in DELTAS:
+        rows = rolling_ranges(rows, f"d{d}")
     pairs = [(d, n) for d in DELTAS for n in LOOKBACKS]
     returns = []
     for h in HORIZONS:
