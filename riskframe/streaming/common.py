@@ -12,8 +12,10 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, source: str | Non
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Table ``name`` as a file stream with its declared schema.
 
-    ``source`` (a folder of parts) overrides the table file in ``data_dir``;
-    ``max_files_per_trigger`` bounds each micro-batch.
+    ``source`` (a folder of parts) overrides the table file in ``data_dir``.
+    A micro-batch takes every file that waits, as the order of files that were
+    written together says nothing about their rows, and each further batch
+    starts jobs of its own. ``max_files_per_trigger`` cuts it into smaller ones.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:

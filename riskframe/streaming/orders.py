@@ -20,7 +20,6 @@ from pyspark.sql.types import StructType
 from riskframe.operators.ordering import running_totals
 from riskframe.plans.base import job_folder
 from riskframe.plans.orders import (
-    CANCEL_ALL,
     OPEN_ORDER_COLUMNS,
     PLACE,
     TICKET_COLUMNS,
@@ -28,11 +27,13 @@ from riskframe.plans.orders import (
     last_cancels,
     ticket_checks,
 )
-from riskframe.sources.snapshot import append_batch, merge_buckets, read_batches, read_snapshot
+from riskframe.sources.snapshot import append_batch, merge_run, read_batches, read_runs
 from riskframe.sources.tables import SCHEMAS
 from riskframe.streaming.common import read_stream, run_available
 
 COUNTERS = "account bigint, last_seq bigint, issued bigint, last_cancel bigint"
+# Named before the batch is cut: a batch function can't narrow the scan any more.
+LOG_COLUMNS = ("seq", "account", "type_name", *TICKET_FIELDS)
 
 
 def _ticket_schema(spark: SparkSession) -> StructType:
@@ -40,10 +41,14 @@ def _ticket_schema(spark: SparkSession) -> StructType:
     return ticket_checks(log).select(*TICKET_COLUMNS).schema
 
 
+def _largest(counters: DataFrame) -> DataFrame:
+    return counters.groupBy("account").agg(*[F.max(c).alias(c) for c in ("last_seq", "issued", "last_cancel")])
+
+
 def number_orders(log: DataFrame, batch_id: int, out: str, start: int) -> DataFrame:
     """Number the new orders of one batch of the log; stores tickets, late rows and counters, returns the tickets."""
     spark = log.sparkSession
-    counters = read_snapshot(spark, f"{out}/counters", COUNTERS, before=batch_id)
+    counters = read_runs(spark, f"{out}/counters", COUNTERS, _largest, before=batch_id)
     places = (log.filter(F.col("type_name") == PLACE).select("seq", "account", *TICKET_FIELDS)
               .join(counters, "account", "left"))
     late = F.coalesce(F.col("seq") <= F.col("last_seq"), F.lit(False))
@@ -59,9 +64,7 @@ def number_orders(log: DataFrame, batch_id: int, out: str, start: int) -> DataFr
                                             none.alias("last_cancel"))
     cancelled = last_cancels(log).select("account", none.alias("last_seq"), none.alias("issued"),
                                          F.col("_cancel_seq").alias("last_cancel"))
-    largest = [F.max(c).alias(c) for c in ("last_seq", "issued", "last_cancel")]
-    merge_buckets(issued.unionByName(cancelled), f"{out}/counters", "account",
-                  lambda rows: rows.groupBy("account").agg(*largest), batch_id)
+    merge_run(issued.unionByName(cancelled), f"{out}/counters", _largest, batch_id)
     return tickets
 
 
@@ -74,7 +77,7 @@ def stream_order_tickets(spark: SparkSession, data_dir: str, out_dir: str | None
     def number(log: DataFrame, batch_id: int) -> None:
         number_orders(log, batch_id, out, start)
 
-    log = read_stream(spark, data_dir, "order_log", source, max_files_per_trigger)
+    log = read_stream(spark, data_dir, "order_log", source, max_files_per_trigger).select(*LOG_COLUMNS)
     query = (log.writeStream.foreachBatch(number)
              .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
     run_available(query)
@@ -88,31 +91,28 @@ def late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_open_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       source: str | None = None, max_files_per_trigger: int | None = 1,
+                       source: str | None = None, max_files_per_trigger: int | None = None,
                        start: int = 0) -> DataFrame:
     """Maintain the open-order table batch by batch; return it after the log is drained.
 
-    Each batch adds its accepted orders and removes every order of an account
-    placed before that account's latest cancel-all. Only buckets of accounts
-    that the batch mentions are rewritten.
+    Each batch adds its accepted orders as a run. Orders placed before their
+    account's latest cancel-all leave the table when runs are merged or read.
     """
     out = job_folder(spark, "stream_open_orders", out_dir)
     table = f"{out}/open_orders"
 
+    def still_open(rows: DataFrame) -> DataFrame:
+        counters = read_runs(rows.sparkSession, f"{out}/counters", COUNTERS, _largest)
+        known = rows.join(counters.select("account", "last_cancel"), "account", "left")
+        return known.filter("last_cancel IS NULL OR seq > last_cancel").select(*OPEN_ORDER_COLUMNS)
+
     def merge(log: DataFrame, batch_id: int) -> None:
         tickets = number_orders(log, batch_id, out, start)
-        cancels = read_snapshot(log.sparkSession, f"{out}/counters", COUNTERS).select("account", "last_cancel")
-
-        def still_open(rows: DataFrame) -> DataFrame:
-            known = rows.join(cancels, "account", "left")
-            return known.filter("last_cancel IS NULL OR seq > last_cancel").select(*OPEN_ORDER_COLUMNS)
-
-        merge_buckets(tickets.filter("accepted").select(*OPEN_ORDER_COLUMNS), table, "account", still_open, batch_id,
-                      touching=log.filter(F.col("type_name") == CANCEL_ALL))
+        merge_run(tickets.filter("accepted").select(*OPEN_ORDER_COLUMNS), table, still_open, batch_id)
 
-    log = read_stream(spark, data_dir, "order_log", source, max_files_per_trigger)
+    log = read_stream(spark, data_dir, "order_log", source, max_files_per_trigger).select(*LOG_COLUMNS)
     query = (log.writeStream.foreachBatch(merge).option("checkpointLocation", f"{out}/checkpoint")
              .trigger(availableNow=True).start())
     run_available(query)
     schema = _ticket_schema(spark)
-    return read_snapshot(spark, table, StructType([schema[c] for c in OPEN_ORDER_COLUMNS]))
+    return read_runs(spark, table, StructType([schema[c] for c in OPEN_ORDER_COLUMNS]), still_open)

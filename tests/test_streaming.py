@@ -57,29 +57,29 @@ def out_dir():
 
 def test_history_snapshot_survives_restart(spark, sf0001, out_dir):
     src, add_rest = staged(f"{sf0001}/loan_history.parquet", 6, 2)
-    stream_history.stream_history_snapshot(spark, sf0001, out_dir, source=src)
+    stream_history.stream_history_snapshot(spark, sf0001, out_dir, source=src, max_files_per_trigger=1)
     add_rest()
-    got = stream_history.stream_history_snapshot(spark, sf0001, out_dir, source=src)
+    got = stream_history.stream_history_snapshot(spark, sf0001, out_dir, source=src, max_files_per_trigger=1)
     assert_same_rows(rows(got), rows(history.loan_status_snapshot(spark, sf0001)))
 
 
 def test_order_tickets_survive_restart(spark, sf0001, out_dir):
     src, add_rest = staged(f"{sf0001}/order_log.parquet", 7, 3)
-    stream_orders.stream_order_tickets(spark, sf0001, out_dir, source=src)
+    stream_orders.stream_order_tickets(spark, sf0001, out_dir, source=src, max_files_per_trigger=1)
     add_rest()
-    got = stream_orders.stream_order_tickets(spark, sf0001, out_dir, source=src)
+    got = stream_orders.stream_order_tickets(spark, sf0001, out_dir, source=src, max_files_per_trigger=1)
     assert_same_rows(rows(got), rows(orders.order_tickets(spark, sf0001)))
 
 
 def test_redelivered_parts_become_late_rows(spark, sf0001, out_dir):
     src, _ = staged(f"{sf0001}/order_log.parquet", 4, 4)
-    stream_orders.stream_order_tickets(spark, sf0001, out_dir, source=src)
+    stream_orders.stream_order_tickets(spark, sf0001, out_dir, source=src, max_files_per_trigger=1)
     # Deliver the first part again under a new name: every row is a late copy.
     first = sorted(os.listdir(src))[0]
     copy = os.path.join(src, "part-900.parquet")
     shutil.copyfile(os.path.join(src, first), copy)
     os.utime(copy, (2_000_000, 2_000_000))
-    got = stream_orders.stream_order_tickets(spark, sf0001, out_dir, source=src)
+    got = stream_orders.stream_order_tickets(spark, sf0001, out_dir, source=src, max_files_per_trigger=1)
     assert_same_rows(rows(got), rows(orders.order_tickets(spark, sf0001)))
     late = stream_orders.late_rows(spark, out_dir)
     places = pq.read_table(copy).to_pandas()
@@ -88,8 +88,22 @@ def test_redelivered_parts_become_late_rows(spark, sf0001, out_dir):
 
 def test_open_orders_survive_restart(spark, sf0001, out_dir):
     src, add_rest = staged(f"{sf0001}/order_log.parquet", 5, 2)
-    stream_orders.stream_open_orders(spark, sf0001, out_dir, source=src)
+    stream_orders.stream_open_orders(spark, sf0001, out_dir, source=src, max_files_per_trigger=1)
     add_rest()
+    got = stream_orders.stream_open_orders(spark, sf0001, out_dir, source=src, max_files_per_trigger=1)
+    assert_same_rows(rows(got), rows(orders.open_orders(spark, sf0001)))
+
+
+def newest_first(src: str, parts: int) -> str:
+    """A source folder whose files were written in reverse: the last rows of ``src`` are in the oldest file."""
+    folder, _ = staged(src, parts, parts)
+    for i, name in enumerate(sorted(os.listdir(folder), reverse=True)):
+        os.utime(os.path.join(folder, name), (1_000_000 + i, 1_000_000 + i))
+    return folder
+
+
+def test_open_orders_of_waiting_files_in_any_order(spark, sf0001, out_dir):
+    src = newest_first(f"{sf0001}/order_log.parquet", 5)
     got = stream_orders.stream_open_orders(spark, sf0001, out_dir, source=src)
     assert_same_rows(rows(got), rows(orders.open_orders(spark, sf0001)))
 
@@ -137,9 +151,9 @@ def test_merge_rewrites_only_touched_buckets(spark, out_dir):
 
 def test_message_routing_writes_each_row_once_per_channel(spark, sf0001, out_dir):
     src, add_rest = staged(f"{sf0001}/broker_messages.parquet", 4, 1)
-    stream_messages.stream_message_routing(spark, sf0001, out_dir, source=src)
+    stream_messages.stream_message_routing(spark, sf0001, out_dir, source=src, max_files_per_trigger=1)
     add_rest()
-    got = stream_messages.stream_message_routing(spark, sf0001, out_dir, source=src)
+    got = stream_messages.stream_message_routing(spark, sf0001, out_dir, source=src, max_files_per_trigger=1)
     assert_same_rows(rows(got), rows(orders.route_messages(spark, sf0001)))
 
 
