@@ -108,6 +108,13 @@ def test_open_orders_of_waiting_files_in_any_order(spark, sf0001, out_dir):
     assert_same_rows(rows(got), rows(orders.open_orders(spark, sf0001)))
 
 
+def test_tickets_of_waiting_files_in_any_order(spark, sf0001, out_dir):
+    src = newest_first(f"{sf0001}/order_log.parquet", 5)
+    got = stream_orders.stream_order_tickets(spark, sf0001, out_dir, source=src)
+    assert_same_rows(rows(got), rows(orders.order_tickets(spark, sf0001)))
+    assert stream_orders.late_rows(spark, out_dir).count() == 0
+
+
 def test_replayed_batch_issues_the_same_ids(spark, sf0001, out_dir):
     log = spark.read.parquet(f"{sf0001}/order_log.parquet")
     middle = log.agg(F.percentile_approx("seq", 0.5)).first()[0]
