@@ -133,7 +133,7 @@ def late_days(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_volatility_signals(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                              source: str | None = None, max_files_per_trigger: int | None = 1) -> DataFrame:
+                              source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raise volatility signals as prices arrive and complete them later; return all signals."""
     out = job_folder(spark, "stream_volatility_signals", out_dir)
     ship_package(spark)

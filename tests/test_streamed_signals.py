@@ -49,7 +49,7 @@ def test_restarts_and_mixed_batches_give_the_batch_result(spark, sf001, folders)
     for number, (start, end) in enumerate(zip(cuts, cuts[1:])):
         deliver(src, number, shuffled[(shuffled.trade_date >= start) & (shuffled.trade_date < end)])
         if number in (0, 2, 4):  # stopped in between, then started again from the checkpoint
-            got = stream.stream_volatility_signals(spark, sf001, out, source=src)
+            got = stream.stream_volatility_signals(spark, sf001, out, source=src, max_files_per_trigger=1)
             now = got.toPandas()
             assert len(now) >= seen
             seen = len(now)
@@ -63,9 +63,20 @@ def test_late_rows_change_nothing(spark, sf001, folders):
     src, out = folders
     days = pd.read_parquet(f"{sf001}/market_daily.parquet")
     deliver(src, 0, days)
-    before = rows(stream.stream_volatility_signals(spark, sf001, out, source=src))
+    before = rows(stream.stream_volatility_signals(spark, sf001, out, source=src, max_files_per_trigger=1))
     again = days[days.series_id == days.series_id.iloc[0]].tail(40).assign(vol=90.0)
     deliver(src, 1, again)
-    assert_same_rows(rows(stream.stream_volatility_signals(spark, sf001, out, source=src)), before, rel=0)
+    after = rows(stream.stream_volatility_signals(spark, sf001, out, source=src, max_files_per_trigger=1))
+    assert_same_rows(after, before, rel=0)
     late = stream.late_days(spark, out).toPandas()
     assert sorted(late.trade_date) == sorted(again.trade_date) and set(late.vol) == {90.0}
+
+
+def test_waiting_files_may_come_in_any_order(spark, sf001, folders):
+    src, out = folders
+    days = pd.read_parquet(f"{sf001}/market_daily.parquet").sort_values("trade_date", ascending=False)
+    for number, start in enumerate(range(0, len(days), len(days) // 3 + 1)):
+        deliver(src, number, days.iloc[start:start + len(days) // 3 + 1])
+    got = stream.stream_volatility_signals(spark, sf001, out, source=src)
+    assert_same_rows(rows(got), rows(market.volatility_signals(spark, sf001)), rel=0)
+    assert stream.late_days(spark, out).count() == 0
