@@ -38,14 +38,22 @@ def roll_rates_by_loan(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.roll_rates(load(spark, data_dir, "loan_history"), weight="loan")
 
 
+def snapshot_rows(history: DataFrame) -> DataFrame:
+    """Every history record under the column names of the snapshot."""
+    return history.select("loan_id", F.col("period").alias("last_period"),
+                          F.col("period_end").alias("last_period_end"),
+                          F.col("period_end_lstat").alias("last_status"),
+                          F.col("balance").alias("last_balance"))
+
+
+def latest_rows(rows: DataFrame) -> DataFrame:
+    """Of snapshot rows, each loan's with the largest period."""
+    return latest_per_key(rows, "loan_id", "last_period")
+
+
 def latest_records(history: DataFrame) -> DataFrame:
     """Snapshot rows: each loan's record with the largest period."""
-    last = latest_per_key(history.select("loan_id", "period", "period_end", "period_end_lstat", "balance"),
-                          "loan_id", "period")
-    return last.select("loan_id", F.col("period").alias("last_period"),
-                       F.col("period_end").alias("last_period_end"),
-                       F.col("period_end_lstat").alias("last_status"),
-                       F.col("balance").alias("last_balance"))
+    return latest_rows(snapshot_rows(history))
 
 
 def loan_status_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None,

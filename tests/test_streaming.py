@@ -115,6 +115,20 @@ def test_tickets_of_waiting_files_in_any_order(spark, sf0001, out_dir):
     assert stream_orders.late_rows(spark, out_dir).count() == 0
 
 
+def test_snapshot_is_not_rewritten_for_every_batch(spark, sf0001, out_dir):
+    history_file = tempfile.mkdtemp(prefix="loans-") + "/loan_history.parquet"
+    # Made-up loans, one record each.
+    made_up = spark.range(800).selectExpr("id AS loan_id", "1L AS period", "DATE'2020-01-31' AS period_end",
+                                          "'Current' AS period_end_lstat", "1D AS balance", "0D AS amount_paid")
+    pq.write_table(made_up.toArrow(), history_file)
+    src, _ = staged(history_file, 8, 8)
+    got = stream_history.stream_history_snapshot(spark, sf0001, out_dir, source=src, max_files_per_trigger=1)
+    assert got.count() == got.select("loan_id").distinct().count() == 800
+    # Runs of 1, 2, 1, 4, 1, 2, 1 and 8 batches; a rewrite for every batch would be 3,600 rows.
+    written = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    assert written.schema(got.schema).parquet(f"{out_dir}/snapshot").count() == 2000
+
+
 def test_replayed_batch_issues_the_same_ids(spark, sf0001, out_dir):
     log = spark.read.parquet(f"{sf0001}/order_log.parquet")
     middle = log.agg(F.percentile_approx("seq", 0.5)).first()[0]
