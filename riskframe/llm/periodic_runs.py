Periodic runs: hash for good only the words that are read

Symptom: op12_periodic_runs spent 294 s of Python CPU per GB, though few texts repeat themselves.
Evidence: profiling showed over a third of it in looking up and remembering a hash for every word; with many rare words, the memory was filled and emptied again and again.
Fix: places that may hold runs are found by Python's own hashes; only the words of these places go through the remembered ones.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 503 -> 347 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 53 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3345 -> 1846 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 117 -> 71 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 318 -> 236 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -15,6 +15,8 @@ little, so only places where runs of four words come back are read this way.
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -147,18 +149,21 @@ def collapse_runs(docs: DataFrame) -> DataFrame:
     and has its smallest period. Words are compared by 64-bit hashes; the text's
     words are joined by one blank. NULL texts are empty. Rows are handled one by
     one, so repeated or missing ids do no harm.
+
+    Python's own hashes are enough to find the places to read, as equal words
+    have equal ones within a process; only these places are hashed for good.
     """
     def work(batches):
         memory, windows = WordHashes(), Windows()
         for batch in batches:
             words, starts = split_all(utf8(batch.column("text")))
-            hashes = hash_words(words, int(starts[-1]), memory)
+            keys = np.fromiter(map(hash, chain.from_iterable(words)), np.int64, int(starts[-1])).view(np.uint64)
             runs: list[list[tuple[int, int, int]]] = [[] for _ in words]
-            for text, low, high in repetitive_places(hashes, starts, windows):
-                catcher = RunCatcher()
-                for word in hashes[low:high].tolist():
+            for text, low, high in repetitive_places(keys, starts, windows):
+                catcher, offset = RunCatcher(), low - int(starts[text])
+                place = words[text][offset:offset + high - low]
+                for word in hash_words([place], len(place), memory).tolist():
                     catcher.append(word)
-                offset = low - int(starts[text])
                 runs[text] += [(start + offset, length, period) for start, length, period in catcher.runs()]
             for i, found in enumerate(runs):
                 if found:

@@ -9,12 +9,14 @@ import hashlib
 import random
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskframe.llm import minhash_groups, periodic_runs, spelling_variants
-from riskframe.llm.texts import Windows
+from riskframe.llm.texts import Windows, hash_words
 
 SCHEMA = "doc_id bigint, text string, source string, n bigint, word string, component_id string, band string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -151,6 +153,30 @@ def test_collapsed_texts_and_summary(spark):
     assert periodic_runs.run_summary(table(spark, [])).count() == 0
 
 
+def test_only_repetitive_places_are_hashed_for_good(monkeypatch):
+    hashed, jobs = [], []
+
+    def recorded(words, total, memory):
+        hashed.extend(words)
+        return hash_words(words, total, memory)
+
+    monkeypatch.setattr(periodic_runs, "hash_words", recorded)
+    monkeypatch.setattr(periodic_runs, "map_texts", lambda docs, work, schema: jobs.append(work))
+    periodic_runs.collapse_runs(Mock())
+    plain = " ".join(f"w{i}" for i in range(500))
+    rows = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 2, None, None, 3], "text": [
+        plain, f"{plain} a\tb a b  a b a b {plain.upper()}", "a b " * 4, "a b " * 4, None, ""]})
+    found = [r for batch in jobs[0](iter([rows])) for r in batch.to_pylist()]
+    run = {"length": 8, "period": 2}
+    assert found == [
+        {"doc_id": 1, "runs": [], "text": plain},
+        {"doc_id": 2, "runs": [{"start": 500, **run}], "text": f"{plain} a b {plain.upper()}"},
+        {"doc_id": 2, "runs": [{"start": 0, **run}], "text": "a b"},
+        {"doc_id": None, "runs": [{"start": 0, **run}], "text": "a b"},
+        {"doc_id": None, "runs": [], "text": ""}, {"doc_id": 3, "runs": [], "text": ""}]
+    assert sum(map(len, hashed)) < 50
+
+
 def near(a: str, b: str) -> bool:
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) == 1
