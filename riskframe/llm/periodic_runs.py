Periodic runs: catchers rest while a run explains what they find

Symptom: op12_periodic_runs spent most of its remaining Python time on texts that repeat a few words for long.
Evidence: profiling showed three catches for every four words read, nearly all of them the run that was already open.
Fix: within an open run, catchers of blocks as long as its period can only find it again, so they rest until it ends.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 503 -> 347 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 53 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3345 -> 1846 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 117 -> 71 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 318 -> 236 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -8,8 +8,9 @@ distance that fits the block's size. If so, the common suffix of the two places
 tells when a square (one period twice) is complete. New squares join the run of
 their period, which grows until a word breaks it.
 
-Each word meets one catcher for each block size, so the time grows with
-n log n, even for a text that is one word a million times. Most texts repeat
+Each word meets at most one catcher for each block size, so the time grows with
+n log n at most. Within a run, catchers of blocks as long as its period could only
+find the run again, so they rest until it ends. Most texts repeat
 little, so only places where runs of four words come back are read this way.
 """
 
@@ -40,6 +41,7 @@ class RunCatcher:
         self._words: list[int] = []
         self._sums = [0]
         self._levels: list[list[int]] = []  # block size, shortest and longest distance, end of the watched block
+        self._resting: dict[int, list[list[int]]] = {}  # period of an open run -> levels that wait for its end
         self._open: dict[int, int] = {}  # period -> start of the run that lasts until now
         self._due: dict[int, list[tuple[int, int]]] = {}  # position -> squares that may be complete there
         self._runs: dict[tuple[int, int], int] = {}
@@ -61,15 +63,24 @@ class RunCatcher:
             step //= 2
         return known
 
+    def _explained(self, distance: int, start: int) -> int:
+        """The period of an open run in which words from ``start`` on return at this distance; 0 if there is none."""
+        for period, begun in self._open.items():
+            if distance % period == 0 and begun <= start:
+                return period
+        return 0
+
     def _begin(self, period: int, start: int) -> None:
         """Open a run, unless a shorter period explains it."""
-        if not any(period % p == 0 and begun <= start for p, begun in self._open.items()):
+        if not self._explained(period, start):
             self._open[period] = start
 
     def _close(self, period: int, end: int) -> None:
         start = self._open.pop(period)
         if end - start >= max(LEAST_LENGTH, LEAST_PERIODS * period):
             self._runs[start, end] = min(period, self._runs.get((start, end), period))
+        if period in self._resting:
+            self._levels = sorted(self._levels + self._resting.pop(period))
 
     def append(self, word: int) -> None:
         """Take the next word."""
@@ -81,18 +92,25 @@ class RunCatcher:
         if self._open:
             for period in [p for p in self._open if words[i - p] != word]:
                 self._close(period, i)
-        for period, start in sorted(self._due.pop(i, ())):
-            if self._same(i, i - period, period):
-                self._begin(period, start)
+        if i in self._due:
+            for period, start in sorted(self._due.pop(i)):
+                if self._same(i, i - period, period):
+                    self._begin(period, start)
         for level in self._levels:
             size, least, most, end = level
             distance = i - end
             if distance > most:
-                level[3] = end = end + size
-                distance -= size
-            if (distance >= least and words[end] == word and words[end - size + 1] == words[i - size + 1]
-                    and distance not in self._open and self._same(i, end, size)):
-                self._suspect(i, end, size)
+                moved = (distance - most + size - 1) // size * size
+                level[3] = end = end + moved
+                distance -= moved
+            if distance >= least and words[end] == word and words[end - size + 1] == words[i - size + 1]:
+                period = self._explained(distance, end - size + 1)
+                if not period:
+                    if self._same(i, end, size):
+                        self._suspect(i, end, size)
+                elif period <= size:
+                    self._resting.setdefault(period, []).append(level)
+                    self._levels = [other for other in self._levels if other is not level]
         if (i + 1) & i == 0 and i:
             size = i + 1
             self._levels.append([size, (2 * size + 1) // 3, (4 * size + 1) // 3 - 1, i])
@@ -100,8 +118,6 @@ class RunCatcher:
     def _suspect(self, i: int, end: int, size: int) -> None:
         """A block came back: find out when that makes a square."""
         period = i - end
-        if any(period % p == 0 and begun <= end - size + 1 for p, begun in self._open.items()):
-            return
         common = self._common_suffix(i, end, size)
         start = end - common + 1
         if common >= period:

@@ -134,6 +134,17 @@ def test_long_repetitive_texts_stay_fast():
         assert max(length for _, length, _ in catcher.runs()) == len(words)
 
 
+def test_a_long_run_is_found_only_once(monkeypatch):
+    same, compared = periodic_runs.RunCatcher._same, []
+    monkeypatch.setattr(periodic_runs.RunCatcher, "_same", lambda *given: compared.append(1) or same(*given))
+    for unit in ([7], [1, 2, 3]):
+        catcher = periodic_runs.RunCatcher()
+        for word in unit * 6000:
+            catcher.append(word)
+        assert catcher.runs() == [(0, 6000 * len(unit), len(unit))]
+    assert len(compared) < 300
+
+
 def test_collapsed_texts_and_summary(spark):
     rng = random.Random(5)
     texts = [" ".join(f"w{w}" for w in repetitive(rng, 3)) for _ in range(60)]
