Periodic runs: leave out words that return from too far back

Symptom: op12_periodic_runs read many places word by word that hold no run.
Evidence: in a sample of 10,000 documents, 1,679 of the places read had none; four words had only come back from far away.
Fix: a place counts only if its words last came within the longest period that its length allows.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 503 -> 347 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 53 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3345 -> 1846 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 117 -> 71 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 318 -> 236 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -132,21 +132,33 @@ class RunCatcher:
         return sorted((start, end - start, period) for (start, end), period in self._runs.items())
 
 
+def stretches(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each unbroken series of set flags begins, and where it ends."""
+    change = np.flatnonzero(np.diff(np.concatenate([[False], flags, [False]]).astype(np.int8)))
+    return change[::2], change[1::2]
+
+
 def repetitive_places(hashes: np.ndarray, starts: np.ndarray, windows: Windows) -> list[tuple[int, int, int]]:
     """(text, first word, end) of all places that can hold runs, by positions among all words.
 
     After its first period, every place of a run starts four words that came
     before. So a stretch of s such places can only belong to runs of periods up
-    to s / 3 + 1, and these begin at most one period before it.
+    to s / 3 + 1, and these begin at most one period before it. Words that
+    last came further back than such a period are no part of a run.
     """
-    keys = windows(hashes, 4)
     owner, inside = window_owner(starts, 4)
-    again = np.ones(len(owner), bool)
-    again[np.unique(owned(keys, owner), return_index=True)[1]] = False
-    again &= inside
-    change = np.flatnonzero(np.diff(np.concatenate([[False], again, [False]]).astype(np.int8)))
+    keys = owned(windows(hashes, 4), owner)
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    same = np.flatnonzero(keys[1:] == keys[:-1])
+    later = order[same + 1]
+    back = np.zeros(len(owner), np.int64)  # distance to the same four words before, 0 if there are none
+    back[later] = later - order[same]
+    again = (back > 0) & inside
+    first, end = stretches(again)
+    again[again] = back[again] <= np.repeat((end - first) // 3 + 1, end - first)
     places: list[tuple[int, int, int]] = []
-    for first, end in zip(change[::2].tolist(), change[1::2].tolist()):
+    for first, end in zip(*(edges.tolist() for edges in stretches(again))):
         if end - first < LEAST_LENGTH - 4:
             continue
         text = int(owner[first])

@@ -126,6 +126,13 @@ def test_runs_equal_their_definition():
     assert n > 3000
 
 
+def test_words_that_return_from_far_back_are_not_read():
+    far = [*range(1, 400), *range(1, 200), *[500, 501] * 4]
+    hashes = np.array([w * 0x9E3779B97F4A7C15 % 2**64 for w in far], np.uint64)
+    [(text, low, high)] = periodic_runs.repetitive_places(hashes, np.array([0, len(far)]), Windows())
+    assert text == 0 and 590 < low <= 598 and high == len(far)
+
+
 def test_long_repetitive_texts_stay_fast():
     for words in ([7] * 60_000, ([1] * 999 + [2]) * 60):
         catcher = periodic_runs.RunCatcher()
